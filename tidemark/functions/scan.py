@@ -111,8 +111,8 @@ def count_before(records: DataFrame, probes: DataFrame, keys: Sequence[str], ord
                                inclusive=at_or_after, reverse=at_or_after, width=width)
     alias = {k: f"__c{i}" for i, k in enumerate(keys)}
     counts = scanned.where(F.col("__w") == 0).select(
-        *[F.col(k).alias(a) for k, a in alias.items()], F.col("__probe").alias("__at"),
+        *[F.col(k).alias(a) for k, a in alias.items()], F.col("__probe").alias("__probe_at"),
         F.col(out).cast("long").alias(out))
-    cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in alias.items()] + [F.col(at) == F.col("__at")]
+    cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in alias.items()] + [F.col(at) == F.col("__probe_at")]
     return probes.join(counts, on=cond, how="left").select(
         *[F.col(c) for c in probes.columns], F.coalesce(F.col(out), F.lit(0)).alias(out))

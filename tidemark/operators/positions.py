@@ -76,8 +76,10 @@ def starting_offsets_json(groups: DataFrame, ledger: DataFrame, partitions: Data
                  .agg(F.map_from_entries(F.array_sort(F.collect_list(
                      F.struct(F.col("partition").cast("string").alias("k"), number.alias("v"))))).alias("offsets")))
     per_group = (per_topic.groupBy("group_id")
-                 .agg(F.to_json(F.map_from_entries(F.array_sort(F.collect_list(
-                     F.struct(F.col("topic").alias("k"), F.col("offsets").alias("v")))))).alias("starting_offsets")))
+                 .agg(F.to_json(F.map_from_entries(F.array_sort(
+                     F.collect_list(F.struct(F.col("topic").alias("k"), F.col("offsets").alias("v"))),
+                     lambda a, b: F.when(a["k"] < b["k"], -1).when(a["k"] > b["k"], 1).otherwise(0))))
+                     .alias("starting_offsets")))
     return (groups.select("group_id").distinct().join(per_group, "group_id", "left")
             .select("group_id", F.coalesce("starting_offsets", F.lit("{}")).alias("starting_offsets")))
 
