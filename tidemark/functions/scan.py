@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import floor_div
+from tidemark.session import materialize
 
 #: Order values per bucket.  Offsets are dense-ish, so one bucket holds up to
 #: about a million records: small enough for one task, large enough that the
@@ -35,6 +36,14 @@ DEFAULT_WIDTH = 1 << 20
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
+#: Which rows of the group a prefix covers, relative to the current row's order value.
+FRAMES = {
+    "before": (Window.unboundedPreceding, -1),   # strictly smaller
+    "upto": (Window.unboundedPreceding, 0),      # smaller or equal
+    "after": (1, Window.unboundedFollowing),     # strictly larger
+    "from": (0, Window.unboundedFollowing),      # larger or equal
+}
+
 
 def _combine(how: str, inner: Column, carry: Column) -> Column:
     if how == "sum":
@@ -45,45 +54,43 @@ def _combine(how: str, inner: Column, carry: Column) -> Column:
 
 
 def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: str,
-                     specs: Sequence[tuple[str, str, str | Column]], *,
-                     inclusive: bool = False, reverse: bool = False,
+                     specs: Sequence[tuple], *, inclusive: bool = False, reverse: bool = False,
                      width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add one column per ``(out, how, value)`` in ``specs``.
+    """Add one column per spec ``(out, how, value[, frame])``.
 
     ``out`` is ``how`` (``sum``, ``max`` or ``min``) of ``value`` over the rows of
-    the same ``keys`` whose ``order`` is smaller (``reverse``: larger) than this
-    row's, or equal as well when ``inclusive``.  Null when no row qualifies,
-    except that sums start at 0.
+    the same ``keys`` selected by ``frame`` relative to this row's ``order``:
+    ``before`` (smaller), ``upto`` (smaller or equal), ``after`` (larger) or
+    ``from`` (larger or equal).  Specs without a frame take it from
+    ``inclusive`` and ``reverse``.  Null when no row qualifies, except that sums
+    start at 0.  All specs share one shuffle of the input.
     """
     keys = list(keys)
+    default = ("from" if inclusive else "after") if reverse else ("upto" if inclusive else "before")
+    specs = [(s[0], s[1], s[2], s[3] if len(s) > 3 else default) for s in specs]
     bucket = "__bucket"
     values = [f"__v{i}" for i in range(len(specs))]
-    base = df.withColumn(bucket, floor_div(F.col(order), width))
-    for name, (_, _, value) in zip(values, specs):
-        base = base.withColumn(name, F.col(value) if isinstance(value, str) else value)
-
-    if reverse:
-        inner_frame = (0 if inclusive else 1, Window.unboundedFollowing)
-        carry_frame = (1, Window.unboundedFollowing)
-    else:
-        inner_frame = (Window.unboundedPreceding, 0 if inclusive else -1)
-        carry_frame = (Window.unboundedPreceding, -1)
+    pre = df.select("*", floor_div(F.col(order), width).alias(bucket),
+                    *[(F.col(v) if isinstance(v, str) else v).alias(name) for name, (_, _, v, _) in zip(values, specs)])
 
-    inner_w = Window.partitionBy(*keys, bucket).orderBy(order).rangeBetween(*inner_frame)
-    for name, (out, how, _) in zip(values, specs):
-        base = base.withColumn(f"{out}__inner", _AGG[how](name).over(inner_w))
+    inner = Window.partitionBy(*keys, bucket).orderBy(order)
+    base = pre.select("*", *[_AGG[how](name).over(inner.rangeBetween(*FRAMES[frame])).alias(f"{out}__inner")
+                             for name, (out, how, _, frame) in zip(values, specs)])
 
     key_alias = {k: f"__k{i}" for i, k in enumerate(keys)}
-    summary = base.groupBy(*keys, bucket).agg(
-        *[_AGG[how](name).alias(f"{out}__bucket") for name, (out, how, _) in zip(values, specs)])
-    carry_w = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(*carry_frame)
+    summary = pre.groupBy(*keys, bucket).agg(
+        *[_AGG[how](name).alias(f"{out}__bucket") for name, (out, how, _, _) in zip(values, specs)])
+    over_buckets = Window.partitionBy(*keys).orderBy(bucket)
+    carry_frame = {"before": (Window.unboundedPreceding, -1), "upto": (Window.unboundedPreceding, -1),
+                   "after": (1, Window.unboundedFollowing), "from": (1, Window.unboundedFollowing)}
     summary = summary.select(
         *[F.col(k).alias(a) for k, a in key_alias.items()], F.col(bucket).alias("__b"),
-        *[_AGG[how](f"{out}__bucket").over(carry_w).alias(f"{out}__carry") for out, how, _ in specs])
+        *[_AGG[how](f"{out}__bucket").over(over_buckets.rowsBetween(*carry_frame[frame])).alias(f"{out}__carry")
+          for out, how, _, frame in specs])
 
     cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in key_alias.items()] + [F.col(bucket) == F.col("__b")]
     joined = base.join(summary, on=cond, how="left")
-    out_cols = [_combine(how, F.col(f"{out}__inner"), F.col(f"{out}__carry")).alias(out) for out, how, _ in specs]
+    out_cols = [_combine(how, F.col(f"{out}__inner"), F.col(f"{out}__carry")).alias(out) for out, how, _, _ in specs]
     return joined.select(*[F.col(c) for c in df.columns], *out_cols)
 
 
@@ -93,26 +100,32 @@ def next_value(df: DataFrame, keys: Sequence[str], order: str, out: str, *,
     return prefix_aggregate(df, keys, order, [(out, "min", order)], reverse=True, width=width)
 
 
+def count_lookup(records: DataFrame, points: DataFrame, keys: Sequence[str], order: str, at: str, out: str, *,
+                 at_or_after: bool = False, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """For each distinct ``(keys, at)`` of ``points``: the number of ``records`` of that group
+    with ``order < at`` (or ``order >= at`` with ``at_or_after``).
+
+    Points and records are scanned together, so the cost is one pass over the
+    records however many points there are, and no record is ever paired with a
+    point.  The result, one row per distinct point, is materialised.
+    """
+    keys = list(keys)
+    rec = records.select(*keys, F.col(order).alias("__pos"), F.lit(1).alias("__w"))
+    prb = points.select(*keys, F.col(at).alias("__pos"), F.lit(0).alias("__w")).distinct()
+    scanned = prefix_aggregate(rec.unionByName(prb), keys, "__pos",
+                               [(out, "sum", "__w", "from" if at_or_after else "before")], width=width)
+    return materialize(scanned.where(F.col("__w") == 0).select(
+        *keys, F.col("__pos").alias(at), F.col(out).cast("long").alias(out)))
+
+
 def count_before(records: DataFrame, probes: DataFrame, keys: Sequence[str], order: str,
                  at: str, out: str, *, at_or_after: bool = False,
                  width: int = DEFAULT_WIDTH) -> DataFrame:
-    """For each probe row, count ``records`` of its group with ``order < at``.
-
-    With ``at_or_after`` it counts ``order >= at`` instead.  Probes and records
-    are scanned together, so the cost is one pass over the records however many
-    probes there are, and no record is ever paired with a probe.
-    """
+    """``probes`` with ``out``: the :func:`count_lookup` count for each probe row."""
     keys = list(keys)
-    rec = records.select(*keys, F.col(order).alias("__pos"), F.lit(1).alias("__w"),
-                         F.lit(None).cast("long").alias("__probe"))
-    prb = probes.select(*keys, F.col(at).alias("__pos"), F.lit(0).alias("__w"),
-                        F.col(at).alias("__probe")).distinct()
-    scanned = prefix_aggregate(rec.unionByName(prb), keys, "__pos", [(out, "sum", "__w")],
-                               inclusive=at_or_after, reverse=at_or_after, width=width)
+    lookup = count_lookup(records, probes, keys, order, at, out, at_or_after=at_or_after, width=width)
     alias = {k: f"__c{i}" for i, k in enumerate(keys)}
-    counts = scanned.where(F.col("__w") == 0).select(
-        *[F.col(k).alias(a) for k, a in alias.items()], F.col("__probe").alias("__probe_at"),
-        F.col(out).cast("long").alias(out))
+    lookup = lookup.select(*[F.col(k).alias(a) for k, a in alias.items()], F.col(at).alias("__probe_at"), out)
     cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in alias.items()] + [F.col(at) == F.col("__probe_at")]
-    return probes.join(counts, on=cond, how="left").select(
+    return probes.join(lookup, on=cond, how="left").select(
         *[F.col(c) for c in probes.columns], F.coalesce(F.col(out), F.lit(0)).alias(out))

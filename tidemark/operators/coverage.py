@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.scan import DEFAULT_WIDTH, count_before, prefix_aggregate
+from tidemark.functions.scan import DEFAULT_WIDTH, count_before, count_lookup, prefix_aggregate
 from tidemark.functions.text import decode_utf8
 from tidemark.operators.ledger import LEDGER_COLUMNS, LEDGER_KEYS, grouped_ranges, islands, non_empty, normalize
 from tidemark.operators.records import distinct_records
+from tidemark.session import materialize
 
 PART = ["topic", "partition"]
 
@@ -27,32 +28,33 @@ def record_offsets(log: DataFrame) -> DataFrame:
     return distinct_records(log.select(*PART, "offset"))
 
 
-def records_below(offsets: DataFrame, points: DataFrame, at: str, out: str,
-                  width: int = DEFAULT_WIDTH) -> DataFrame:
-    """``points`` (topic, partition, ``at``) with ``out`` = records of that partition below ``at``."""
-    probes = points.select(*PART, at).distinct()
-    return count_before(offsets, probes, PART, "offset", at, out, width=width)
+def records_below(offsets: DataFrame, frames: list[tuple[DataFrame, list[str]]],
+                  width: int = DEFAULT_WIDTH) -> list[DataFrame]:
+    """Add ``below_<col>`` (records of the partition below that offset) to each frame's columns.
 
-
-def _with_counts_at(frame: DataFrame, offsets: DataFrame, columns: list[str], width: int) -> DataFrame:
-    """Add ``C(col)`` as ``below_<col>`` for each of ``columns`` of ``frame``."""
+    All offsets asked for, over all frames, are counted in one scan of the log.
+    """
     points = None
-    for c in columns:
-        p = frame.select(*PART, F.col(c).alias("__at"))
-        points = p if points is None else points.unionByName(p)
-    counted = records_below(offsets, points, "__at", "__below", width)
-    for c in columns:
-        lookup = counted.select(*[F.col(k).alias(f"__{k}") for k in PART], F.col("__at").alias(f"__at_{c}"),
-                                F.col("__below").alias(f"below_{c}"))
-        cond = [F.col(k) == F.col(f"__{k}") for k in PART] + [F.col(c) == F.col(f"__at_{c}")]
-        frame = frame.join(lookup, on=cond, how="left").drop(*[f"__{k}" for k in PART], f"__at_{c}")
-    return frame
+    for frame, columns in frames:
+        for c in columns:
+            p = frame.select(*PART, F.col(c).alias("__at"))
+            points = p if points is None else points.unionByName(p)
+    lookup = count_lookup(offsets, points, PART, "offset", "__at", "__below", width=width)
+    out = []
+    for frame, columns in frames:
+        for c in columns:
+            side = lookup.select(*[F.col(k).alias(f"__{k}") for k in PART], F.col("__at").alias(f"__at_{c}"),
+                                 F.col("__below").alias(f"below_{c}"))
+            cond = [F.col(k) == F.col(f"__{k}") for k in PART] + [F.col(c) == F.col(f"__at_{c}")]
+            frame = frame.join(side, on=cond, how="left").drop(*[f"__{k}" for k in PART], f"__at_{c}")
+        out.append(frame)
+    return out
 
 
 def range_fill(ledger: DataFrame, log: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Each distinct named-group range with its offset width and the records really inside it."""
     ranges = grouped_ranges(ledger)
-    counted = _with_counts_at(ranges, record_offsets(log), ["from_offset", "end_offset"], width)
+    [counted] = records_below(record_offsets(log), [(ranges, ["from_offset", "end_offset"])], width)
     return counted.select(*LEDGER_COLUMNS,
                           F.greatest(F.col("end_offset") - F.col("from_offset"), F.lit(0)).alias("width"),
                           F.greatest(F.col("below_end_offset") - F.col("below_from_offset"), F.lit(0)).alias("records"))
@@ -68,8 +70,8 @@ def missed_records(ledger: DataFrame, log: DataFrame, width: int = DEFAULT_WIDTH
     offsets = record_offsets(log)
     spans = (grouped_ranges(ledger).groupBy(*LEDGER_KEYS)
              .agg(F.min("from_offset").alias("span_from"), F.max("end_offset").alias("span_end")))
-    spans = _with_counts_at(spans, offsets, ["span_from", "span_end"], width)
-    isl = _with_counts_at(islands(ledger, width), offsets, ["island_from", "island_end"], width)
+    spans, isl = records_below(offsets, [(spans, ["span_from", "span_end"]),
+                                         (islands(ledger, width), ["island_from", "island_end"])], width)
     covered = (isl.groupBy(*LEDGER_KEYS)
                .agg(F.sum(F.col("below_island_end") - F.col("below_island_from")).alias("covered")))
     return (spans.join(covered, LEDGER_KEYS, "left")
@@ -90,10 +92,10 @@ def replayed_records(ledger: DataFrame, log: DataFrame, width: int = DEFAULT_WID
     deltas = (ranges.select(*LEDGER_KEYS, F.col("from_offset").alias("x"), F.lit(1).alias("d"))
               .unionByName(ranges.select(*LEDGER_KEYS, F.col("end_offset").alias("x"), F.lit(-1).alias("d")))
               .groupBy(*LEDGER_KEYS, "x").agg(F.sum("d").alias("d")))
-    stretches = prefix_aggregate(deltas, LEDGER_KEYS, "x", [("depth", "sum", "d")], inclusive=True, width=width)
-    stretches = prefix_aggregate(stretches, LEDGER_KEYS, "x", [("x_next", "min", "x")], reverse=True, width=width)
-    deep = stretches.where((F.col("depth") >= 2) & F.col("x_next").isNotNull())
-    deep = _with_counts_at(deep, record_offsets(log), ["x", "x_next"], width)
+    stretches = prefix_aggregate(deltas, LEDGER_KEYS, "x", [("depth", "sum", "d", "upto"),
+                                                            ("x_next", "min", "x", "after")], width=width)
+    deep = materialize(stretches.where((F.col("depth") >= 2) & F.col("x_next").isNotNull()))
+    [deep] = records_below(record_offsets(log), [(deep, ["x", "x_next"])], width)
     per = deep.select(*LEDGER_KEYS, (F.col("below_x_next") - F.col("below_x")).alias("recs"), "depth")
     totals = per.groupBy(*LEDGER_KEYS).agg(F.sum("recs").alias("replayed"),
                                            F.sum(F.col("recs") * (F.col("depth") - 1)).alias("extra"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.scan import DEFAULT_WIDTH, count_before, prefix_aggregate
+from tidemark.session import materialize
 
 LEDGER_KEYS = ["group_id", "topic", "partition"]
 LEDGER_COLUMNS = [*LEDGER_KEYS, "from_offset", "end_offset"]
@@ -95,7 +96,8 @@ def number_ranges(ranges: DataFrame, keys: Sequence[str] = LEDGER_KEYS, out: str
     keys = list(keys)
     before = prefix_aggregate(ranges, keys, "from_offset", [("__before", "sum", F.lit(1))], width=width)
     same_start = Window.partitionBy(*keys, "from_offset").orderBy("end_offset")
-    return before.withColumn(out, (F.col("__before") + F.row_number().over(same_start)).cast("int")).drop("__before")
+    return materialize(before.withColumn(out, (F.col("__before") + F.row_number().over(same_start)).cast("int"))
+                       .drop("__before"))
 
 
 def migrate(ledger: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -113,10 +115,10 @@ def _island_marks(ranges: DataFrame, width: int) -> DataFrame:
     whether it opens a new island, and the start of the island it belongs to."""
     scanned = prefix_aggregate(ranges, LEDGER_KEYS, "from_offset", [("reach", "max", "end_offset")], width=width)
     opens = F.col("reach").isNull() | (F.col("from_offset") > F.col("reach"))
-    marked = scanned.withColumn("opens", opens)
-    return prefix_aggregate(marked, LEDGER_KEYS, "from_offset",
-                            [("island_from", "max", F.when(F.col("opens"), F.col("from_offset")))],
-                            inclusive=True, width=width)
+    marked = materialize(scanned.withColumn("opens", opens))
+    return materialize(prefix_aggregate(marked, LEDGER_KEYS, "from_offset",
+                                        [("island_from", "max", F.when(F.col("opens"), F.col("from_offset")))],
+                                        inclusive=True, width=width))
 
 
 def islands(ledger: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every tidemark session wants: UTC clock, adaptive execution with
 #: partition coalescing and skew splitting, and Arrow for pandas UDFs.
@@ -51,14 +51,30 @@ def workspace_dir(spark: SparkSession) -> str:
     unset value is an error, because a machine-local folder would not survive
     the loss of an executor.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running tidemark jobs")
     folder = tempfile.mkdtemp(prefix="tidemark-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used for small intermediate tables (one row per ledger range or probe
+    point) that several later steps read: the plan that produced them runs
+    once, and later plans start from the stored rows instead of repeating it.
+    """
+    workspace_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
