@@ -60,7 +60,8 @@ def approx_top_values(log: DataFrame, support: float = 0.01, max_items: int = 10
         F.count(F.lit(1)).alias("records"),
         F.call_function("approx_top_k", F.col("value"), F.lit(k), F.lit(max_items)).alias("top"))
     items = per_topic.select("topic", "records", F.explode("top").alias("t"))
-    return (items.where(F.col("t.count") >= F.lit(0.75 * support) * F.col("records"))
+    return (items.where(F.col("t.item").isNotNull()
+                        & (F.col("t.count") >= F.lit(0.75 * support) * F.col("records")))
             .select("topic", F.col("t.item").alias("value"), F.col("t.count").cast("long").alias("n_est")))
 
 
