@@ -36,3 +36,9 @@ def value_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def throughput_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next day's hourly record volume per topic, learnt from the log's complete days."""
     return forecast.throughput_forecast(load(spark, folder, "topic_log"))
+
+
+def throughput_forecast_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out accuracy of the forecast per topic: each topic's last complete day is forecast from
+    the days before it, against repeating the previous day (model_mae, naive_mae, mean_records)."""
+    return forecast.holdout_error(load(spark, folder, "topic_log"))
