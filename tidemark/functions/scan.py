@@ -36,13 +36,13 @@ DEFAULT_WIDTH = 1 << 20
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
-#: Which rows of the group a prefix covers, relative to the current row's order value.
-FRAMES = {
-    "before": (Window.unboundedPreceding, -1),   # strictly smaller
-    "upto": (Window.unboundedPreceding, 0),      # smaller or equal
-    "after": (1, Window.unboundedFollowing),     # strictly larger
-    "from": (0, Window.unboundedFollowing),      # larger or equal
-}
+#: Which rows of the group a prefix covers, relative to the current row's order value:
+#: ``before`` strictly smaller, ``upto`` smaller or equal, ``after`` strictly larger,
+#: ``from`` larger or equal.  Backward-looking frames are growing frames, which Spark
+#: evaluates in one pass; forward-looking ones are computed as backward-looking frames
+#: over the negated order, because Spark re-evaluates an unbounded-following frame
+#: for every row.
+FRAMES = ("before", "upto", "after", "from")
 
 
 def _combine(how: str, inner: Column, carry: Column) -> Column:
@@ -59,33 +59,36 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: str,
     """Add one column per spec ``(out, how, value[, frame])``.
 
     ``out`` is ``how`` (``sum``, ``max`` or ``min``) of ``value`` over the rows of
-    the same ``keys`` selected by ``frame`` relative to this row's ``order``:
-    ``before`` (smaller), ``upto`` (smaller or equal), ``after`` (larger) or
-    ``from`` (larger or equal).  Specs without a frame take it from
-    ``inclusive`` and ``reverse``.  Null when no row qualifies, except that sums
-    start at 0.  All specs share one shuffle of the input.
+    the same ``keys`` selected by ``frame`` relative to this row's ``order``
+    (see :data:`FRAMES`).  Specs without a frame take it from ``inclusive``
+    and ``reverse``.  Null when no row qualifies, except that sums start at 0.
+    All specs share one shuffle of the input.
     """
     keys = list(keys)
     default = ("from" if inclusive else "after") if reverse else ("upto" if inclusive else "before")
     specs = [(s[0], s[1], s[2], s[3] if len(s) > 3 else default) for s in specs]
-    bucket = "__bucket"
+    bucket, back = "__bucket", "__back"
     values = [f"__v{i}" for i in range(len(specs))]
-    pre = df.select("*", floor_div(F.col(order), width).alias(bucket),
+    pre = df.select("*", floor_div(F.col(order), width).alias(bucket), (-F.col(order)).alias(back),
                     *[(F.col(v) if isinstance(v, str) else v).alias(name) for name, (_, _, v, _) in zip(values, specs)])
 
-    inner = Window.partitionBy(*keys, bucket).orderBy(order)
-    base = pre.select("*", *[_AGG[how](name).over(inner.rangeBetween(*FRAMES[frame])).alias(f"{out}__inner")
-                             for name, (out, how, _, frame) in zip(values, specs)])
+    forward = Window.partitionBy(*keys, bucket).orderBy(order)
+    backward = Window.partitionBy(*keys, bucket).orderBy(back)
+    inner_cols = []
+    for name, (out, how, _, frame) in zip(values, specs):
+        w = forward if frame in ("before", "upto") else backward
+        end = -1 if frame in ("before", "after") else 0
+        inner_cols.append(_AGG[how](name).over(w.rangeBetween(Window.unboundedPreceding, end)).alias(f"{out}__inner"))
+    base = pre.select("*", *inner_cols)
 
     key_alias = {k: f"__k{i}" for i, k in enumerate(keys)}
     summary = pre.groupBy(*keys, bucket).agg(
         *[_AGG[how](name).alias(f"{out}__bucket") for name, (out, how, _, _) in zip(values, specs)])
-    over_buckets = Window.partitionBy(*keys).orderBy(bucket)
-    carry_frame = {"before": (Window.unboundedPreceding, -1), "upto": (Window.unboundedPreceding, -1),
-                   "after": (1, Window.unboundedFollowing), "from": (1, Window.unboundedFollowing)}
+    up = Window.partitionBy(*keys).orderBy(F.col(bucket).asc()).rowsBetween(Window.unboundedPreceding, -1)
+    down = Window.partitionBy(*keys).orderBy(F.col(bucket).desc()).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(
         *[F.col(k).alias(a) for k, a in key_alias.items()], F.col(bucket).alias("__b"),
-        *[_AGG[how](f"{out}__bucket").over(over_buckets.rowsBetween(*carry_frame[frame])).alias(f"{out}__carry")
+        *[_AGG[how](f"{out}__bucket").over(up if frame in ("before", "upto") else down).alias(f"{out}__carry")
           for out, how, _, frame in specs])
 
     cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in key_alias.items()] + [F.col(bucket) == F.col("__b")]
