@@ -13,15 +13,17 @@ from tidemark.schemas import RECORD_ID
 def distinct_records(log: DataFrame, *columns: str) -> DataFrame:
     """One row per ``(topic, partition, offset)``, dropping at-least-once re-deliveries.
 
-    Stored copies of a record are byte-identical, so any copy will do.  Only
-    ``columns`` (plus the identity) are carried, so the shuffle moves no payload
-    a report does not need.  The de-duplication is an aggregate with map-side
-    partial combining: copies of a record collapse inside each input task before
-    the shuffle, so even a record stored millions of times reaches one reducer
-    at most once per task.
+    Only ``columns`` (plus the identity) are carried, so the shuffle moves no
+    payload a report does not need.  Stored copies of a record are
+    byte-identical, so de-duplicating on every carried column equals
+    de-duplicating on the identity; it also lets Spark use a hash aggregate
+    with binary grouping keys (``first`` over a binary payload would force a
+    sort of every input task).  The aggregate combines copies inside each task
+    before the shuffle, so a record stored many times reaches one reducer at
+    most once per task.
     """
     keep = list(dict.fromkeys([*RECORD_ID, *columns])) if columns else log.columns
-    return log.select(*keep).dropDuplicates(RECORD_ID)
+    return log.select(*keep).distinct()
 
 
 def decode_records(log: DataFrame) -> DataFrame:

@@ -35,8 +35,11 @@ def published(spark: SparkSession, topic_dir: str) -> DataFrame | None:
 
 
 def split_requests(requests: DataFrame, partitions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct requests split into valid ones (topic known exactly) and a quarantine with a reason."""
-    reqs = requests.dropDuplicates(["request_id"])
+    """Distinct requests split into valid ones (topic known exactly) and a quarantine with a reason.
+
+    Retried copies of a request repeat it exactly, so ``distinct`` keeps one.
+    """
+    reqs = requests.distinct()
     topics = partitions.select("topic").distinct()
     valid = reqs.join(topics, "topic", "left_semi")
     bad = reqs.join(topics, "topic", "left_anti").withColumn(

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.counts import batch_offset_ranges
-from tidemark.schemas import RECORD_ID
 from tidemark.sources.ledger import LedgerStore
 from tidemark.sources.tables import checked_broadcast
 
@@ -41,8 +40,12 @@ def high_water_marks(progress: LedgerStore, query_id: str, before_batch: int,
 
 
 def fresh_records(batch: DataFrame, marks: DataFrame) -> DataFrame:
-    """The batch's distinct records at or above their partition's high-water mark."""
-    recs = batch.dropDuplicates(RECORD_ID)
+    """The batch's distinct records at or above their partition's high-water mark.
+
+    Re-delivered copies are byte-identical, so ``distinct`` over all columns
+    removes them with a hash aggregate.
+    """
+    recs = batch.distinct()
     joined = recs.join(checked_broadcast(marks), PART, "left")
     return joined.where(F.col("__mark").isNull() | (F.col("offset") >= F.col("__mark"))).drop("__mark")
 

@@ -164,7 +164,7 @@ def insert_absent(batch: DataFrame, target: str, partition_by: Sequence[str] = (
     are read, so Parquet statistics skip most of the table.
     """
     spark = batch.sparkSession
-    recs = batch.dropDuplicates(RECORD_ID)
+    recs = batch.distinct()
     if path_exists(spark, f"{target}/_SUCCESS"):
         bounds = recs.groupBy(*PART).agg(F.min("offset").alias("__lo"), F.max("offset").alias("__hi"))
         held = spark.read.parquet(target).select(*RECORD_ID).join(checked_broadcast(bounds), PART).where(
