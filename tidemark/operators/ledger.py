@@ -47,10 +47,14 @@ def non_empty(ranges: DataFrame) -> DataFrame:
     return ranges.where(F.col("from_offset") < F.col("end_offset"))
 
 
-def partition_max_offsets(ledger: DataFrame) -> DataFrame:
-    """Highest recorded ``from_offset`` per topic partition, over every row of every group."""
-    return (normalize(ledger).groupBy("topic", "partition")
-            .agg(F.max("from_offset").alias("max_from_offset")))
+def partition_max_offsets(ledger: DataFrame, per_group: bool = False) -> DataFrame:
+    """Highest recorded ``from_offset`` per topic partition, over every row of every group.
+
+    With ``per_group`` the maximum is taken per group as well, which is what a
+    restart of one group needs.
+    """
+    keys = ["group_id", "topic", "partition"] if per_group else ["topic", "partition"]
+    return normalize(ledger).groupBy(*keys).agg(F.max("from_offset").alias("max_from_offset"))
 
 
 def resume_offsets(ledger: DataFrame, group_id: str, topics: Sequence[str] | None = None,

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.scan import DEFAULT_WIDTH, prefix_aggregate
 from tidemark.functions.text import encode_utf8
 from tidemark.sources.store import path_exists
+from tidemark.sources.topics import kafka_sink_options
 
 PART = ["topic", "partition"]
 PUBLISHED = ["request_id", "key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
@@ -87,3 +88,15 @@ def publish(spark: SparkSession, requests: DataFrame, log: DataFrame, partitions
         "offset", F.col("requested_at").alias("timestamp"), F.lit(0).alias("timestampType"))
     records.write.mode("append").parquet(topic_dir)
     return spark.read.parquet(topic_dir).select(*PUBLISHED)
+
+
+def publish_to_kafka(requests: DataFrame, bootstrap_servers: str) -> None:
+    """Send each valid request to Kafka once per run; the broker assigns partitions and offsets.
+
+    Keys and values are sent as UTF-8 bytes; a null value is a tombstone.  The
+    Kafka sink is at-least-once, so consumers de-duplicate by record identity,
+    as every tidemark report does.  Needs the Spark Kafka connector.
+    """
+    rows = requests.distinct().where(F.col("topic").isNotNull())
+    (rows.select(encode_utf8("key").alias("key"), encode_utf8("value").alias("value"), "topic")
+     .write.format("kafka").options(**kafka_sink_options(bootstrap_servers)).save())
