@@ -235,3 +235,41 @@ def test_event_time_watermark_drops_late_records(spark, tmp_path):
            for _, s, _, v, n in spark.read.parquet(out).collect()}
     assert got.get((8, "x")) is None
     assert got[(10, "x")] == 1 and got[(11, "x")] == 1 and got[(12, "x")] == 2
+
+
+def _kv_file(spark, topic_dir, name, rows):
+    """rows: (partition, offset, key, value or None) of topic 't'; made-up payment-like records."""
+    data = [(bytearray(k.encode()), None if v is None else bytearray(v.encode()), "t", p, o,
+             T0 + dt.timedelta(seconds=o), 1) for p, o, k, v in rows]
+    staging = os.path.join(topic_dir + "_staging", name)
+    spark.createDataFrame(data, WIRE).coalesce(1).write.parquet(staging)
+    for f in os.listdir(staging):
+        if f.endswith(".parquet"):
+            os.rename(os.path.join(staging, f), os.path.join(topic_dir, f"{name}.parquet"))
+
+
+def test_upsert_jobs_survive_restart(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    os.makedirs(topic)
+    _kv_file(spark, topic, "f0", [(0, 0, "k1", "a"), (0, 1, "k2", "b"), (1, 0, "k1", "c")])
+    _kv_file(spark, topic, "f1", [(0, 2, "k1", "d"), (0, 1, "k2", "b"), (0, 3, "k2", None)])
+    view, totals, clean = str(tmp_path / "view"), str(tmp_path / "totals"), str(tmp_path / "clean")
+
+    def run():
+        for job, out in ((jobs.compacted_view, view), (jobs.running_value_counts, totals),
+                         (jobs.clean_topic_stream, clean)):
+            stream = FileTopic(topic).stream(spark, max_files_per_trigger=1)
+            args = (spark, stream, "t", out, out + "_ckpt") if job is jobs.compacted_view else \
+                (spark, stream, out, out + "_ckpt")
+            job(*args).awaitTermination()
+
+    run()
+    _kv_file(spark, topic, "f2", [(0, 4, "k2", "e"), (1, 1, "k3", "f"), (1, 0, "k1", "c")])
+    run()
+    run()
+    from tidemark.sources.store import VersionedTable
+    got_view = {(r["partition"], bytes(r["key"])): bytes(r["value"]) for r in VersionedTable(spark, view).read().collect()}
+    assert got_view == {(0, b"k1"): b"d", (0, b"k2"): b"e", (1, b"k1"): b"c", (1, b"k3"): b"f"}
+    got_totals = {r["value"]: r["n"] for r in VersionedTable(spark, totals).read().collect()}
+    assert got_totals == {"a": 1, "b": 1, "c": 1, "d": 1, None: 1, "e": 1, "f": 1}
+    assert spark.read.parquet(clean).count() == 7

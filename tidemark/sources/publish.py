@@ -91,7 +91,7 @@ def publish(spark: SparkSession, requests: DataFrame, log: DataFrame, partitions
 
 
 def publish_to_kafka(requests: DataFrame, bootstrap_servers: str) -> None:
-    """Send each valid request to Kafka once per run; the broker assigns partitions and offsets.
+    """Send each request that names a topic to Kafka; the broker assigns partitions and offsets.
 
     Keys and values are sent as UTF-8 bytes; a null value is a tombstone.  The
     Kafka sink is at-least-once, so consumers de-duplicate by record identity,
