@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.ledger import LEDGER_COLUMNS, normalize
@@ -66,16 +66,24 @@ class LedgerStore:
         """One group's rows; the equality filter reaches the Parquet or JDBC scan."""
         return self.read().where(F.col("group_id") == F.lit(group_id))
 
-    def new_rows(self, rows: DataFrame) -> DataFrame:
-        """Rows of ``rows`` not already stored, compared on group, partition and range."""
+    def new_rows(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
+        """Rows of ``rows`` not already stored, compared on group, partition and range.
+
+        ``among`` restricts the stored rows compared against, e.g. to one
+        micro-batch of one query, so the filter reaches the Parquet scan and
+        the check does not read the whole ledger.
+        """
         fresh = _stored(rows).dropDuplicates(LEDGER_COLUMNS)
-        stored = self.read().select(*[F.col(c).alias(f"__s_{c}") for c in LEDGER_COLUMNS])
+        stored = self.read()
+        if among is not None:
+            stored = stored.where(among)
+        stored = stored.select(*[F.col(c).alias(f"__s_{c}") for c in LEDGER_COLUMNS])
         cond = [F.col(c).eqNullSafe(F.col(f"__s_{c}")) for c in LEDGER_COLUMNS]
         return fresh.join(stored, on=cond, how="left_anti")
 
-    def append(self, rows: DataFrame) -> None:
-        """Store the rows not yet stored; errors are raised, never swallowed."""
-        self.write_new(self.new_rows(rows))
+    def append(self, rows: DataFrame, among: Column | None = None) -> None:
+        """Store the rows not yet stored (see :meth:`new_rows`); errors are raised, never swallowed."""
+        self.write_new(self.new_rows(rows, among))
 
     def write_new(self, new: DataFrame) -> None:
         """Append rows already checked with :meth:`new_rows`."""

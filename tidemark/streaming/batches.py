@@ -14,7 +14,8 @@ writes correct under such re-runs and under re-delivered records:
 * **outputs** are written per batch id (a folder per batch, rewritten whole on a
   re-run) or carry the last batch id applied, so a re-run changes nothing.
 
-The marks hold one row per partition, so they are broadcast after a size check.
+The marks hold one row per partition: they stay on the driver between
+consecutive batches and are broadcast after a size check.
 File-backed topics must deliver each partition in offset order, as Kafka does.
 """
 
@@ -30,13 +31,37 @@ from tidemark.sources.tables import checked_broadcast
 PART = ["topic", "partition"]
 
 
-def high_water_marks(progress: LedgerStore, query_id: str, before_batch: int,
-                     group_id: str | None = None) -> DataFrame:
-    """Per partition: the end of the furthest range earlier batches of ``query_id`` recorded."""
-    rows = progress.read().where((F.col("query_id") == F.lit(query_id)) & (F.col("batch_id") < F.lit(before_batch)))
-    if group_id is not None:
-        rows = rows.where(F.col("group_id") == F.lit(group_id))
-    return rows.groupBy(*PART).agg(F.max("end_offset").alias("__mark"))
+class HighWaterMarks:
+    """Per-partition marks of one query, kept on the driver between consecutive batches.
+
+    The first batch a process sees (a start or a restart) reads the marks from
+    the query's ledger rows of earlier batches; after each batch the marks
+    advance by the ranges it recorded, one row per partition, so a running job
+    does not read the ledger again.
+    """
+
+    def __init__(self, progress: LedgerStore, query_id: str, group_id: str | None = None):
+        self.progress, self.query_id, self.group_id = progress, query_id, group_id
+        self.batch: int | None = None
+        self.marks: dict[tuple[str, int], int] = {}
+
+    def before(self, spark, batch_id: int) -> DataFrame:
+        """Marks from the batches before ``batch_id``, as (topic, partition, __mark)."""
+        if self.batch is None or batch_id != self.batch + 1:
+            rows = self.progress.read().where((F.col("query_id") == F.lit(self.query_id))
+                                              & (F.col("batch_id") < F.lit(batch_id)))
+            if self.group_id is not None:
+                rows = rows.where(F.col("group_id") == F.lit(self.group_id))
+            self.marks = {(r["topic"], r["partition"]): r["m"] for r in
+                          rows.groupBy(*PART).agg(F.max("end_offset").alias("m")).collect()}
+        return spark.createDataFrame([(t, p, m) for (t, p), m in self.marks.items()],
+                                     "topic string, partition int, __mark bigint")
+
+    def advance(self, batch_id: int, ranges: list) -> None:
+        for r in ranges:
+            key = (r["topic"], r["partition"])
+            self.marks[key] = max(self.marks.get(key, r["end_offset"]), r["end_offset"])
+        self.batch = batch_id
 
 
 def fresh_records(batch: DataFrame, marks: DataFrame) -> DataFrame:
@@ -51,11 +76,18 @@ def fresh_records(batch: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def record_progress(progress: LedgerStore, records: DataFrame, group_id: str | None, query_id: str,
-                    batch_id: int) -> None:
-    """Append the batch's offset ranges (from the records present) to the progress ledger, once."""
-    ranges = batch_offset_ranges(records.withColumn("batch_id", F.lit(batch_id).cast("long")))
-    progress.append(ranges.withColumn("group_id", F.lit(group_id).cast("string"))
-                    .withColumn("query_id", F.lit(query_id)))
+                    batch_id: int) -> list:
+    """Append the batch's offset ranges (from the records present) to the progress ledger, once.
+
+    Returns the ranges, one per partition, for the driver-side marks.
+    """
+    ranges = batch_offset_ranges(records.withColumn("batch_id", F.lit(batch_id).cast("long"))).collect()
+    spark = records.sparkSession
+    rows = spark.createDataFrame(ranges, "batch_id bigint, topic string, partition int, from_offset bigint, "
+                                         "end_offset bigint")
+    progress.append(rows.withColumn("group_id", F.lit(group_id).cast("string")).withColumn("query_id", F.lit(query_id)),
+                    among=(F.col("query_id") == F.lit(query_id)) & (F.col("batch_id") == F.lit(batch_id)))
+    return ranges
 
 
 def write_batch_output(df: DataFrame, folder: str, batch_id: int) -> None:

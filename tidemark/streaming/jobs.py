@@ -37,7 +37,7 @@ from tidemark.sources.store import VersionedTable, path_exists
 from tidemark.sources.tables import checked_broadcast
 from tidemark.sources.topics import select_topics
 from tidemark.streaming.batches import (
-    fresh_records, high_water_marks, print_preview, preview_rows, record_progress, write_batch_output)
+    HighWaterMarks, fresh_records, print_preview, preview_rows, record_progress, write_batch_output)
 
 PART = ["topic", "partition"]
 
@@ -85,16 +85,17 @@ def _seek(records: DataFrame, positions: DataFrame) -> DataFrame:
 def _counting_batch(spark: SparkSession, progress: LedgerStore, group_id: str | None, out: str,
                     query_id: str, preview: int, printer: Callable | None):
     """``foreachBatch`` body shared by the counting jobs: counts first, progress second."""
+    marks_state = HighWaterMarks(progress, query_id, group_id)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            marks = high_water_marks(progress, query_id, batch_id, group_id)
+            marks = marks_state.before(spark, batch_id)
             fresh = fresh_records(batch, marks).persist()
             value_counts = counts.batch_value_counts(
                 fresh.select(F.lit(batch_id).cast("long").alias("batch_id"), decode_utf8("value").alias("value")))
             write_batch_output(value_counts.drop("batch_id"), out, batch_id)
-            record_progress(progress, fresh, group_id, query_id, batch_id)
+            marks_state.advance(batch_id, record_progress(progress, fresh, group_id, query_id, batch_id))
             if printer is not None:
                 stored = spark.read.parquet(f"{out}/batch_id={batch_id}")
                 print_preview(batch_id, preview_rows(stored, preview), printer)
@@ -204,9 +205,10 @@ def running_value_counts(spark: SparkSession, stream: DataFrame, totals: str, ch
     """
     progress = LedgerStore(spark, f"{checkpoint}/progress")
     table = VersionedTable(spark, totals)
+    marks_state = HighWaterMarks(progress, checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        marks = high_water_marks(progress, checkpoint, batch_id)
+        marks = marks_state.before(spark, batch_id)
         fresh = fresh_records(batch, marks).persist()
         applied = -1
         if table.exists():
@@ -224,7 +226,7 @@ def running_value_counts(spark: SparkSession, stream: DataFrame, totals: str, ch
             else:
                 merged = delta.select("topic", "value", F.col("d").alias("n"))
             table.replace(merged.withColumn("through_batch", F.lit(batch_id).cast("long")))
-        record_progress(progress, fresh, None, checkpoint, batch_id)
+        marks_state.advance(batch_id, record_progress(progress, fresh, None, checkpoint, batch_id))
         fresh.unpersist()
 
     return _start(stream, process, checkpoint, trigger, "running_value_counts")
@@ -241,10 +243,11 @@ def compacted_view(spark: SparkSession, stream: DataFrame, topic: str, view: str
     """
     progress = LedgerStore(spark, f"{checkpoint}/progress")
     table = VersionedTable(spark, view)
+    marks_state = HighWaterMarks(progress, checkpoint)
     keyed = stream.where((F.col("topic") == F.lit(topic)) & F.col("key").isNotNull())
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        marks = high_water_marks(progress, checkpoint, batch_id)
+        marks = marks_state.before(spark, batch_id)
         fresh = fresh_records(batch, marks).persist()
         applied = table.read().agg(F.max("through_batch")).first()[0] if table.exists() else None
         if applied is None or applied < batch_id:
@@ -260,7 +263,7 @@ def compacted_view(spark: SparkSession, stream: DataFrame, topic: str, view: str
             else:
                 merged = upserts
             table.replace(merged.withColumn("through_batch", F.lit(batch_id).cast("long")))
-        record_progress(progress, fresh, None, checkpoint, batch_id)
+        marks_state.advance(batch_id, record_progress(progress, fresh, None, checkpoint, batch_id))
         fresh.unpersist()
 
     return _start(keyed, process, checkpoint, trigger, "compacted_view")
