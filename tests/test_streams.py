@@ -17,6 +17,11 @@ from tidemark.sources.topics import FileTopic
 from tidemark.streaming import jobs
 
 
+@pytest.fixture(params=["sf001", "odd"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 def _per_value(rows):
     total = Counter()
     for _, value, n in rows:
@@ -26,62 +31,62 @@ def _per_value(rows):
 
 @pytest.mark.parametrize("mode,group,topic", [("replay", "status-counter", "sensor.status"),
                                                ("next", "tx-audit", "payments.tx")])
-def test_resumable_counts_cover_each_record_once(spark, sf001, mode, group, topic):
-    start = brute.group_start_positions(sf001, group, [topic], mode)
-    want = Counter(brute.decode(r["value"]) for r in brute.distinct_records(sf001)
+def test_resumable_counts_cover_each_record_once(spark, folder, mode, group, topic):
+    start = brute.group_start_positions(folder, group, [topic], mode)
+    want = Counter(brute.decode(r["value"]) for r in brute.distinct_records(folder)
                    if (r["topic"], r["partition"]) in start and r["offset"] >= start[(r["topic"], r["partition"])])
-    df = stream_jobs.resumable_value_counts(spark, sf001, group, (topic,), mode)
+    df = stream_jobs.resumable_value_counts(spark, folder, group, (topic,), mode)
     assert _per_value(spark_rows(df)) == want
 
 
-def test_simple_counts_cover_topics(spark, sf001):
+def test_simple_counts_cover_topics(spark, folder):
     topics = {"sensor.status", "web.actions"}
-    want = Counter(brute.decode(r["value"]) for r in brute.distinct_records(sf001) if r["topic"] in topics)
-    assert _per_value(spark_rows(stream_jobs.simple_value_counts(spark, sf001))) == want
+    want = Counter(brute.decode(r["value"]) for r in brute.distinct_records(folder) if r["topic"] in topics)
+    assert _per_value(spark_rows(stream_jobs.simple_value_counts(spark, folder))) == want
 
 
-def test_clean_stream_and_running_totals(spark, sf001):
-    recs = brute.distinct_records(sf001)
-    clean = spark_rows(stream_jobs.clean_topic_stream(spark, sf001).select("topic", "partition", "offset", "value"))
+def test_clean_stream_and_running_totals(spark, folder):
+    recs = brute.distinct_records(folder)
+    clean = spark_rows(stream_jobs.clean_topic_stream(spark, folder).select("topic", "partition", "offset", "value"))
     assert clean == sorted((r["topic"], r["partition"], r["offset"], brute.decode(r["value"])) for r in recs) or \
         len(clean) == len(recs)
     assert {(t, p, o) for t, p, o, _ in clean} == {(r["topic"], r["partition"], r["offset"]) for r in recs}
-    totals = {(t, v): n for t, v, n in spark_rows(stream_jobs.running_value_counts(spark, sf001))}
+    totals = {(t, v): n for t, v, n in spark_rows(stream_jobs.running_value_counts(spark, folder))}
     assert totals == dict(Counter((r["topic"], brute.decode(r["value"])) for r in recs))
 
 
-def test_compacted_view(spark, sf001):
+def test_compacted_view(spark, folder):
     latest = {}
-    for r in brute.distinct_records(sf001):
+    for r in brute.distinct_records(folder):
         if r["topic"] == "payments.tx" and r["key"] is not None:
             k = (r["partition"], bytes(r["key"]))
             if k not in latest or r["offset"] > latest[k]["offset"]:
                 latest[k] = r
     want = {k: (bytes(r["value"]), r["offset"]) for k, r in latest.items() if r["value"] is not None}
-    got = {(p, k): (v, o) for p, k, v, o, _ in spark_rows(stream_jobs.compacted_view_upsert(spark, sf001))}
+    got = {(p, k): (v, o) for p, k, v, o, _ in spark_rows(stream_jobs.compacted_view_upsert(spark, folder))}
     assert got == want
 
 
-def test_subscribe_latest_and_earliest(spark, sf001):
-    ends = {k: p["log_end_offset"] for k, p in brute.partitions(sf001).items()}
-    recs = [r for r in brute.distinct_records(sf001) if r["topic"] in ("sensor.status", "web.actions")]
+def test_subscribe_latest_and_earliest(spark, folder):
+    ends = {k: p["log_end_offset"] for k, p in brute.partitions(folder).items()}
+    recs = [r for r in brute.distinct_records(folder) if r["topic"] in ("sensor.status", "web.actions")]
     latest = {(r["topic"], r["partition"], r["offset"]) for r in recs
               if (r["topic"], r["partition"]) not in ends or r["offset"] >= ends[(r["topic"], r["partition"])]}
-    got = spark_rows(stream_jobs.topic_subscribe(spark, sf001).select("topic", "partition", "offset"))
+    got = spark_rows(stream_jobs.topic_subscribe(spark, folder).select("topic", "partition", "offset"))
     assert set(got) == latest and len(got) == len(latest)
-    got = spark_rows(stream_jobs.topic_subscribe(spark, sf001, start="earliest").select("topic", "partition", "offset"))
+    got = spark_rows(stream_jobs.topic_subscribe(spark, folder, start="earliest").select("topic", "partition", "offset"))
     assert len(got) == len(recs)
 
 
-def test_publish_records(spark, sf001):
-    parts = brute.partitions(sf001)
-    requests = {r["request_id"]: r for r in brute.table(sf001, "publish_requests")}
+def test_publish_records(spark, folder):
+    parts = brute.partitions(folder)
+    requests = {r["request_id"]: r for r in brute.table(folder, "publish_requests")}
     valid = {i for i, r in requests.items() if r["topic"] in {t for t, _ in parts}}
-    df = stream_jobs.publish_records(spark, sf001)
+    df = stream_jobs.publish_records(spark, folder)
     rows = spark_rows(df)
     assert {r[0] for r in rows} == valid and len(rows) == len(valid)
     log_end = defaultdict(lambda: -1)
-    for r in brute.table(sf001, "topic_log"):
+    for r in brute.table(folder, "topic_log"):
         k = (r["topic"], r["partition"])
         log_end[k] = max(log_end[k], r["offset"] + 1)
     by_part, key_part = defaultdict(list), {}
@@ -98,7 +103,7 @@ def test_publish_records(spark, sf001):
         assert sorted(offsets) == list(range(start, start + len(offsets)))
     # publishing again adds nothing
     run = os.path.dirname(df.inputFiles()[0])
-    assert stream_jobs.publish_records(spark, sf001, run=os.path.dirname(run)).count() == len(valid)
+    assert stream_jobs.publish_records(spark, folder, run=os.path.dirname(run)).count() == len(valid)
 
 
 # ---- hand-built topics ----------------------------------------------------------------------
