@@ -7,6 +7,7 @@ import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute
 from tests.conftest import spark_rows
@@ -196,3 +197,18 @@ def test_subscription_drift(spark, folder):
                 want[(gid, t)] = "unsubscribed"
     got = {(g, t): s for g, t, s in spark_rows(ledger_reports.subscription_drift(spark, folder))}
     assert got == want
+
+
+def test_value_counts_sum_to_record_counts(spark, folder):
+    per_value = Counter()
+    for b, _, n in spark_rows(log_reports.batch_value_counts(spark, folder)):
+        per_value[b] += n
+    assert dict(per_value) == {b: n for b, n in spark_rows(log_reports.batch_record_counts(spark, folder))}
+
+
+def test_ranges_tile_a_dense_partition(spark, folder):
+    # in every partition, the batch ranges together cover exactly the span of offsets present
+    for t, p, lo, hi in spark_rows(log_reports.batch_offset_ranges(spark, folder)
+                                   .groupBy("topic", "partition").agg(F.min("from_offset"), F.max("end_offset"))):
+        offsets = [r["offset"] for r in brute.distinct_records(folder) if r["topic"] == t and r["partition"] == p]
+        assert (lo, hi) == (min(offsets), max(offsets) + 1)

@@ -278,3 +278,28 @@ def test_upsert_jobs_survive_restart(spark, tmp_path):
     got_totals = {r["value"]: r["n"] for r in VersionedTable(spark, totals).read().collect()}
     assert got_totals == {"a": 1, "b": 1, "c": 1, "d": 1, None: 1, "e": 1, "f": 1}
     assert spark.read.parquet(clean).count() == 7
+
+
+def test_split_next_run_equals_unbroken_run(spark, tmp_path):
+    files = [[(0, 0, "a"), (1, 0, "b"), (0, 1, "a")], [(0, 2, "c"), (1, 1, "a")], [(0, 3, "a"), (1, 2, None)]]
+    split, whole = str(tmp_path / "split"), str(tmp_path / "whole")
+    for d in (split, whole):
+        os.makedirs(d)
+    for i, rows in enumerate(files[:2]):
+        _add(spark, split, f"f{i}", rows)
+    for i, rows in enumerate(files):
+        _add(spark, whole, f"f{i}", rows)
+    ledger = LedgerStore(spark, str(tmp_path / "ledger"))
+    _run_main(spark, split, ledger, str(tmp_path / "c1"), str(tmp_path / "k1"), mode="next")
+    _add(spark, split, "f2", files[2])
+    _run_main(spark, split, ledger, str(tmp_path / "c2"), str(tmp_path / "k2"), mode="next")
+    _run_main(spark, whole, LedgerStore(spark, str(tmp_path / "ledger_whole")), str(tmp_path / "c3"),
+              str(tmp_path / "k3"))
+
+    def totals(*outs):
+        t = Counter()
+        for out in outs:
+            for per in _counts(spark, out).values():
+                t.update(per)
+        return t
+    assert totals(str(tmp_path / "c1"), str(tmp_path / "c2")) == totals(str(tmp_path / "c3"))
