@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, floor_div
+from tidemark.functions.time import MICROS_PER_HOUR, epoch_micros, floor_div
 from tidemark.operators.records import distinct_records
 
 

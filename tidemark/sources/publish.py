@@ -90,6 +90,18 @@ def publish(spark: SparkSession, requests: DataFrame, log: DataFrame, partitions
     return spark.read.parquet(topic_dir).select(*PUBLISHED)
 
 
+def to_wire(records: DataFrame, topic: str | None = None, value: str = "value", key: str | None = None) -> DataFrame:
+    """Shape string records for a Kafka sink: ``key`` and ``value`` as UTF-8 bytes plus ``topic``.
+
+    Works on batch and streaming DataFrames, so a stream of results can be
+    published with ``to_wire(df, 'counts').writeStream.format('kafka')``.  A
+    missing ``key`` column publishes keyless records.
+    """
+    k = encode_utf8(key) if key else F.lit(None).cast("binary")
+    t = F.lit(topic) if topic else F.col("topic")
+    return records.select(k.alias("key"), encode_utf8(value).alias("value"), t.alias("topic"))
+
+
 def publish_to_kafka(requests: DataFrame, bootstrap_servers: str) -> None:
     """Send each request that names a topic to Kafka; the broker assigns partitions and offsets.
 
