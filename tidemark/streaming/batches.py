@@ -82,6 +82,8 @@ def record_progress(progress: LedgerStore, records: DataFrame, group_id: str | N
     Returns the ranges, one per partition, for the driver-side marks.
     """
     ranges = batch_offset_ranges(records.withColumn("batch_id", F.lit(batch_id).cast("long"))).collect()
+    if not ranges:
+        return ranges
     spark = records.sparkSession
     rows = spark.createDataFrame(ranges, "batch_id bigint, topic string, partition int, from_offset bigint, "
                                          "end_offset bigint")
