@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import MICROS_PER_DAY, interval_micros
 from tidemark.operators import counts, log_health, records
 from tidemark.session import new_run_dir
+from tidemark.sources.store import path_exists
 from tidemark.sources.tables import load
 from tidemark.sources.topics import read_from_offsets
 from tidemark.operators.ledger import resume_offsets
@@ -212,16 +213,18 @@ def dedupe_log(spark: SparkSession, folder: str, out: str | None = None) -> Data
 
 
 def validate_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Check every distinct record; write failures to a quarantine table and the rest to a clean
-    table, and return the quarantine (topic, partition, offset, first failing reason)."""
+    """Check every distinct record and write it once, split by outcome: the clean table is
+    ``out/records/valid=true`` and the quarantine ``out/records/valid=false`` (with the first
+    failing reason).  Returns the quarantine: topic, partition, offset, reason."""
     out = out or new_run_dir(spark, "validate_records")
     checked = log_health.check_records(_log(spark, folder), load(spark, folder, "partition_offsets"))
-    checked.write.mode("errorifexists").partitionBy("topic").parquet(f"{out}/checked")
-    stored = spark.read.parquet(f"{out}/checked")
-    stored.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(f"{out}/clean")
-    log_health.invalid_records(stored).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").select("topic", "partition", "offset", "reason")
-
+    (checked.withColumn("valid", F.col("reason").isNull())
+     .write.mode("errorifexists").partitionBy("valid", "topic").parquet(f"{out}/records"))
+    quarantine = f"{out}/records/valid=false"
+    if not path_exists(spark, quarantine):
+        return spark.createDataFrame([], "topic string, partition int, offset bigint, reason string")
+    return log_health.invalid_records(spark.read.option("basePath", f"{out}/records/valid=false")
+                                      .parquet(quarantine))
 
 
 TOPIC_READ_FROM_OFFSETS_SQL = """
