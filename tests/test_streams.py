@@ -303,3 +303,25 @@ def test_split_next_run_equals_unbroken_run(spark, tmp_path):
                 t.update(per)
         return t
     assert totals(str(tmp_path / "c1"), str(tmp_path / "c2")) == totals(str(tmp_path / "c3"))
+
+
+def test_publish_then_read_returns_the_input(spark, tmp_path):
+    from tidemark.operators.records import decode_records
+    from tidemark.sources import publish as publishing
+    # made-up publish requests, including a retried copy, a tombstone and an unknown topic
+    requests = spark.createDataFrame(
+        [(1, "t", "k1", "a", T0), (2, "t", None, "b", T0), (3, "t", "k1", None, T0), (3, "t", "k1", None, T0),
+         (4, "u", "k9", "x", T0), (5, None, None, "y", T0)],
+        "request_id long, topic string, key string, value string, requested_at timestamp")
+    parts = spark.createDataFrame([("t", 0, 0, 10), ("t", 1, 0, 0)],
+                                  "topic string, partition int, log_start_offset long, log_end_offset long")
+    log = spark.createDataFrame([], WIRE)
+    topic_dir, quarantine = str(tmp_path / "topic"), str(tmp_path / "quarantine")
+    publishing.publish(spark, requests, log, parts, topic_dir, quarantine)
+    publishing.publish(spark, requests, log, parts, topic_dir, quarantine)
+    read = decode_records(FileTopic(topic_dir).read(spark)).collect()
+    keyed = [(r["key"], r["value"]) for r in read if r["key"]]
+    assert len(keyed) == 2 and set(keyed) == {("k1", None), ("k1", "a")}
+    assert sorted((r["topic"], r["value"]) for r in read if not r["key"]) == [("t", "b")]
+    assert len({r["partition"] for r in read if r["key"] == "k1"}) == 1
+    assert {r["reason"] for r in spark.read.parquet(quarantine).collect()} == {"unknown_topic", "null_topic"}
