@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -212,3 +213,22 @@ def test_ranges_tile_a_dense_partition(spark, folder):
                                    .groupBy("topic", "partition").agg(F.min("from_offset"), F.max("end_offset"))):
         offsets = [r["offset"] for r in brute.distinct_records(folder) if r["topic"] == t and r["partition"] == p]
         assert (lo, hi) == (min(offsets), max(offsets) + 1)
+
+
+def test_batch_size_profile(spark, folder):
+    recs = defaultdict(list)
+    for r in brute.distinct_records(folder):
+        recs[(r["topic"], r["partition"])].append(r["offset"])
+    ranges = {(r["group_id"], r["topic"], r["partition"], r["from_offset"], r["end_offset"])
+              for r in brute.ledger(folder) if r["group_id"] is not None}
+    sizes = defaultdict(list)
+    for g, t, p, lo, hi in ranges:
+        sizes[(g, t)].append(sum(1 for o in recs[(t, p)] if lo <= o < hi))
+    rows = spark_rows(ledger_reports.batch_size_profile(spark, folder))
+    assert {(g, t) for g, t, *_ in rows} == set(sizes)
+    for g, t, n, total, empty, p50, p90, top in rows:
+        s = sorted(sizes[(g, t)])
+        assert (n, total, empty, top) == (len(s), sum(s), s.count(0), max(s))
+        for q, got in ((0.5, p50), (0.9, p90)):
+            target = math.ceil(q * len(s))
+            assert min(abs(i + 1 - target) for i, x in enumerate(s) if x == got) <= max(1, 0.01 * len(s))

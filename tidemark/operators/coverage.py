@@ -181,3 +181,20 @@ def catch_up_plan(ledger: DataFrame, log: DataFrame, group_id: str, max_offsets:
     return (batches.join(counts, ["topic", "partition", "batch_index"], "left")
             .select("topic", "partition", "batch_index", "from_offset", "end_offset",
                     F.coalesce("records", F.lit(0)).alias("records")))
+
+
+def batch_size_profile(ledger: DataFrame, log: DataFrame, width: int = DEFAULT_WIDTH,
+                       accuracy: int = 10_000) -> DataFrame:
+    """Per named group and topic: how many records its distinct recorded batches held.
+
+    ranges, records in total, empty_ranges (batches that held no record), and
+    the approximate median and 90th percentile and the maximum of records per
+    batch; the figures to size ``maxOffsetsPerTrigger`` and batch intervals by.
+    """
+    q = F.percentile_approx("records", [0.5, 0.9], accuracy)
+    return (range_fill(ledger, log, width).groupBy("group_id", "topic")
+            .agg(F.count(F.lit(1)).alias("ranges"), F.sum("records").alias("records"),
+                 F.count_if(F.col("records") == 0).alias("empty_ranges"), q.alias("q"),
+                 F.max("records").alias("max_records"))
+            .select("group_id", "topic", "ranges", "records", "empty_ranges",
+                    F.col("q")[0].alias("p50_records"), F.col("q")[1].alias("p90_records"), "max_records"))

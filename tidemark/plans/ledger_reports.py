@@ -250,6 +250,11 @@ def pending_records(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.pending_records(_ledger(spark, folder), load(spark, folder, "topic_log"))
 
 
+def batch_size_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per recorded batch of each group and topic: count, total, empties, median, 90th percentile, max."""
+    return coverage.batch_size_profile(_ledger(spark, folder), load(spark, folder, "topic_log"))
+
+
 def range_value_counts(spark: SparkSession, folder: str, group_id: str = "status-counter") -> DataFrame:
     """Value counts of the records inside every distinct range one group recorded."""
     return coverage.range_value_counts(_ledger(spark, folder), load(spark, folder, "topic_log"), group_id)
