@@ -166,7 +166,7 @@ def test_counts_reset_each_batch_and_restart(spark, tmp_path):
     _run_main(spark, topic, ledger, out, ckpt)
     assert _counts(spark, out)[2] == {"e": 1}
     ranges = sorted((r["from_offset"], r["end_offset"]) for r in ledger.read().collect())
-    assert ranges == [(0, 3), (3, 6), (6, 7)]
+    assert ranges == [(0, 0), (0, 3), (3, 6), (6, 7)]
 
 
 @pytest.mark.parametrize("mode,want", [("replay", {"a": 1, "c": 1, None: 1, "e": 1}), ("next", {"e": 1})])
@@ -186,12 +186,12 @@ def test_ledger_restart_modes(spark, tmp_path, mode, want):
 
 
 class FailingOnce(LedgerStore):
-    """A ledger whose first write fails, as if the job died between its two writes."""
+    """A ledger whose first write of batch ranges fails, as if the job died between its two writes."""
 
     failed = False
 
     def write_new(self, new):
-        if not FailingOnce.failed:
+        if not FailingOnce.failed and new.where("batch_id >= 0").count() > 0:
             FailingOnce.failed = True
             raise RuntimeError("ledger unavailable")
         super().write_new(new)
@@ -208,7 +208,7 @@ def test_failure_between_writes_keeps_one_copy(spark, tmp_path):
     assert _counts(spark, out) == {0: {"a": 1, "b": 1}}
     _run_main(spark, topic, ledger, out, ckpt)
     assert _counts(spark, out) == {0: {"a": 1, "b": 1}}
-    assert sorted((r["from_offset"], r["end_offset"]) for r in ledger.read().collect()) == [(0, 2)]
+    assert sorted((r["from_offset"], r["end_offset"]) for r in ledger.read().collect()) == [(0, 0), (0, 2)]
 
 
 def test_redelivered_record_counts_once(spark, tmp_path):
@@ -325,3 +325,30 @@ def test_publish_then_read_returns_the_input(spark, tmp_path):
     assert sorted((r["topic"], r["value"]) for r in read if not r["key"]) == [("t", "b")]
     assert len({r["partition"] for r in read if r["key"] == "k1"}) == 1
     assert {r["reason"] for r in spark.read.parquet(quarantine).collect()} == {"unknown_topic", "null_topic"}
+
+
+def test_cold_start_is_recorded_so_idle_partitions_do_not_replay(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    os.makedirs(topic)
+    _add(spark, topic, "f0", [(0, 0, "old"), (1, 0, "old")])
+    parts = spark.createDataFrame([("t", 0, 0, 1), ("t", 1, 0, 1)],
+                                  "topic string, partition int, log_start_offset bigint, log_end_offset bigint")
+    ledger = LedgerStore(spark, str(tmp_path / "ledger"))
+
+    def run(out, ckpt):
+        stream = FileTopic(topic).stream(spark, max_files_per_trigger=1)
+        jobs.resumable_value_counts(spark, stream, ledger, parts, "g", ["t"], out, ckpt, trigger=None,
+                                    printer=None).awaitTermination()
+    run(str(tmp_path / "c1"), str(tmp_path / "k1"))          # cold start at the log end: nothing counted
+    _add(spark, topic, "f1", [(0, 1, "new")])                 # only partition 0 receives a record
+    run(str(tmp_path / "c1"), str(tmp_path / "k1"))
+    run(str(tmp_path / "c2"), str(tmp_path / "k2"))          # a new checkpoint resumes from the ledger
+    total = Counter()
+    for per in _counts(spark, str(tmp_path / "c2")).values():
+        total.update(per)
+    assert "old" not in total
+
+
+def test_positions_document(spark):
+    pos = spark.createDataFrame([("events", 0, 745), ("events", 1, 744)], "topic string, partition int, start_offset long")
+    assert jobs.positions_document(pos) == {"events": {0: 745, 1: 744}}

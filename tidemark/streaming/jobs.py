@@ -35,7 +35,7 @@ from tidemark.schemas import RECORD_ID
 from tidemark.sources.ledger import LedgerStore
 from tidemark.sources.store import VersionedTable, path_exists
 from tidemark.sources.tables import checked_broadcast
-from tidemark.sources.topics import select_topics
+from tidemark.sources.topics import kafka_options, kafka_stream, select_topics
 from tidemark.streaming.batches import (
     HighWaterMarks, fresh_records, print_preview, preview_rows, record_progress, write_batch_output)
 
@@ -68,14 +68,36 @@ def job_start_positions(ledger: DataFrame, partitions: DataFrame, group_id: str,
         *PART, F.coalesce(F.col("recorded"), fallback).alias("start_offset"))
 
 
-def saved_positions(spark: SparkSession, checkpoint: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Start positions saved beside the checkpoint on first start and reused on every restart."""
+def saved_positions(spark: SparkSession, checkpoint: str, compute: Callable[[], DataFrame],
+                    on_first_start: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Start positions saved beside the checkpoint on first start and reused on every restart.
+
+    Spark resumes a query from its checkpoint and ignores start options once one
+    exists, so the positions that seeded the checkpoint are kept with it.
+    ``on_first_start`` receives the positions when they are first computed.
+    """
     path = f"{checkpoint}/start_positions"
     if not path_exists(spark, f"{path}/_SUCCESS"):
         compute().write.mode("overwrite").parquet(path)
+        if on_first_start is not None:
+            on_first_start(spark.read.parquet(path))
     return spark.read.parquet(path)
 
 
+def record_start(ledger: LedgerStore, positions: DataFrame, group_id: str, query_id: str) -> None:
+    """Record each start position as an empty range ``[start, start)`` (batch id -1).
+
+    A partition that receives nothing after a start at the log end would
+    otherwise have no row, and a later restart would read it from the log
+    start, replaying the backlog the first start skipped.
+    """
+    ledger.append(positions.select(
+        F.lit(group_id).alias("group_id"), "topic", "partition", F.col("start_offset").alias("from_offset"),
+        F.col("start_offset").alias("end_offset"), F.lit(-1).cast("long").alias("batch_id"),
+        F.lit(query_id).alias("query_id")),
+        among=F.col("group_id") == F.lit(group_id))
+
+
 def _seek(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Keep records at or after their partition's start; unlisted partitions are not read."""
     pos = checked_broadcast(positions.select(*PART, F.col("start_offset").alias("__start")))
@@ -124,15 +146,42 @@ def resumable_value_counts(spark: SparkSession, stream: DataFrame, ledger: Ledge
     id, query id) to the ledger, then prints its first ``preview`` counts.
     Ledger write errors propagate and stop the query.  A restart with the same
     checkpoint continues after the last finished batch; the positions used at
-    the first start are kept beside the checkpoint.
+    the first start are kept beside the checkpoint and recorded in the ledger as
+    empty ranges.  On Kafka, build ``stream`` with :func:`kafka_resume_stream` so
+    the seek happens in the source; the offset filter here is then a no-op.
     """
-    positions = saved_positions(spark, checkpoint, lambda: job_start_positions(
-        ledger.read(), partitions, group_id, topics, mode))
+    positions = saved_positions(
+        spark, checkpoint, lambda: job_start_positions(ledger.read(), partitions, group_id, topics, mode),
+        lambda pos: record_start(ledger, pos, group_id, checkpoint))
     records = _seek(select_topics(stream, topics), positions)
     return _run_counting(spark, records, ledger, group_id, out, checkpoint, trigger, preview, printer,
                          f"resumable_value_counts_{group_id}")
 
 
+def positions_document(positions: DataFrame) -> dict[str, dict[int, int]]:
+    """Per-partition start offsets as ``{topic: {partition: offset}}`` (one entry per partition)."""
+    doc: dict[str, dict[int, int]] = {}
+    for r in positions.select("topic", "partition", "start_offset").collect():
+        doc.setdefault(r["topic"], {})[int(r["partition"])] = int(r["start_offset"])
+    return doc
+
+
+def kafka_resume_stream(spark: SparkSession, bootstrap_servers: str, ledger: LedgerStore, partitions: DataFrame,
+                        group_id: str, topics: Sequence[str], checkpoint: str, mode: str = "replay",
+                        max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A Kafka stream assigned to the group's partitions, each starting at its resume position.
+
+    The positions are the ones saved beside ``checkpoint`` (computed from the
+    ledger on the first start), so the same ``checkpoint`` must be passed to
+    :func:`resumable_value_counts`.
+    """
+    positions = saved_positions(
+        spark, checkpoint, lambda: job_start_positions(ledger.read(), partitions, group_id, topics, mode),
+        lambda pos: record_start(ledger, pos, group_id, checkpoint))
+    return kafka_stream(spark, kafka_options(bootstrap_servers, starting_offsets=positions_document(positions),
+                                             max_offsets_per_trigger=max_offsets_per_trigger))
+
+
 def simple_value_counts(spark: SparkSession, stream: DataFrame, partitions: DataFrame, topics: Sequence[str],
                         out: str, checkpoint: str, *, start: str = "earliest", trigger: str | None = "15 seconds",
                         preview: int = 10, printer: Callable | None = print) -> StreamingQuery:
