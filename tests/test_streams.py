@@ -352,3 +352,21 @@ def test_cold_start_is_recorded_so_idle_partitions_do_not_replay(spark, tmp_path
 def test_positions_document(spark):
     pos = spark.createDataFrame([("events", 0, 745), ("events", 1, 744)], "topic string, partition int, start_offset long")
     assert jobs.positions_document(pos) == {"events": {0: 745, 1: 744}}
+
+
+def test_cold_start_earliest_counts_the_backlog(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    os.makedirs(topic)
+    _add(spark, topic, "f0", [(0, 0, "a"), (0, 1, "b")])
+    parts = spark.createDataFrame([("t", 0, 0, 2)], "topic string, partition int, log_start_offset bigint, "
+                                                    "log_end_offset bigint")
+    counts_by_start = {}
+    for start in ("latest", "earliest"):
+        out = str(tmp_path / f"c_{start}")
+        stream = FileTopic(topic).stream(spark)
+        jobs.resumable_value_counts(spark, stream, LedgerStore(spark, str(tmp_path / f"l_{start}")), parts, "g",
+                                    ["t"], out, str(tmp_path / f"k_{start}"), start_from=start, trigger=None,
+                                    printer=None).awaitTermination()
+        counts_by_start[start] = _counts(spark, out)
+    assert counts_by_start["latest"] in ({}, {0: {}})
+    assert counts_by_start["earliest"] == {0: {"a": 1, "b": 1}}

@@ -49,13 +49,14 @@ def _start(frame: DataFrame, process: Callable, checkpoint: str, trigger: str |
 
 
 def job_start_positions(ledger: DataFrame, partitions: DataFrame, group_id: str, topics: Sequence[str],
-                        mode: str = "replay") -> DataFrame:
+                        mode: str = "replay", start_from: str = "latest") -> DataFrame:
     """Where the main job starts in each partition of ``topics``.
 
     If the group has ledger rows for these topics, a partition it recorded
     starts at the largest ``from_offset`` (replay) or ``end_offset`` (next), and
     a partition it never recorded starts at the log start so nothing is lost.
-    With no rows at all the job starts at the log end, skipping the backlog.
+    With no rows at all the job starts at the log end (``start_from='latest'``,
+    skipping the backlog) or at the log start (``'earliest'``).
     """
     column = "from_offset" if mode == "replay" else "end_offset"
     rows = normalize(ledger).where((F.col("group_id") == F.lit(group_id)) & F.col("topic").isin(list(topics)))
@@ -63,7 +64,7 @@ def job_start_positions(ledger: DataFrame, partitions: DataFrame, group_id: str,
     parts = (partitions.where(F.col("topic").isin(list(topics)))
              .select(*PART, "log_start_offset", "log_end_offset").dropDuplicates(PART))
     resumed = recorded.limit(1).count() > 0
-    fallback = F.col("log_start_offset") if resumed else F.col("log_end_offset")
+    fallback = F.col("log_start_offset") if resumed or start_from == "earliest" else F.col("log_end_offset")
     return parts.join(recorded, PART, "left").select(
         *PART, F.coalesce(F.col("recorded"), fallback).alias("start_offset"))
 
@@ -137,8 +138,8 @@ def _run_counting(spark: SparkSession, records: DataFrame, progress: LedgerStore
 
 def resumable_value_counts(spark: SparkSession, stream: DataFrame, ledger: LedgerStore, partitions: DataFrame,
                            group_id: str, topics: Sequence[str], out: str, checkpoint: str, *,
-                           mode: str = "replay", trigger: str | None = "5 seconds", preview: int = 10,
-                           printer: Callable | None = print) -> StreamingQuery:
+                           mode: str = "replay", start_from: str = "latest", trigger: str | None = "5 seconds",
+                           preview: int = 10, printer: Callable | None = print) -> StreamingQuery:
     """The main job.  Start positions come from the ledger before the log is read.
 
     Each micro-batch writes its value counts to ``out/batch_id=<id>`` first,
@@ -151,7 +152,7 @@ def resumable_value_counts(spark: SparkSession, stream: DataFrame, ledger: Ledge
     the seek happens in the source; the offset filter here is then a no-op.
     """
     positions = saved_positions(
-        spark, checkpoint, lambda: job_start_positions(ledger.read(), partitions, group_id, topics, mode),
+        spark, checkpoint, lambda: job_start_positions(ledger.read(), partitions, group_id, topics, mode, start_from),
         lambda pos: record_start(ledger, pos, group_id, checkpoint))
     records = _seek(select_topics(stream, topics), positions)
     return _run_counting(spark, records, ledger, group_id, out, checkpoint, trigger, preview, printer,
@@ -168,7 +169,7 @@ def positions_document(positions: DataFrame) -> dict[str, dict[int, int]]:
 
 def kafka_resume_stream(spark: SparkSession, bootstrap_servers: str, ledger: LedgerStore, partitions: DataFrame,
                         group_id: str, topics: Sequence[str], checkpoint: str, mode: str = "replay",
-                        max_offsets_per_trigger: int | None = None) -> DataFrame:
+                        start_from: str = "latest", max_offsets_per_trigger: int | None = None) -> DataFrame:
     """A Kafka stream assigned to the group's partitions, each starting at its resume position.
 
     The positions are the ones saved beside ``checkpoint`` (computed from the
@@ -176,7 +177,7 @@ def kafka_resume_stream(spark: SparkSession, bootstrap_servers: str, ledger: Led
     :func:`resumable_value_counts`.
     """
     positions = saved_positions(
-        spark, checkpoint, lambda: job_start_positions(ledger.read(), partitions, group_id, topics, mode),
+        spark, checkpoint, lambda: job_start_positions(ledger.read(), partitions, group_id, topics, mode, start_from),
         lambda pos: record_start(ledger, pos, group_id, checkpoint))
     return kafka_stream(spark, kafka_options(bootstrap_servers, starting_offsets=positions_document(positions),
                                              max_offsets_per_trigger=max_offsets_per_trigger))
