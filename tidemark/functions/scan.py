@@ -30,9 +30,10 @@ from tidemark.functions.time import floor_div
 from tidemark.session import materialize
 
 #: Order values per bucket.  Offsets are dense-ish, so one bucket holds up to
-#: about a million records: small enough for one task, large enough that the
-#: bucket summaries stay few.
-DEFAULT_WIDTH = 1 << 20
+#: about a quarter of a million records: a partition holding a third of a
+#: 12-million-record log spreads over 15 even window tasks (measured), while a
+#: partition of 10^10 offsets still needs only ~40,000 bucket summaries.
+DEFAULT_WIDTH = 1 << 18
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
