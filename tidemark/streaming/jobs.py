@@ -35,7 +35,7 @@ from tidemark.schemas import RECORD_ID
 from tidemark.sources.ledger import LedgerStore
 from tidemark.sources.store import VersionedTable, path_exists
 from tidemark.sources.tables import checked_broadcast
-from tidemark.sources.topics import kafka_options, kafka_stream, select_topics
+from tidemark.sources.topics import kafka_options, kafka_stream, select_topics, subscribe
 from tidemark.streaming.batches import (
     HighWaterMarks, fresh_records, print_preview, preview_rows, record_progress, write_batch_output)
 
@@ -192,12 +192,7 @@ def simple_value_counts(spark: SparkSession, stream: DataFrame, partitions: Data
     folder on every start, and the job begins again at ``start`` (``latest``:
     the log end of the partition snapshot, ``earliest``: everything).
     """
-    records = select_topics(stream, topics)
-    if start == "latest":
-        ends = (partitions.where(F.col("topic").isin(list(topics)))
-                .select(*PART, F.col("log_end_offset").alias("__end")).dropDuplicates(PART))
-        records = records.join(checked_broadcast(ends), PART, "left").where(
-            F.col("__end").isNull() | (F.col("offset") >= F.col("__end"))).drop("__end")
+    records = subscribe(stream, topics, start, partitions)
     progress = LedgerStore(spark, f"{checkpoint}/progress")
     return _run_counting(spark, records, progress, None, out, checkpoint, trigger, preview, printer,
                          "simple_value_counts")
