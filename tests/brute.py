@@ -59,7 +59,7 @@ def partitions(folder: str) -> dict:
 
 
 def group_start_positions(folder: str, group: str, topics: list[str], mode: str) -> dict:
-    """Start offset per partition of the main job, read straight from the contract's rule."""
+    """Start offset per partition of the main job, computed directly from its start rule."""
     rows = [r for r in ledger(folder) if r["group_id"] == group and r["topic"] in topics]
     col = "from_offset" if mode == "replay" else "end_offset"
     recorded = defaultdict(lambda: None)

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from tidemark.operators.ledger import LEDGER_COLUMNS, normalize
 from tidemark.sources.store import VersionedTable
 
+#: Table name of the legacy ledger in a database, as existing deployments created it.
+LEGACY_TABLE = "kafka_offsets"
+
 #: Columns a live run adds to identify the micro-batch that wrote a row.
 RUN_COLUMNS = ["batch_id", "query_id"]
 STORED_COLUMNS = [*LEDGER_COLUMNS, *RUN_COLUMNS]
@@ -40,7 +43,7 @@ class LedgerStore:
     """A ledger in Parquet under ``path`` or in a JDBC ``table``."""
 
     def __init__(self, spark: SparkSession, path: str | None = None, *, jdbc_url: str | None = None,
-                 table: str = "kafka_offsets", jdbc_options: Mapping[str, str] | None = None):
+                 table: str = LEGACY_TABLE, jdbc_options: Mapping[str, str] | None = None):
         if (path is None) == (jdbc_url is None):
             raise ValueError("give either a Parquet path or a JDBC url")
         self.spark = spark
