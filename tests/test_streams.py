@@ -370,3 +370,23 @@ def test_cold_start_earliest_counts_the_backlog(spark, tmp_path):
         counts_by_start[start] = _counts(spark, out)
     assert counts_by_start["latest"] in ({}, {0: {}})
     assert counts_by_start["earliest"] == {0: {"a": 1, "b": 1}}
+
+
+def test_start_groups_runs_each_group_with_its_settings(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    os.makedirs(topic)
+    _add(spark, topic, "f0", [(0, 0, "a"), (0, 1, "b")])
+    parts = spark.createDataFrame([("t", 0, 0, 2)], "topic string, partition int, log_start_offset bigint, "
+                                                    "log_end_offset bigint")
+    groups = spark.createDataFrame(
+        [("early", " t, t ,gone", "earliest", None, 5), ("late", "t", None, "next", 5), ("none", "gone,", None, None, 5)],
+        "group_id string, topics string, start_from string, resume_mode string, batch_seconds int")
+    ledger = LedgerStore(spark, str(tmp_path / "ledger"))
+    root = str(tmp_path / "groups")
+    started = jobs.start_groups(spark, lambda topics: FileTopic(topic).stream(spark), ledger, groups, parts, root,
+                                live=False, printer=None)
+    assert set(started) == {"early", "late"}
+    for q in started.values():
+        q.awaitTermination()
+    assert _counts(spark, f"{root}/early/counts") == {0: {"a": 1, "b": 1}}
+    assert _counts(spark, f"{root}/late/counts") in ({}, {0: {}})

@@ -13,6 +13,7 @@
   value, with tombstones deleting keys.
 * :func:`event_time_window_counts` — counts per one-hour event-time window with
   a watermark; records later than the watermark are dropped.
+* :func:`start_groups` — the main job for every configured consumer group.
 
 Every job takes a streaming DataFrame of raw records (``WIRE``), so it runs on
 Kafka or on a file-backed topic, and a ``checkpoint`` folder on shared
@@ -31,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.text import decode_utf8
 from tidemark.operators import counts
 from tidemark.operators.ledger import normalize
+from tidemark.operators.positions import configured_topics
 from tidemark.schemas import RECORD_ID
 from tidemark.sources.ledger import LedgerStore
 from tidemark.sources.store import VersionedTable, path_exists
@@ -334,3 +336,36 @@ def event_time_window_counts(spark: SparkSession, stream: DataFrame, out: str, c
               .option("checkpointLocation", checkpoint).queryName("event_time_window_counts"))
     writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
     return writer.start()
+
+
+def start_groups(spark: SparkSession, stream_for: Callable[[list[str]], DataFrame], ledger: LedgerStore,
+                 groups: DataFrame, partitions: DataFrame, root: str, *, live: bool = True,
+                 printer: Callable | None = print) -> dict[str, StreamingQuery]:
+    """Start the main job for every configured group, each with its own settings.
+
+    ``groups`` is the settings table (group_id, topics as typed, start_from,
+    resume_mode, batch_seconds); topic lists are cleaned as
+    :func:`tidemark.operators.positions.configured_topics` does and unknown
+    topics dropped.  ``stream_for(topics)`` builds each group's input stream.
+    Outputs and checkpoints go to ``root/<group>/``.  The settings hold one row
+    per group, so they are read on the driver.  With ``live=False`` each job
+    processes what is available and stops.
+    """
+    known = partitions.select("topic").distinct()
+    wanted = configured_topics(groups).join(known, "topic")
+    settings = groups.select("group_id", "resume_mode", "start_from", "batch_seconds").collect()
+    topics_of: dict[str, list[str]] = {}
+    for r in wanted.select("group_id", "topic").collect():
+        topics_of.setdefault(r["group_id"], []).append(r["topic"])
+    started = {}
+    for g in settings:
+        topics = sorted(topics_of.get(g["group_id"], []))
+        if not topics:
+            continue
+        folder = f"{root}/{g['group_id']}"
+        trigger = f"{g['batch_seconds'] or 5} seconds" if live else None
+        started[g["group_id"]] = resumable_value_counts(
+            spark, stream_for(topics), ledger, partitions, g["group_id"], topics, f"{folder}/counts",
+            f"{folder}/checkpoint", mode="next" if g["resume_mode"] == "next" else "replay",
+            start_from="earliest" if g["start_from"] == "earliest" else "latest", trigger=trigger, printer=printer)
+    return started
