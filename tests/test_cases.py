@@ -160,3 +160,14 @@ def test_kafka_options():
 def test_spark_rows_helper_orders_nulls(spark):
     df = spark.createDataFrame([(None,), ("a",)], "x string")
     assert spark_rows(df) == [("a",), (None,)]
+
+
+def test_sketches_count_empty_values_and_keys(spark):
+    from tidemark.operators import sketches
+    log = _topic(spark, [(0, 0, b"", b""), (0, 1, b"k", b"x"), (0, 2, None, b""), (0, 3, b"", None)])
+    [row] = sketches.batch_distinct_values_approx(log).collect()
+    assert (row["records"], row["approx_values"]) == (4, 2)
+    [row] = sketches.approx_distinct_keys(log).collect()
+    assert (row["records"], row["approx_keys"]) == (4, 2)
+    top = {r["value"]: r["n_est"] for r in sketches.approx_top_values(log).collect()}
+    assert top == {"": 2, "x": 1}

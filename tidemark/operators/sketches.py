@@ -24,16 +24,22 @@ from tidemark.operators.records import distinct_records
 HLL_LG_K = 14
 
 
-def approx_distinct(col: str, lg_k: int = HLL_LG_K):
-    """Estimated distinct non-null values of ``col``."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+def approx_distinct(col: str, lg_k: int = HLL_LG_K, binary: bool = False):
+    """Estimated distinct non-null values of ``col``.
+
+    The sketch ignores empty strings and byte arrays, so every value gets the
+    same one-character prefix first: the mapping is one-to-one and never
+    empty, and ``''`` counts as the distinct value it is.  Nulls stay null.
+    """
+    prefix = F.lit(bytearray(b"v")) if binary else F.lit("v")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(prefix, F.col(col)), lg_k))
 
 
 def approx_distinct_keys(log: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per topic and UTC day: exact record count and estimated distinct non-null keys."""
     recs = distinct_records(log, "key", "timestamp").withColumn("day", utc_day(epoch_micros("timestamp")))
     return recs.groupBy("topic", "day").agg(F.count(F.lit(1)).alias("records"),
-                                            approx_distinct("key", lg_k).alias("approx_keys"))
+                                            approx_distinct("key", lg_k, binary=True).alias("approx_keys"))
 
 
 def batch_distinct_values_approx(log: DataFrame, interval_us: int = MICROS_PER_DAY,
