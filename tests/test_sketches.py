@@ -14,7 +14,7 @@ from tidemark.plans import sketch_reports
 from tidemark.sources.tables import load
 
 
-@pytest.fixture(params=["sf001", "odd"])
+@pytest.fixture(params=["sf001", "sf01", "odd"])
 def folder(request):
     return request.getfixturevalue(request.param)
 
