@@ -84,8 +84,9 @@ def test_value_size_quantiles(spark, folder):
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * n
 
 
-def test_forecast_beats_repeating_yesterday_on_held_out_day(spark, sf001):
-    errors = forecast.holdout_error(load(spark, sf001, "topic_log")).collect()
+@pytest.mark.parametrize("scale", ["sf001", "sf01"])
+def test_forecast_beats_repeating_yesterday_on_held_out_day(spark, request, scale):
+    errors = forecast.holdout_error(load(spark, request.getfixturevalue(scale), "topic_log")).collect()
     assert errors
     model = sum(r["model_mae"] for r in errors)
     naive = sum(r["naive_mae"] for r in errors)

@@ -1,10 +1,10 @@
 """Hourly volume forecasts per topic, to size batch intervals and clusters.
 
-The model is a seasonal linear trend: for every topic and hour of the day, an
-ordinary least-squares line through that hour's record counts over the
-history's complete days (``regr_slope`` and ``regr_intercept``, computed as
-ordinary grouped aggregates), extrapolated one day ahead and floored at zero.
-Hours without records count as zero.  Every step is a group-by on
+The model is an hour-of-day profile with a daily trend, learnt from each
+topic's recent complete days: the mean of every hour of the day over the
+window, moved along the least-squares trend of daily totals (``regr_slope``,
+an ordinary grouped aggregate) to the forecast day, floored at zero.  Hours
+without records count as zero.  Every step is a group-by on
 ``(topic, hour of day)`` or ``(topic, hour)``; nothing is collected.
 """
 
@@ -36,29 +36,45 @@ def complete_days(volume: DataFrame) -> DataFrame:
     return per_day.join(full.select("topic", "day_no"), ["topic", "day_no"])
 
 
-def fit_hourly_trend(history: DataFrame) -> DataFrame:
-    """Per topic and hour of day: least-squares slope and intercept of records over day number."""
-    h = history.withColumn("hod", F.pmod(F.col("hour_no"), F.lit(24)))
-    return h.groupBy("topic", "hod").agg(
-        F.regr_slope("records", "day_no").alias("slope"), F.regr_intercept("records", "day_no").alias("intercept"),
-        F.avg("records").alias("mean"), F.count(F.lit(1)).alias("days"), F.max("day_no").alias("last_day"))
+#: Complete days of history the model learns from.
+WINDOW_DAYS = 14
 
 
-def forecast_next_day(history: DataFrame) -> DataFrame:
+def recent_days(history: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """Each topic's last ``days`` complete days of hourly volume."""
+    last = history.groupBy("topic").agg(F.max("day_no").alias("__last"))
+    return (history.join(last, "topic").where(F.col("day_no") > F.col("__last") - days).drop("__last"))
+
+
+def fit_hourly_model(history: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
+    """Per topic and hour of day: the mean over the recent window, and the topic's daily trend.
+
+    The trend is the least-squares slope of daily totals over the window,
+    spread evenly over the day's hours; fitting it on totals rather than on
+    each hour keeps the hourly noise out of it.  Old, nearly empty days at the
+    start of a log fall outside the window.
+    """
+    window = recent_days(history, days).withColumn("hod", F.pmod(F.col("hour_no"), F.lit(24)))
+    daily = window.groupBy("topic", "day_no").agg(F.sum("records").alias("total"))
+    trend = daily.groupBy("topic").agg(
+        F.coalesce(F.regr_slope("total", "day_no"), F.lit(0.0)).alias("slope"),
+        F.avg("day_no").alias("mid_day"), F.max("day_no").alias("last_day"))
+    hourly = window.groupBy("topic", "hod").agg(F.avg("records").alias("mean"), F.count(F.lit(1)).alias("days"))
+    return hourly.join(trend, "topic")
+
+
+def forecast_next_day(history: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """Forecast each hour of the day after the history's last complete day.
 
-    With a single day of history the slope is undefined and the forecast is
-    that day's count.
+    The hour's recent mean, moved along the daily trend from the window's
+    middle day to the forecast day, floored at zero.
     """
-    model = fit_hourly_trend(history)
-    last = model.groupBy("topic").agg(F.max("last_day").alias("last_day"))
+    model = fit_hourly_model(history, days)
     target = F.col("last_day") + 1
-    point = F.coalesce(F.col("intercept") + F.col("slope") * target, F.col("mean"))
-    return (model.drop("last_day").join(last, "topic")
-            .select("topic",
-                    F.timestamp_micros((target * 24 + F.col("hod")) * F.lit(MICROS_PER_HOUR)).alias("hour"),
-                    F.greatest(point, F.lit(0.0)).alias("forecast_records"),
-                    F.col("days").cast("int").alias("history_days")))
+    point = F.col("mean") + F.col("slope") / 24 * (target - F.col("mid_day"))
+    return model.select(
+        "topic", F.timestamp_micros((target * 24 + F.col("hod")) * F.lit(MICROS_PER_HOUR)).alias("hour"),
+        F.greatest(point, F.lit(0.0)).alias("forecast_records"), F.col("days").cast("int").alias("history_days"))
 
 
 def throughput_forecast(log: DataFrame) -> DataFrame:
