@@ -266,16 +266,17 @@ def test_upsert_jobs_survive_restart(spark, tmp_path):
             stream = FileTopic(topic).stream(spark, max_files_per_trigger=1)
             args = (spark, stream, "t", out, out + "_ckpt") if job is jobs.compacted_view else \
                 (spark, stream, out, out + "_ckpt")
-            job(*args).awaitTermination()
+            extra = {} if job is jobs.clean_topic_stream else {"compact_every": 2}
+            job(*args, **extra).awaitTermination()
 
     run()
     _kv_file(spark, topic, "f2", [(0, 4, "k2", "e"), (1, 1, "k3", "f"), (1, 0, "k1", "c")])
     run()
     run()
-    from tidemark.sources.store import VersionedTable
-    got_view = {(r["partition"], bytes(r["key"])): bytes(r["value"]) for r in VersionedTable(spark, view).read().collect()}
+    got_view = {(r["partition"], bytes(r["key"])): bytes(r["value"])
+                for r in jobs.compacted_view_table(spark, view).read().collect()}
     assert got_view == {(0, b"k1"): b"d", (0, b"k2"): b"e", (1, b"k1"): b"c", (1, b"k3"): b"f"}
-    got_totals = {r["value"]: r["n"] for r in VersionedTable(spark, totals).read().collect()}
+    got_totals = {r["value"]: r["n"] for r in jobs.running_totals(spark, totals).read().collect()}
     assert got_totals == {"a": 1, "b": 1, "c": 1, "d": 1, None: 1, "e": 1, "f": 1}
     assert spark.read.parquet(clean).count() == 7
 
@@ -390,3 +391,16 @@ def test_start_groups_runs_each_group_with_its_settings(spark, tmp_path):
         q.awaitTermination()
     assert _counts(spark, f"{root}/early/counts") == {0: {"a": 1, "b": 1}}
     assert _counts(spark, f"{root}/late/counts") in ({}, {0: {}})
+
+
+def test_compacting_table_merges_reruns_and_compactions(spark, tmp_path):
+    from tidemark.sources.store import CompactingTable
+    table = CompactingTable(spark, str(tmp_path / "totals"), jobs.sum_counts, compact_every=2)
+    rows = "topic string, value string, n long"
+    table.write_batch(spark.createDataFrame([("t", "a", 2), ("t", None, 1)], rows), 0)
+    table.write_batch(spark.createDataFrame([("t", "a", 1)], rows), 1)          # compacts batches 0 and 1
+    table.write_batch(spark.createDataFrame([("t", "b", 5)], rows), 2)
+    table.write_batch(spark.createDataFrame([("t", "b", 5)], rows), 2)          # the same batch run again
+    got = {r["value"]: r["n"] for r in table.read().collect()}
+    assert got == {"a": 3, None: 1, "b": 5}
+    assert table.base.exists()

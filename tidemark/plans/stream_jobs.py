@@ -18,7 +18,7 @@ from tidemark.schemas import VALUE_COUNT, WIRE
 from tidemark.session import new_run_dir
 from tidemark.sources import publish as publishing
 from tidemark.sources.ledger import LedgerStore
-from tidemark.sources.store import VersionedTable, path_exists
+from tidemark.sources.store import path_exists
 from tidemark.sources.tables import load, table_path
 from tidemark.sources.topics import FileTopic, select_topics, subscribe
 from tidemark.streaming import jobs
@@ -87,7 +87,9 @@ def running_value_counts(spark: SparkSession, folder: str, run: str | None = Non
     """Stream the topic into running totals per topic and value; return the totals."""
     run = run or new_run_dir(spark, "running_value_counts")
     jobs.running_value_counts(spark, _stream(spark, folder), f"{run}/totals", f"{run}/checkpoint").awaitTermination()
-    return VersionedTable(spark, f"{run}/totals").read().select("topic", "value", "n")
+    totals = jobs.running_totals(spark, f"{run}/totals").read()
+    return (totals if totals is not None else spark.createDataFrame([], "topic string, value string, n bigint")) \
+        .select("topic", "value", "n")
 
 
 def compacted_view_upsert(spark: SparkSession, folder: str, topic: str = "payments.tx",
@@ -95,7 +97,10 @@ def compacted_view_upsert(spark: SparkSession, folder: str, topic: str = "paymen
     """Stream a keyed topic into its compacted view (latest value per partition and key)."""
     run = run or new_run_dir(spark, "compacted_view")
     jobs.compacted_view(spark, _stream(spark, folder), topic, f"{run}/view", f"{run}/checkpoint").awaitTermination()
-    return VersionedTable(spark, f"{run}/view").read().select("partition", "key", "value", "offset", "timestamp")
+    view = jobs.compacted_view_table(spark, f"{run}/view").read()
+    empty = "partition int, key binary, value binary, offset bigint, timestamp timestamp"
+    return (view if view is not None else spark.createDataFrame([], empty)) \
+        .select("partition", "key", "value", "offset", "timestamp")
 
 
 def event_time_window_counts_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:

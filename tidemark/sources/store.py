@@ -82,3 +82,65 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(current)
         return current
+
+
+class CompactingTable:
+    """A keyed table kept as a compacted base plus one delta folder per micro-batch.
+
+    Each batch writes only its own changed rows to ``deltas/batch_id=<n>``
+    (rewritten whole if the batch runs again), so a batch costs what it
+    changed, not the size of the table.  ``merge`` folds rows that share a key
+    into one (it must be associative: a sum, a latest-by-offset).  Every
+    ``compact_every`` batches the base is replaced, as a new
+    :class:`VersionedTable` generation, by the merge of the old base and the
+    newer deltas; readers merge the base with the deltas it does not yet hold.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, merge, compact_every: int = 20):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.merge = merge
+        self.compact_every = compact_every
+        self.base = VersionedTable(spark, f"{self.path}/base")
+
+    def _deltas(self, after: int, upto: int | None = None) -> DataFrame | None:
+        if not path_exists(self.spark, f"{self.path}/deltas"):
+            return None
+        from pyspark.sql import functions as F
+        deltas = self.spark.read.parquet(f"{self.path}/deltas").where(F.col("batch_id") > after)
+        if upto is not None:
+            deltas = deltas.where(F.col("batch_id") <= upto)
+        return deltas.drop("batch_id")
+
+    def _base(self) -> tuple[DataFrame | None, int]:
+        if not self.base.exists():
+            return None, -1
+        base = self.base.read()
+        through = base.select("through_batch").limit(1).collect()
+        return base.drop("through_batch"), (through[0][0] if through else -1)
+
+    def _merged(self, upto: int | None = None) -> DataFrame | None:
+        base, through = self._base()
+        deltas = self._deltas(through, upto)
+        parts = [p for p in (base, deltas) if p is not None]
+        if not parts:
+            return None
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1], allowMissingColumns=True)
+        return self.merge(rows)
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Store one batch's rows, then compact when ``compact_every`` batches have gathered."""
+        rows.write.mode("overwrite").parquet(f"{self.path}/deltas/batch_id={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def compact(self, through_batch: int) -> None:
+        """Fold every delta up to ``through_batch`` into a new base generation."""
+        from pyspark.sql import functions as F
+        merged = self._merged(through_batch)
+        if merged is not None:
+            self.base.replace(merged.withColumn("through_batch", F.lit(through_batch).cast("long")))
+
+    def read(self) -> DataFrame | None:
+        """The current table: the base merged with the deltas it does not hold yet."""
+        return self._merged()

@@ -8,7 +8,7 @@
 * :func:`clean_topic_stream` — a decoded record table kept by insert-if-absent,
   so re-deliveries and restarts never duplicate a record.
 * :func:`running_value_counts` — totals per topic and value since the start of
-  the log, replaced atomically after every batch.
+  the log: per-batch counts folded periodically into a compacted base.
 * :func:`compacted_view` — a keyed topic materialised as each key's latest
   value, with tombstones deleting keys.
 * :func:`event_time_window_counts` — counts per one-hour event-time window with
@@ -35,7 +35,7 @@ from tidemark.operators.ledger import normalize
 from tidemark.operators.positions import configured_topics
 from tidemark.schemas import RECORD_ID
 from tidemark.sources.ledger import LedgerStore
-from tidemark.sources.store import VersionedTable, path_exists
+from tidemark.sources.store import CompactingTable, path_exists
 from tidemark.sources.tables import checked_broadcast
 from tidemark.sources.topics import kafka_options, kafka_stream, select_topics, subscribe
 from tidemark.streaming.batches import (
@@ -242,74 +242,76 @@ def deliver_once(spark: SparkSession, stream: DataFrame, target: str, checkpoint
     return _start(stream, process, checkpoint, trigger, name)
 
 
-def running_value_counts(spark: SparkSession, stream: DataFrame, totals: str, checkpoint: str, *,
-                         trigger: str | None = None) -> StreamingQuery:
-    """Records per topic and whole value since the start of the log, kept in ``totals``.
+def sum_counts(rows: DataFrame) -> DataFrame:
+    """Merge for running totals: add up ``n`` per (topic, value)."""
+    return rows.groupBy("topic", "value").agg(F.sum("n").alias("n"))
+
+
+def running_totals(spark: SparkSession, totals: str, compact_every: int = 20) -> CompactingTable:
+    """The totals table of :func:`running_value_counts` under ``totals``."""
+    return CompactingTable(spark, totals, sum_counts, compact_every)
 
-    After every batch the totals table is replaced atomically by the old totals
-    plus the batch's counts; each row carries the last batch id applied, so a
-    re-run batch is not added twice.  Totals survive restarts with the table.
+
+def running_value_counts(spark: SparkSession, stream: DataFrame, totals: str, checkpoint: str, *,
+                         trigger: str | None = None, compact_every: int = 20) -> StreamingQuery:
+    """Records per topic and whole value since the start of the log, kept under ``totals``.
+
+    Each batch stores only its own counts; every ``compact_every`` batches they
+    are folded into the totals base (see
+    :class:`~tidemark.sources.store.CompactingTable`), and readers add the newer
+    batches on top, so a batch costs what it counted.  Re-running a batch
+    rewrites its own counts only; totals survive restarts with the table.
     """
     progress = LedgerStore(spark, f"{checkpoint}/progress")
-    table = VersionedTable(spark, totals)
+    table = running_totals(spark, totals, compact_every)
     marks_state = HighWaterMarks(progress, checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         marks = marks_state.before(spark, batch_id)
         fresh = fresh_records(batch, marks).persist()
-        applied = -1
-        if table.exists():
-            current = table.read()
-            applied = current.agg(F.max("through_batch")).first()[0]
-        if applied is None or applied < batch_id:
-            delta = fresh.groupBy("topic", decode_utf8("value").alias("value")).agg(F.count(F.lit(1)).alias("d"))
-            if table.exists():
-                old = table.read().select("topic", "value", "n")
-                merged = old.join(delta, [old["topic"].eqNullSafe(delta["topic"]),
-                                          old["value"].eqNullSafe(delta["value"])], "full").select(
-                    F.coalesce(old["topic"], delta["topic"]).alias("topic"),
-                    F.coalesce(old["value"], delta["value"]).alias("value"),
-                    (F.coalesce(old["n"], F.lit(0)) + F.coalesce(delta["d"], F.lit(0))).alias("n"))
-            else:
-                merged = delta.select("topic", "value", F.col("d").alias("n"))
-            table.replace(merged.withColumn("through_batch", F.lit(batch_id).cast("long")))
+        table.write_batch(fresh.groupBy("topic", decode_utf8("value").alias("value"))
+                          .agg(F.count(F.lit(1)).alias("n")), batch_id)
         marks_state.advance(batch_id, record_progress(progress, fresh, None, checkpoint, batch_id))
         fresh.unpersist()
 
     return _start(stream, process, checkpoint, trigger, "running_value_counts")
 
 
+def latest_per_key(rows: DataFrame) -> DataFrame:
+    """Merge for a compacted view: the record with the largest offset per (partition, key),
+    with keys whose latest record is a tombstone removed."""
+    latest = (rows.groupBy("partition", "key").agg(F.max(F.struct("offset", "value", "timestamp")).alias("r"))
+              .select("partition", "key", F.col("r.value").alias("value"), F.col("r.offset").alias("offset"),
+                      F.col("r.timestamp").alias("timestamp")))
+    return latest.where(F.col("value").isNotNull())
+
+
+def compacted_view_table(spark: SparkSession, view: str, compact_every: int = 20) -> CompactingTable:
+    """The view table of :func:`compacted_view` under ``view``."""
+    return CompactingTable(spark, view, latest_per_key, compact_every)
+
+
 def compacted_view(spark: SparkSession, stream: DataFrame, topic: str, view: str, checkpoint: str, *,
-                   trigger: str | None = None) -> StreamingQuery:
+                   trigger: str | None = None, compact_every: int = 20) -> StreamingQuery:
     """Materialise ``topic`` as each (partition, key)'s latest record, deleting keys on tombstones.
 
-    Per batch, the latest record of each key is the one with the largest
-    offset; it replaces the key's row, or removes it when its value is null.
-    The view is replaced atomically with the id of the batch applied, so a
-    re-run batch leaves it unchanged.
+    Each batch stores the latest record of every key it saw, tombstones
+    included, so that they delete older values when merged; readers and the
+    periodic compaction keep, per key, the record with the largest offset and
+    drop keys whose latest record is a tombstone.
     """
     progress = LedgerStore(spark, f"{checkpoint}/progress")
-    table = VersionedTable(spark, view)
+    table = compacted_view_table(spark, view, compact_every)
     marks_state = HighWaterMarks(progress, checkpoint)
     keyed = stream.where((F.col("topic") == F.lit(topic)) & F.col("key").isNotNull())
 
     def process(batch: DataFrame, batch_id: int) -> None:
         marks = marks_state.before(spark, batch_id)
         fresh = fresh_records(batch, marks).persist()
-        applied = table.read().agg(F.max("through_batch")).first()[0] if table.exists() else None
-        if applied is None or applied < batch_id:
-            latest = (fresh.groupBy("partition", "key")
-                      .agg(F.max(F.struct("offset", "value", "timestamp")).alias("r"))
-                      .select("partition", "key", F.col("r.value").alias("value"),
-                              F.col("r.offset").alias("offset"), F.col("r.timestamp").alias("timestamp")))
-            upserts = latest.where(F.col("value").isNotNull())
-            if table.exists():
-                kept = table.read().select("partition", "key", "value", "offset", "timestamp").join(
-                    latest.select("partition", "key"), ["partition", "key"], "left_anti")
-                merged = kept.unionByName(upserts)
-            else:
-                merged = upserts
-            table.replace(merged.withColumn("through_batch", F.lit(batch_id).cast("long")))
+        latest = (fresh.groupBy("partition", "key").agg(F.max(F.struct("offset", "value", "timestamp")).alias("r"))
+                  .select("partition", "key", F.col("r.value").alias("value"), F.col("r.offset").alias("offset"),
+                          F.col("r.timestamp").alias("timestamp")))
+        table.write_batch(latest, batch_id)
         marks_state.advance(batch_id, record_progress(progress, fresh, None, checkpoint, batch_id))
         fresh.unpersist()
 
