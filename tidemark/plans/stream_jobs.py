@@ -117,7 +117,8 @@ def topic_subscribe(spark: SparkSession, folder: str, topics: tuple[str, ...] =
     """Subscribe to topics from the log end at start-up (or the earliest offset); return what was delivered."""
     run = run or new_run_dir(spark, "topic_subscribe")
     chosen = subscribe(_stream(spark, folder), list(topics), start, load(spark, folder, "partition_offsets"))
-    jobs.deliver_once(spark, chosen, f"{run}/delivered", f"{run}/checkpoint", name="topic_subscribe").awaitTermination()
+    jobs.deliver_once(spark, chosen, f"{run}/delivered", f"{run}/checkpoint",
+                      name="topic_subscribe").awaitTermination()
     return _read_or_empty(spark, f"{run}/delivered", WIRE).select(*WIRE_COLUMNS)
 
 
@@ -125,8 +126,10 @@ def console_consumer(spark: SparkSession, folder: str, topic: str = "web.actions
                      run: str | None = None) -> DataFrame:
     """Subscribe to one topic from its earliest offset and render each record as a line."""
     run = run or new_run_dir(spark, "console_consumer")
-    lines = format_records(decode_records(select_topics(_stream(spark, folder), [topic])))
-    jobs.deliver_once(spark, lines, f"{run}/lines", f"{run}/checkpoint", name="console_consumer").awaitTermination()
+    records = select_topics(_stream(spark, folder), [topic])
+    jobs.deliver_once(spark, records, f"{run}/lines", f"{run}/checkpoint",
+                      transform=lambda batch: format_records(decode_records(batch)),
+                      name="console_consumer").awaitTermination()
     return _read_or_empty(spark, f"{run}/lines", "topic string, partition int, offset bigint, line string").select(
         "topic", "partition", "offset", "line")
 

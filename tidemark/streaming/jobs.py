@@ -205,41 +205,36 @@ def _decoded(records: DataFrame) -> DataFrame:
                           decode_utf8("value").alias("value"), "timestamp", "timestampType")
 
 
-def insert_absent(batch: DataFrame, target: str, partition_by: Sequence[str] = ("topic",)) -> None:
-    """Append the batch's records that ``target`` does not hold yet, keyed on (topic, partition, offset).
-
-    Only the target's keys inside each partition's offset bounds of the batch
-    are read, so Parquet statistics skip most of the table.
+def deliver_once(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, *,
+                 transform: Callable[[DataFrame], DataFrame] | None = None, trigger: str | None = None,
+                 name: str = "deliver_once", partition_by: Sequence[str] = ("topic",)) -> StreamingQuery:
+    """Write each record of the stream to ``target`` once, optionally transformed.
+
+    Re-deliveries are dropped by the per-partition high-water marks of the
+    query's progress ledger (under the checkpoint), and each batch writes its
+    own folder ``target/batch_id=<n>``, rewritten whole if the batch runs
+    again; so no batch reads the target, and a batch costs its own size.
+    Reading ``target`` gives the whole table, with ``batch_id`` as a column.
     """
-    spark = batch.sparkSession
-    recs = batch.distinct()
-    if path_exists(spark, f"{target}/_SUCCESS"):
-        bounds = recs.groupBy(*PART).agg(F.min("offset").alias("__lo"), F.max("offset").alias("__hi"))
-        held = spark.read.parquet(target).select(*RECORD_ID).join(checked_broadcast(bounds), PART).where(
-            (F.col("offset") >= F.col("__lo")) & (F.col("offset") <= F.col("__hi"))).select(*RECORD_ID)
-        recs = recs.join(held, RECORD_ID, "left_anti")
-    recs.write.mode("append").partitionBy(*partition_by).parquet(target)
-
-
-def clean_topic_stream(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, *,
-                       trigger: str | None = None) -> StreamingQuery:
-    """Keep ``target`` as one decoded row per record: topic, partition, offset, key, value,
-    timestamp, timestampType, partitioned by topic."""
+    progress = LedgerStore(spark, f"{checkpoint}/progress")
+    marks_state = HighWaterMarks(progress, checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        insert_absent(_decoded(batch), target)
-
-    return _start(stream, process, checkpoint, trigger, "clean_topic_stream")
-
+        fresh = fresh_records(batch, marks_state.before(spark, batch_id)).persist()
+        rows = transform(fresh) if transform else fresh
+        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{target}/batch_id={batch_id}")
+        marks_state.advance(batch_id, record_progress(progress, fresh, None, checkpoint, batch_id))
+        fresh.unpersist()
 
-def deliver_once(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, *,
-                 trigger: str | None = None, name: str = "deliver_once") -> StreamingQuery:
-    """Append each record of the stream to ``target`` once, raw or transformed, keyed on its identity."""
+    return _start(stream, process, checkpoint, trigger, name)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        insert_absent(batch, target)
 
-    return _start(stream, process, checkpoint, trigger, name)
+def clean_topic_stream(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, *,
+                       trigger: str | None = None) -> StreamingQuery:
+    """Keep ``target`` as one decoded row per record: topic, partition, offset, key, value,
+    timestamp, timestampType, written per batch and partitioned by topic."""
+    return deliver_once(spark, stream, target, checkpoint, transform=_decoded, trigger=trigger,
+                        name="clean_topic_stream")
 
 
 def sum_counts(rows: DataFrame) -> DataFrame:
