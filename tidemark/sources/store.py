@@ -7,6 +7,12 @@ A replacement writes the next generation in full, and readers always take the
 newest generation whose ``_SUCCESS`` marker exists, so a replacement becomes
 visible in one step, and a failed one is never seen.  Appends go into the
 newest generation; each append commits as one Spark job.
+
+A :class:`CompactingTable` builds a keyed streaming sink on top: one delta
+folder per micro-batch, folded periodically into a versioned base.
+
+Files and folders are found through the Hadoop FileSystem API of the session,
+so the same code works on local disks, HDFS and object stores.
 """
 
 from __future__ import annotations
