@@ -25,8 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.counts import batch_offset_ranges
-from tidemark.sources.ledger import LedgerStore
-from tidemark.sources.tables import checked_broadcast
+from tidemark.sources.ledger import STORED_COLUMNS, LedgerStore
 
 PART = ["topic", "partition"]
 
@@ -43,6 +42,9 @@ class HighWaterMarks:
     def __init__(self, progress: LedgerStore, query_id: str, group_id: str | None = None):
         self.progress, self.query_id, self.group_id = progress, query_id, group_id
         self.batch: int | None = None
+        #: True when the current batch directly follows one this process finished: it
+        #: cannot have been written before, so its ledger rows need no duplicate check.
+        self.consecutive = False
         self.marks: dict[tuple[str, int], int] = {}
 
     def before(self, spark, batch_id: int) -> DataFrame:
@@ -54,8 +56,10 @@ class HighWaterMarks:
                 rows = rows.where(F.col("group_id") == F.lit(self.group_id))
             self.marks = {(r["topic"], r["partition"]): r["m"] for r in
                           rows.groupBy(*PART).agg(F.max("end_offset").alias("m")).collect()}
-        return spark.createDataFrame([(t, p, m) for (t, p), m in self.marks.items()],
-                                     "topic string, partition int, __mark bigint")
+        self.consecutive = self.batch is not None and batch_id == self.batch + 1
+        marks = spark.createDataFrame([(t, p, m) for (t, p), m in self.marks.items()],
+                                      "topic string, partition int, __mark bigint")
+        return F.broadcast(marks) if len(self.marks) <= MAX_BROADCAST_MARKS else marks
 
     def advance(self, batch_id: int, ranges: list) -> None:
         for r in ranges:
@@ -64,6 +68,10 @@ class HighWaterMarks:
         self.batch = batch_id
 
 
+#: Partitions up to which the marks are broadcast; they are counted on the driver.
+MAX_BROADCAST_MARKS = 1_000_000
+
+
 def fresh_records(batch: DataFrame, marks: DataFrame) -> DataFrame:
     """The batch's distinct records at or above their partition's high-water mark.
 
@@ -71,15 +79,16 @@ def fresh_records(batch: DataFrame, marks: DataFrame) -> DataFrame:
     removes them with a hash aggregate.
     """
     recs = batch.distinct()
-    joined = recs.join(checked_broadcast(marks), PART, "left")
+    joined = recs.join(marks, PART, "left")
     return joined.where(F.col("__mark").isNull() | (F.col("offset") >= F.col("__mark"))).drop("__mark")
 
 
 def record_progress(progress: LedgerStore, records: DataFrame, group_id: str | None, query_id: str,
-                    batch_id: int) -> list:
+                    batch_id: int, known_new: bool = False) -> list:
     """Append the batch's offset ranges (from the records present) to the progress ledger, once.
 
-    Returns the ranges, one per partition, for the driver-side marks.
+    ``known_new`` skips the check for rows an earlier attempt of the batch
+    stored.  Returns the ranges, one per partition, for the driver-side marks.
     """
     ranges = batch_offset_ranges(records.withColumn("batch_id", F.lit(batch_id).cast("long"))).collect()
     if not ranges:
@@ -87,8 +96,11 @@ def record_progress(progress: LedgerStore, records: DataFrame, group_id: str | N
     spark = records.sparkSession
     rows = spark.createDataFrame(ranges, "batch_id bigint, topic string, partition int, from_offset bigint, "
                                          "end_offset bigint")
-    progress.append(rows.withColumn("group_id", F.lit(group_id).cast("string")).withColumn("query_id", F.lit(query_id)),
-                    among=(F.col("query_id") == F.lit(query_id)) & (F.col("batch_id") == F.lit(batch_id)))
+    rows = rows.withColumn("group_id", F.lit(group_id).cast("string")).withColumn("query_id", F.lit(query_id))
+    if known_new:
+        progress.write_new(rows.select(*STORED_COLUMNS))
+    else:
+        progress.append(rows, among=(F.col("query_id") == F.lit(query_id)) & (F.col("batch_id") == F.lit(batch_id)))
     return ranges
 
 

@@ -120,7 +120,8 @@ def _counting_batch(spark: SparkSession, progress: LedgerStore, group_id: str |
             value_counts = counts.batch_value_counts(
                 fresh.select(F.lit(batch_id).cast("long").alias("batch_id"), decode_utf8("value").alias("value")))
             write_batch_output(value_counts.drop("batch_id"), out, batch_id)
-            marks_state.advance(batch_id, record_progress(progress, fresh, group_id, query_id, batch_id))
+            ranges = record_progress(progress, fresh, group_id, query_id, batch_id, marks_state.consecutive)
+            marks_state.advance(batch_id, ranges)
             if printer is not None:
                 stored = spark.read.parquet(f"{out}/batch_id={batch_id}")
                 print_preview(batch_id, preview_rows(stored, preview), printer)
@@ -223,7 +224,8 @@ def deliver_once(spark: SparkSession, stream: DataFrame, target: str, checkpoint
         fresh = fresh_records(batch, marks_state.before(spark, batch_id)).persist()
         rows = transform(fresh) if transform else fresh
         rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{target}/batch_id={batch_id}")
-        marks_state.advance(batch_id, record_progress(progress, fresh, None, checkpoint, batch_id))
+        ranges = record_progress(progress, fresh, None, checkpoint, batch_id, marks_state.consecutive)
+        marks_state.advance(batch_id, ranges)
         fresh.unpersist()
 
     return _start(stream, process, checkpoint, trigger, name)
@@ -266,7 +268,8 @@ def running_value_counts(spark: SparkSession, stream: DataFrame, totals: str, ch
         fresh = fresh_records(batch, marks).persist()
         table.write_batch(fresh.groupBy("topic", decode_utf8("value").alias("value"))
                           .agg(F.count(F.lit(1)).alias("n")), batch_id)
-        marks_state.advance(batch_id, record_progress(progress, fresh, None, checkpoint, batch_id))
+        ranges = record_progress(progress, fresh, None, checkpoint, batch_id, marks_state.consecutive)
+        marks_state.advance(batch_id, ranges)
         fresh.unpersist()
 
     return _start(stream, process, checkpoint, trigger, "running_value_counts")
@@ -307,7 +310,8 @@ def compacted_view(spark: SparkSession, stream: DataFrame, topic: str, view: str
                   .select("partition", "key", F.col("r.value").alias("value"), F.col("r.offset").alias("offset"),
                           F.col("r.timestamp").alias("timestamp")))
         table.write_batch(latest, batch_id)
-        marks_state.advance(batch_id, record_progress(progress, fresh, None, checkpoint, batch_id))
+        ranges = record_progress(progress, fresh, None, checkpoint, batch_id, marks_state.consecutive)
+        marks_state.advance(batch_id, ranges)
         fresh.unpersist()
 
     return _start(keyed, process, checkpoint, trigger, "compacted_view")
