@@ -171,3 +171,12 @@ def test_sketches_count_empty_values_and_keys(spark):
     assert (row["records"], row["approx_keys"]) == (4, 2)
     top = {r["value"]: r["n_est"] for r in sketches.approx_top_values(log).collect()}
     assert top == {"": 2, "x": 1}
+
+
+def test_to_wire_shapes_records_for_a_kafka_sink(spark):
+    from tidemark.sources.publish import to_wire
+    df = spark.createDataFrame([("k", "héllo"), (None, None)], "k string, v string")
+    rows = to_wire(df, "counts", value="v", key="k").collect()
+    assert [(r["key"], r["value"], r["topic"]) for r in rows] == [
+        (bytearray(b"k"), bytearray("héllo".encode()), "counts"), (None, None, "counts")]
+    assert to_wire(df, "counts", value="v").collect()[0]["key"] is None
