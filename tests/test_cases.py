@@ -180,3 +180,28 @@ def test_to_wire_shapes_records_for_a_kafka_sink(spark):
     assert [(r["key"], r["value"], r["topic"]) for r in rows] == [
         (bytearray(b"k"), bytearray("héllo".encode()), "counts"), (None, None, "counts")]
     assert to_wire(df, "counts", value="v").collect()[0]["key"] is None
+
+
+range_strategy = st.lists(st.tuples(st.integers(0, 30), st.integers(1, 12)), min_size=1, max_size=8)
+offset_strategy = st.lists(st.tuples(st.integers(0, 40), st.sampled_from(["a", "b", None])), min_size=1, max_size=30)
+
+
+@settings(max_examples=8, deadline=None)
+@given(ranges=range_strategy, recs=offset_strategy, width=st.integers(1, 9))
+def test_value_counts_in_ranges_match_direct(spark, ranges, recs, width):
+    from tidemark.operators.coverage import value_counts_in_ranges
+    spans = sorted({(lo, lo + n) for lo, n in ranges})
+    seen = {}
+    for o, v in recs:
+        seen.setdefault(o, v)                      # one value per offset, as in a topic
+    log = _topic(spark, [(0, o, None, None if v is None else v.encode()) for o, v in seen.items()])
+    rdf = spark.createDataFrame([("t", 0, lo, hi) for lo, hi in spans],
+                                "topic string, partition int, from_offset long, end_offset long")
+    got = {(r["from_offset"], r["end_offset"], r["value"]): r["n"]
+           for r in value_counts_in_ranges(rdf, log, width).collect()}
+    want = {}
+    for lo, hi in spans:
+        for o, v in seen.items():
+            if lo <= o < hi:
+                want[(lo, hi, v)] = want.get((lo, hi, v), 0) + 1
+    assert got == want
