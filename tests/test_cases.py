@@ -205,3 +205,34 @@ def test_value_counts_in_ranges_match_direct(spark, ranges, recs, width):
             if lo <= o < hi:
                 want[(lo, hi, v)] = want.get((lo, hi, v), 0) + 1
     assert got == want
+
+
+@settings(max_examples=8, deadline=None)
+@given(ranges=st.lists(st.tuples(st.integers(0, 1), st.integers(0, 30), st.integers(0, 10)), min_size=1, max_size=10),
+       width=st.integers(1, 9))
+def test_islands_gaps_overlaps_match_direct(spark, ranges, width):
+    rows = [("g", "t", p, lo, lo + n) for p, lo, n in ranges]
+    df = spark.createDataFrame(rows, "group_id string, topic string, prtition int, from_offset long, end_offset long")
+    distinct = sorted({(p, lo, hi) for _, _, p, lo, hi in rows if lo < hi})
+    want_pairs = {(a[1], a[2], b[1], b[2], min(a[2], b[2]) - max(a[1], b[1]))
+                  for a in distinct for b in distinct
+                  if a[0] == b[0] and (a[1], a[2]) < (b[1], b[2]) and a[1] < b[2] and b[1] < a[2]}
+    got_pairs = {(r["from_a"], r["end_a"], r["from_b"], r["end_b"], r["overlap"])
+                 for r in ledger.overlaps(df, width).collect()}
+    assert got_pairs == want_pairs
+    want_islands, want_gaps = set(), set()
+    for p in {d[0] for d in distinct}:
+        cur = None
+        for _, lo, hi in [d for d in distinct if d[0] == p]:
+            if cur and lo <= cur[1]:
+                cur = [cur[0], max(cur[1], hi), cur[2] + 1]
+            else:
+                if cur:
+                    want_islands.add((p, *cur))
+                    want_gaps.add((p, cur[1], lo))
+                cur = [lo, hi, 1]
+        want_islands.add((p, *cur))
+    got_islands = {(r["partition"], r["island_from"], r["island_end"], r["ranges"])
+                   for r in ledger.islands(df, width).collect()}
+    got_gaps = {(r["partition"], r["gap_from"], r["gap_end"]) for r in ledger.gaps(df, width).collect()}
+    assert got_islands == want_islands and got_gaps == want_gaps
