@@ -236,3 +236,21 @@ def test_islands_gaps_overlaps_match_direct(spark, ranges, width):
                    for r in ledger.islands(df, width).collect()}
     got_gaps = {(r["partition"], r["gap_from"], r["gap_end"]) for r in ledger.gaps(df, width).collect()}
     assert got_islands == want_islands and got_gaps == want_gaps
+
+
+def test_publish_offsets_dense_across_buckets(spark):
+    from tidemark.sources.publish import assign_offsets
+    # made-up requests: 40 keyed and keyless requests for one topic with three partitions
+    reqs = spark.createDataFrame([(i * 7, "t", None if i % 3 == 0 else f"k{i % 5}", f"v{i}") for i in range(40)],
+                                 "request_id long, topic string, key string, value string")
+    parts = spark.createDataFrame([("t", 0, 0, 5), ("t", 1, 0, 0), ("t", 2, 3, 9)],
+                                  "topic string, partition int, log_start_offset long, log_end_offset long")
+    log = _topic(spark, [(2, 11, None, b"x")])
+    rows = assign_offsets(reqs, log, parts, None, width=4).collect()
+    by_part = {}
+    for r in rows:
+        by_part.setdefault(r["partition"], []).append(r["offset"])
+    starts = {0: 5, 1: 0, 2: 12}
+    for p, offsets in by_part.items():
+        assert sorted(offsets) == list(range(starts[p], starts[p] + len(offsets)))
+    assert len(rows) == 40
