@@ -254,3 +254,24 @@ def test_publish_offsets_dense_across_buckets(spark):
     for p, offsets in by_part.items():
         assert sorted(offsets) == list(range(starts[p], starts[p] + len(offsets)))
     assert len(rows) == 40
+
+
+@settings(max_examples=8, deadline=None)
+@given(shifts=st.lists(st.tuples(st.integers(0, 1), st.integers(-6, 6)), min_size=1, max_size=30),
+       width=st.integers(1, 6))
+def test_late_records_match_direct(spark, shifts, width):
+    # offset i of each partition is stamped i hours after the start, shifted by the drawn hours
+    rows, next_offset = [], {0: 0, 1: 0}
+    for p, h in shifts:
+        o = next_offset[p]
+        next_offset[p] += 1
+        rows.append((p, o, o * 3600 + h * 3600))
+    log = spark.createDataFrame(
+        [(None, None, "t", p, o, T0 + dt.timedelta(seconds=s), 0) for p, o, s in rows], WIRE)
+    got = {(r["partition"], r["offset"]): r["lateness_us"] for r in log_health.late_records(log, width=width).collect()}
+    want = {}
+    for p, o, s in rows:
+        prior = [s2 for p2, o2, s2 in rows if p2 == p and o2 < o]
+        if prior and max(prior) - s > 3600:
+            want[(p, o)] = (max(prior) - s) * 1_000_000
+    assert got == want
