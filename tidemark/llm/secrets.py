@@ -1,0 +1,136 @@
+"""Credentials in documents, including parts that only mean something together.
+
+Some texts are credentials on their own (a labelled password, a cloud access
+identifier, a long hexadecimal key).  Others are weak: a bare 40-character
+token, an account name or a web address is usually harmless, but not beside its
+counterpart.  Weak candidates are reported only when complementary parts lie
+within the same scope of text: an account needs a secret, a token needs an
+identifier, and an address needs both.  Parts are matched by an interval join:
+each looks only at summaries of its own stretch of text and the two beside it,
+so a document with thousands of parts never pairs them all.
+
+Everything here is DataFrame expressions; no Python runs on the executors.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Strong kinds in their order: pattern, and the fewest characters of a match (``assign``: of its value).
+STRONG = {
+    "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    "access": (r"AKIA[A-Z0-9]+", 20),
+    "hex": (r"[0-9a-f]{24,}", 24),  # shorter runs never count, so they need not be matched
+}
+#: Weak kinds: pattern and role.
+WEAK = {
+    "login": (r"(?i:user(?:name)?|login|client_?id|account_?id)\x20*[:=]\x20*[\"']?[A-Za-z0-9._@-]{3,}", "identifier"),
+    "key": (r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/]*[0-9])(?=[^A-Z]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", "secret"),
+    "endpoint": (r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?(?:/[A-Za-z0-9._/-]*)?", "endpoint"),
+}
+ROLES = {"assign": "secret", "access": "identifier", "hex": "secret"} | {k: role for k, (_, role) in WEAK.items()}
+ORDER = {kind: i for i, kind in enumerate([*STRONG, *WEAK])}
+_SPAN = "struct<start:int,rank:int,end:int,kind:string>"
+
+
+def _spans(text: Column, kind: str, pattern: str, least: int) -> Column:
+    """Spans of one kind in code points: the matches, placed by the lengths of the pieces between them."""
+    gaps = F.transform(F.split(text, pattern, -1), F.char_length)
+    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(1 if kind == "assign" else 0))
+
+    def step(state: Column, part: Column) -> Column:
+        start = state["at"] + part["gap"]
+        end = start + F.coalesce(F.char_length(part["hit"]), F.lit(0))
+        span = F.struct(start.alias("start"), F.lit(ORDER[kind]).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
+        return F.struct(end.alias("at"), F.when(F.char_length(part["value"]) >= least, F.concat(
+            state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+
+    zero = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+    found = F.aggregate(F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), values.alias("value")), zero, step,
+                        lambda state: state["spans"])
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
+
+
+def _linked(parts: DataFrame, scope: int) -> DataFrame:
+    """The weak parts ``(doc_id, row_hash, role, weak, span)`` whose complementary roles lie within ``scope`` characters."""
+    placed = parts.withColumn("cell", F.floor(F.col("span.start") / scope))
+    summary = placed.groupBy("doc_id", "row_hash", "cell", "role").agg(
+        F.min("span.start").alias("lowest"), F.max("span.start").alias("highest"))
+    near = placed.where("weak").withColumn("own", F.col("cell")).withColumn(
+        "cell", F.explode(F.sequence(F.col("cell") - 1, F.col("cell") + 1))).withColumnRenamed("role", "own_role")
+    start = F.col("span.start")
+    within = F.when(F.col("cell") < F.col("own"), F.col("highest") >= start - scope).when(
+        F.col("cell") > F.col("own"), F.col("lowest") <= start + scope).otherwise(True)
+    met = near.join(summary, ["doc_id", "row_hash", "cell"]).where(within).groupBy(
+        "doc_id", "row_hash", "own_role", "span").agg(
+        F.max((F.col("role") == "identifier").cast("int")).alias("identifier"),
+        F.max((F.col("role") == "secret").cast("int")).alias("secret"))
+    return met.where("(own_role = 'secret' or secret = 1) and (own_role = 'identifier' or identifier = 1)")
+
+
+def find_secrets(docs: DataFrame, scope: int = 400) -> DataFrame:
+    """``docs`` with two more columns, ``strong_spans`` and ``secret_spans`` (strong and linked weak ones).
+
+    Spans are structs (start, rank, end, kind) in code points, end exclusive,
+    sorted by start and then kind; matches of one kind never overlap.  A null or
+    empty text has none.  Input columns with these two names are replaced.
+    Repeated rows each get the result of their own text.
+    """
+    base = docs.drop("strong_spans", "secret_spans", "row_hash")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    strong = F.array_sort(F.concat(*[_spans(text, k, p, n) for k, (p, n) in STRONG.items()]))
+    scanned = base.withColumn("strong_spans", strong).withColumn("row_hash", F.xxhash64("doc_id", "text"))
+
+    weak = F.concat(*[_spans(F.col("text"), k, p, 1) for k, (p, _) in WEAK.items()])
+    any_weak = F.concat_ws("|", *[F.lit(f"(?:{p})") for p, _ in WEAK.values()])
+    parts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), F.xxhash64("doc_id", "text").alias("row_hash"),
+                        text.alias("text")).where(F.regexp_like("text", any_weak))
+    parts = parts.select("doc_id", "row_hash", F.explode(F.concat(
+        weak, *[_spans(F.col("text"), k, p, n) for k, (p, n) in STRONG.items()])).alias("span"))
+    role = F.element_at(F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair]), F.col("span.kind"))
+    linked = _linked(parts.distinct().withColumn("role", role).withColumn("weak", F.col("span.rank") >= len(STRONG)), scope)
+    more = linked.groupBy("doc_id", "row_hash").agg(F.collect_list("span").alias("more")).select(
+        F.col("doc_id").alias("more_id"), F.col("row_hash").alias("more_hash"), "more")
+    joined = scanned.join(more, (F.coalesce("doc_id", F.lit(-1)) == F.col("more_id"))
+                          & (F.col("row_hash") == F.col("more_hash")), "left")
+    return joined.withColumn("secret_spans", F.when(F.col("more").isNull(), F.col("strong_spans")).otherwise(
+        F.array_sort(F.concat("strong_spans", "more")))).drop("more_id", "more_hash", "more", "row_hash")
+
+
+def _count(kind: str) -> Column:
+    return F.size(F.filter("strong_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
+def _written(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secret_report(spark, folder: str) -> DataFrame:
+    """Counts and places of the secrets in every document, with a digest of the strong ones."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    found = find_secrets(docs)
+    return found.select("doc_id", *[_count(kind) for kind in STRONG], F.sha2(_written("strong_spans"), 256).alias("base_sha256"),
+                        _written("secret_spans").alias("spans"))
+
+
+def mask_secrets(spark, docs: DataFrame, folder: str, mask: str = "[secret]") -> DataFrame:
+    """The documents with every secret replaced by ``mask`` (overlapping ones by a single one)."""
+    found = find_secrets(docs)
+    spans = F.col("secret_spans")
+    merged = F.aggregate(spans, F.array().cast("array<struct<start:int,end:int>>"), lambda done, s: F.when(
+        (F.size(done) > 0) & (s["start"] < F.element_at(done, -1)["end"]),
+        F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
+            F.element_at(done, -1)["start"].alias("start"),
+            F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"))))).otherwise(
+        F.concat(done, F.array(F.struct(s["start"].alias("start"), s["end"].alias("end"))))))
+    pieces = F.aggregate("merged", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept")),
+                         lambda state, s: F.struct(s["end"].alias("at"), F.concat(state["kept"], F.array(F.substring(
+                             F.col("text"), state["at"] + 1, s["start"] - state["at"]))).alias("kept")),
+                         lambda state: F.concat(state["kept"], F.array(F.substring(
+                             F.col("text"), state["at"] + 1, F.lit(2**31 - 1)))))
+    masked = found.withColumn("merged", merged).withColumn(
+        "text", F.when(F.size("merged") > 0, F.array_join(pieces, mask)).otherwise(F.col("text")))
+    return masked.withColumn("n_chars", F.when(F.size("merged") > 0, F.char_length("text").cast("long")).otherwise(
+        F.col("n_chars"))).select(docs.columns)
