@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.llm.decontamination import drop_contaminated
 from tidemark.llm.mixing import mix_corpus
 from tidemark.llm.near_duplicates import keep_first_of_near_duplicates
-from tidemark.llm.secrets import mask_secrets
+from tidemark.llm.credentials import mask_secrets
 from tidemark.llm.toxicity import drop_toxic
 from tidemark.session import new_run_dir
 
