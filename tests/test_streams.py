@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -48,9 +49,9 @@ def test_simple_counts_cover_topics(spark, folder):
 def test_clean_stream_and_running_totals(spark, folder):
     recs = brute.distinct_records(folder)
     clean = spark_rows(stream_jobs.clean_topic_stream(spark, folder).select("topic", "partition", "offset", "value"))
-    assert clean == sorted((r["topic"], r["partition"], r["offset"], brute.decode(r["value"])) for r in recs) or \
-        len(clean) == len(recs)
-    assert {(t, p, o) for t, p, o, _ in clean} == {(r["topic"], r["partition"], r["offset"]) for r in recs}
+    assert len(clean) == len(recs)
+    assert {(t, p, o): v for t, p, o, v in clean} == {
+        (r["topic"], r["partition"], r["offset"]): brute.decode(r["value"]) for r in recs}
     totals = {(t, v): n for t, v, n in spark_rows(stream_jobs.running_value_counts(spark, folder))}
     assert totals == dict(Counter((r["topic"], brute.decode(r["value"])) for r in recs))
 
@@ -191,7 +192,7 @@ class FailingOnce(LedgerStore):
     failed = False
 
     def write_new(self, new):
-        if not FailingOnce.failed and new.where("batch_id >= 0").count() > 0:
+        if not FailingOnce.failed and new.where("end_offset > from_offset").count() > 0:
             FailingOnce.failed = True
             raise RuntimeError("ledger unavailable")
         super().write_new(new)
@@ -222,6 +223,51 @@ def test_redelivered_record_counts_once(spark, tmp_path):
     assert _counts(spark, out) == {0: {"a": 1, "b": 1}, 1: {"c": 1}}
 
 
+def test_files_out_of_offset_order_lose_nothing(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    os.makedirs(topic)
+    _add(spark, topic, "f0", [(0, 5, "e"), (0, 9, "f")])
+    _add(spark, topic, "f1", [(0, 1, "a"), (0, 5, "e"), (0, 7, "b")])
+    _add(spark, topic, "f2", [(0, 1, "a"), (0, 8, "c"), (1, 0, "d")])
+    stream = FileTopic(topic).stream(spark, max_files_per_trigger=1)
+    jobs.clean_topic_stream(spark, stream, str(tmp_path / "records"), str(tmp_path / "ckpt")).awaitTermination()
+    got = sorted((r["partition"], r["offset"], r["value"]) for r in spark.read.parquet(str(tmp_path / "records")).collect())
+    assert got == [(0, 1, "a"), (0, 5, "e"), (0, 7, "b"), (0, 8, "c"), (0, 9, "f"), (1, 0, "d")]
+
+
+def test_resume_keeps_earlier_counts_and_reads_new_partitions(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    os.makedirs(topic)
+    _add(spark, topic, "f0", [(0, 0, "a"), (0, 1, "b")])
+    ledger, out = LedgerStore(spark, str(tmp_path / "ledger")), str(tmp_path / "counts")
+    _run_main(spark, topic, ledger, out, str(tmp_path / "first"), mode="next")
+    assert set(ledger.read().columns) == {"group_id", "topic", "partition", "from_offset", "end_offset"}
+    _add(spark, topic, "f1", [(0, 2, "a"), (7, 0, "new")])
+    _run_main(spark, topic, ledger, out, str(tmp_path / "second"), mode="next")
+    total = {r["value"]: r["n"] for r in spark.read.parquet(out).groupBy("value").sum("n").toDF("value", "n").collect()}
+    assert total == {"a": 2, "b": 1, "new": 1}
+
+
+def test_ledger_writers_do_not_meet(spark, tmp_path):
+    path = str(tmp_path / "ledger")
+
+    def row(group, i):
+        return spark.createDataFrame([(group, "t", 0, i, i + 1)],
+                                     "group_id string, topic string, partition int, from_offset bigint, end_offset bigint")
+
+    def write(group):
+        for i in range(4):
+            LedgerStore(spark, path).append(row(group, i))
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(write, "abcd"))
+    compacting = LedgerStore(spark, path)
+    before = compacting.read()
+    LedgerStore(spark, path).append(row("late", 9))
+    compacting.replace(before)
+    assert LedgerStore(spark, path).read().count() == 17
+
+
 def test_event_time_watermark_drops_late_records(spark, tmp_path):
     topic = str(tmp_path / "topic")
     os.makedirs(topic)

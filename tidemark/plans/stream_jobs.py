@@ -32,7 +32,7 @@ def _stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if path_exists(spark, path) and spark.read.parquet(path).columns:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
@@ -79,7 +79,8 @@ def clean_topic_stream(spark: SparkSession, folder: str, run: str | None = None)
     """Stream the topic into a decoded table with one row per record; return the table."""
     run = run or new_run_dir(spark, "clean_topic_stream")
     jobs.clean_topic_stream(spark, _stream(spark, folder), f"{run}/records", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/records").select(
+    return _read_or_empty(spark, f"{run}/records", "topic string, partition int, offset bigint, key string, value string, "
+                          "timestamp timestamp, timestampType int").select(
         "topic", "partition", "offset", "key", "value", "timestamp", "timestampType")
 
 

@@ -8,7 +8,6 @@ Only a local-mode session without that setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -80,6 +79,6 @@ def materialize(df: DataFrame) -> DataFrame:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the workspace for one run of job ``name``."""
     path = f"{workspace_dir(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
     return path

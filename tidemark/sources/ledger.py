@@ -1,8 +1,7 @@
 """The ledger store: where consumer groups record the offset ranges they processed.
 
 Two backends hold the same rows ``(group_id, topic, partition, from_offset,
-end_offset)``, optionally with the ``batch_id`` and ``query_id`` of the
-streaming run that wrote them:
+end_offset)``:
 
 * a Parquet :class:`~tidemark.sources.store.VersionedTable` on shared storage,
   with atomic whole-table replacement for compaction;
@@ -26,17 +25,9 @@ from tidemark.sources.store import VersionedTable
 #: Table name of the legacy ledger in a database, as existing deployments created it.
 LEGACY_TABLE = "kafka_offsets"
 
-#: Columns a live run adds to identify the micro-batch that wrote a row.
-RUN_COLUMNS = ["batch_id", "query_id"]
-STORED_COLUMNS = [*LEDGER_COLUMNS, *RUN_COLUMNS]
-
 
 def _stored(rows: DataFrame) -> DataFrame:
-    rows = normalize(rows)
-    return rows.select(
-        *[F.col(c) for c in LEDGER_COLUMNS],
-        *[(F.col(c) if c in rows.columns else F.lit(None)).cast("bigint" if c == "batch_id" else "string").alias(c)
-          for c in RUN_COLUMNS])
+    return normalize(rows).select(*LEDGER_COLUMNS)
 
 
 class LedgerStore:
@@ -59,9 +50,8 @@ class LedgerStore:
         """All stored rows with the partition column named ``partition``."""
         if self.table is not None:
             if not self.table.exists():
-                return self.spark.createDataFrame([], ", ".join(
-                    ["group_id string", "topic string", "partition int", "from_offset bigint",
-                     "end_offset bigint", "batch_id bigint", "query_id string"]))
+                return self.spark.createDataFrame(
+                    [], "group_id string, topic string, partition int, from_offset bigint, end_offset bigint")
             return normalize(self.table.read())
         return normalize(self.spark.read.format("jdbc").options(**self.jdbc).load())
 
@@ -70,13 +60,13 @@ class LedgerStore:
         return self.read().where(F.col("group_id") == F.lit(group_id))
 
     def new_rows(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
-        """Rows of ``rows`` not already stored, compared on group, partition and range.
+        """Rows of ``rows``, with all their columns, not already stored, compared on group, partition and range.
 
         ``among`` restricts the stored rows compared against, e.g. to one
         micro-batch of one query, so the filter reaches the Parquet scan and
         the check does not read the whole ledger.
         """
-        fresh = _stored(rows).dropDuplicates(LEDGER_COLUMNS)
+        fresh = normalize(rows).dropDuplicates(LEDGER_COLUMNS)
         stored = self.read()
         if among is not None:
             stored = stored.where(among)
@@ -91,7 +81,7 @@ class LedgerStore:
     def write_new(self, new: DataFrame) -> None:
         """Append rows already checked with :meth:`new_rows`."""
         if self.table is not None:
-            self.table.append(new)
+            self.table.append(_stored(new))
         else:
             new.select(*LEDGER_COLUMNS).withColumnRenamed("partition", "prtition").write.mode("append") \
                 .format("jdbc").options(**self.jdbc).save()

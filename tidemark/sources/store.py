@@ -3,10 +3,11 @@
 Without a table format such as Delta Lake, overwriting a Parquet folder in
 place is not atomic and cannot read from itself.  A :class:`VersionedTable`
 therefore keeps generations ``g00000001``, ``g00000002``, ... under its folder.
-A replacement writes the next generation in full, and readers always take the
-newest generation whose ``_SUCCESS`` marker exists, so a replacement becomes
-visible in one step, and a failed one is never seen.  Appends go into the
-newest generation; each append commits as one Spark job.
+A replacement writes the next generation in full, then a list of the appends it
+includes; readers take the newest generation with such a list, so a replacement
+becomes visible in one step, and a failed one is never seen.  Every append has a
+folder of its own, so writers never meet, and one that commits while the table
+is being replaced stays visible beside the new generation.
 
 A :class:`CompactingTable` builds a keyed streaming sink on top: one delta
 folder per micro-batch, folded periodically into a versioned base.
@@ -17,7 +18,9 @@ so the same code works on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -32,62 +35,72 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class VersionedTable:
-    """A Parquet table under ``path`` with atomic whole-table replacement."""
+    """A Parquet table under ``path`` with atomic replacement and independent appends."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._read: list[str] | None = None  # appends that the last read included
 
-    def generations(self) -> list[int]:
-        """Committed generation numbers, oldest first."""
-        fs, jpath = _fs(self.spark, self.path)
+    def _committed(self, folder: str, marker: str) -> list[str]:
+        """Names of the folders in ``folder`` that hold ``marker``, in order."""
+        fs, jpath = _fs(self.spark, folder)
         if not fs.exists(jpath):
             return []
-        found = []
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("g") and name[1:].isdigit():
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    found.append(int(name[1:]))
-        return sorted(found)
+        names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+        return sorted(n for n in names if path_exists(self.spark, f"{folder}/{n}/{marker}"))
+
+    def generations(self) -> list[int]:
+        """Committed generation numbers, oldest first."""
+        return [int(n[1:]) for n in self._committed(self.path, "_included") if n.startswith("g")]
 
     def _gen_path(self, gen: int) -> str:
         return f"{self.path}/g{gen:08d}"
 
-    def current_path(self) -> str | None:
-        gens = self.generations()
-        return self._gen_path(gens[-1]) if gens else None
+    def _parts(self) -> tuple[list[str], list[str]]:
+        """Folders that make up the table now, and the names of the appends among them or folded before."""
+        gens, appends = self.generations(), self._committed(f"{self.path}/appends", "_SUCCESS")
+        if not gens:
+            return [f"{self.path}/appends/{n}" for n in appends], appends
+        current = self._gen_path(gens[-1])
+        fs, jpath = _fs(self.spark, f"{current}/_included")
+        stream = fs.open(jpath)
+        try:
+            folded = set(bytes(stream.readAllBytes()).decode().split())
+        finally:
+            stream.close()
+        return [current, *[f"{self.path}/appends/{n}" for n in appends if n not in folded]], appends
 
     def exists(self) -> bool:
-        return self.current_path() is not None
+        return bool(self._parts()[0])
 
     def read(self) -> DataFrame:
-        current = self.current_path()
-        if current is None:
-            raise FileNotFoundError(f"no committed generation under {self.path}")
-        return self.spark.read.parquet(current)
-
-    def replace(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the next generation; it becomes current once committed."""
+        paths, appends = self._parts()
+        if not paths:
+            raise FileNotFoundError(f"nothing committed under {self.path}")
+        self._read = appends
+        return self.spark.read.parquet(*paths)
+
+    def replace(self, df: DataFrame) -> str:
+        """Write ``df`` as the next generation; it becomes current once committed.
+
+        It takes the place of what this object last read; later appends stay beside it.
+        """
+        included = self._read if self._read is not None else self._parts()[1]
         gens = self.generations()
         target = self._gen_path((gens[-1] if gens else 0) + 1)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+        df.write.mode("errorifexists").parquet(target)
+        fs, marker = _fs(self.spark, f"{target}/_included")
+        stream = fs.create(marker)
+        stream.write(bytearray("\n".join(included).encode()))
+        stream.close()
         return target
 
-    def append(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Add ``df``'s rows to the current generation (creating the first one)."""
-        current = self.current_path()
-        if current is None:
-            return self.replace(df, partition_by)
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(current)
-        return current
+    def append(self, df: DataFrame) -> str:
+        """Add ``df``'s rows to the table."""
+        target = f"{self.path}/appends/{uuid.uuid4().hex}"
+        df.write.parquet(target)
+        return target
 
 
 class CompactingTable:
@@ -102,11 +115,13 @@ class CompactingTable:
     newer deltas; readers merge the base with the deltas it does not yet hold.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge, compact_every: int = 20):
+    def __init__(self, spark: SparkSession, path: str, merge, compact_every: int = 20,
+                 visible: Column | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.merge = merge
         self.compact_every = compact_every
+        self.visible = visible  # rows that readers see; all are kept for later merges
         self.base = VersionedTable(spark, f"{self.path}/base")
 
     def _deltas(self, after: int, upto: int | None = None) -> DataFrame | None:
@@ -149,4 +164,5 @@ class CompactingTable:
 
     def read(self) -> DataFrame | None:
         """The current table: the base merged with the deltas it does not hold yet."""
-        return self._merged()
+        merged = self._merged()
+        return merged if merged is None or self.visible is None else merged.where(self.visible)

@@ -5,108 +5,91 @@ A job reads a topic as a stream and handles each micro-batch in
 may run a batch again after a failure; these helpers keep the job's own
 writes correct under such re-runs and under re-delivered records:
 
-* **progress** is a ledger of the offset ranges each batch handled, tagged with
-  the batch id and the query's checkpoint location, which identifies one query
-  across restarts.  A batch's *high-water marks* are the ends of the ranges
-  recorded by earlier batches of the same query, so a record
-  is handled once even when the topic stores it again later, and a re-run batch
-  does not see its own rows;
-* **outputs** are written per batch id (a folder per batch, rewritten whole on a
-  re-run) or carry the last batch id applied, so a re-run changes nothing.
-
-The marks hold one row per partition: they stay on the driver between
+* **identities** (topic, partition, offset) of handled records are stored per
+  batch beside the checkpoint.  A record at or above its partition's highest
+  handled offset is new; only records below it are looked up, among earlier
+  batches and within their offset span.  So a batch in offset order reads no
+  stored identities, and one out of order loses nothing;
+* **outputs** are written per run and batch id (a folder per batch, rewritten
+  whole on a re-run), so neither a re-run nor a later start overwrites others.
+
+The highest offsets hold one row per partition: they stay on the driver between
 consecutive batches and are broadcast after a size check.
-File-backed topics must deliver each partition in offset order, as Kafka does.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.counts import batch_offset_ranges
-from tidemark.sources.ledger import STORED_COLUMNS, LedgerStore
+from tidemark.schemas import RECORD_ID
+from tidemark.sources.store import path_exists
 
 PART = ["topic", "partition"]
+#: Partitions up to which the highest offsets are broadcast; they are counted on the driver.
+MAX_BROADCAST_MARKS = 1_000_000
+_STORED_ID = "topic string, partition int, offset bigint, batch_id bigint"
+
 
+def run_name(checkpoint: str) -> str:
+    """A short name for the query that owns ``checkpoint``, the same across its restarts."""
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
-class HighWaterMarks:
-    """Per-partition marks of one query, kept on the driver between consecutive batches.
 
-    The first batch a process sees (a start or a restart) reads the marks from
-    the query's ledger rows of earlier batches; after each batch the marks
-    advance by the ranges it recorded, one row per partition, so a running job
-    does not read the ledger again.
-    """
+class SeenRecords:
+    """The records that one query has handled, under ``folder``."""
 
-    def __init__(self, progress: LedgerStore, query_id: str, group_id: str | None = None):
-        self.progress, self.query_id, self.group_id = progress, query_id, group_id
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
         self.batch: int | None = None
-        #: True when the current batch directly follows one this process finished: it
-        #: cannot have been written before, so its ledger rows need no duplicate check.
+        #: True when the current batch directly follows one this process finished, so
+        #: no earlier attempt of it can have written anything.
         self.consecutive = False
         self.marks: dict[tuple[str, int], int] = {}
 
-    def before(self, spark, batch_id: int) -> DataFrame:
-        """Marks from the batches before ``batch_id``, as (topic, partition, __mark)."""
-        if self.batch is None or batch_id != self.batch + 1:
-            rows = self.progress.read().where((F.col("query_id") == F.lit(self.query_id))
-                                              & (F.col("batch_id") < F.lit(batch_id)))
-            if self.group_id is not None:
-                rows = rows.where(F.col("group_id") == F.lit(self.group_id))
-            self.marks = {(r["topic"], r["partition"]): r["m"] for r in
-                          rows.groupBy(*PART).agg(F.max("end_offset").alias("m")).collect()}
-        self.consecutive = self.batch is not None and batch_id == self.batch + 1
-        marks = spark.createDataFrame([(t, p, m) for (t, p), m in self.marks.items()],
-                                      "topic string, partition int, __mark bigint")
-        return F.broadcast(marks) if len(self.marks) <= MAX_BROADCAST_MARKS else marks
+    def _before(self, batch_id: int) -> DataFrame:
+        if not path_exists(self.spark, self.folder):
+            return self.spark.createDataFrame([], _STORED_ID)
+        return self.spark.read.schema(_STORED_ID).parquet(self.folder).where(F.col("batch_id") < F.lit(batch_id))
 
-    def advance(self, batch_id: int, ranges: list) -> None:
-        for r in ranges:
+    def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's distinct records that no earlier batch has handled, persisted until :meth:`record`."""
+        self.consecutive = self.batch is not None and batch_id == self.batch + 1
+        if not self.consecutive:
+            self.marks = {(r["topic"], r["partition"]): r["m"] for r in
+                          self._before(batch_id).groupBy(*PART).agg(F.max("offset").alias("m")).collect()}
+        records = batch.distinct()
+        if self.marks:
+            marks = self.spark.createDataFrame([(t, p, m) for (t, p), m in self.marks.items()],
+                                               "topic string, partition int, __mark bigint")
+            marks = F.broadcast(marks) if len(self.marks) <= MAX_BROADCAST_MARKS else marks
+            records = records.join(marks, PART, "left").withColumn(
+                "__late", F.coalesce(F.col("offset") <= F.col("__mark"), F.lit(False))).drop("__mark").persist()
+            low, high = records.where("__late").agg(F.min("offset"), F.max("offset")).first()
+            if low is not None:
+                seen = self._before(batch_id).where(F.col("offset").between(low, high)).select(*RECORD_ID)
+                records = records.where("not __late").unionByName(
+                    records.where("__late").join(seen, RECORD_ID, "left_anti").select(*records.columns))
+            records = records.drop("__late")
+        return records.select(*batch.columns).persist()
+
+    def record(self, fresh: DataFrame, batch_id: int) -> None:
+        """Store the handled records' identities; call it after the batch's output is written."""
+        fresh.select(*RECORD_ID).write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+        for r in fresh.groupBy(*PART).agg(F.max("offset").alias("m")).collect():
             key = (r["topic"], r["partition"])
-            self.marks[key] = max(self.marks.get(key, r["end_offset"]), r["end_offset"])
+            self.marks[key] = max(self.marks.get(key, r["m"]), r["m"])
         self.batch = batch_id
+        fresh.unpersist()
 
 
-#: Partitions up to which the marks are broadcast; they are counted on the driver.
-MAX_BROADCAST_MARKS = 1_000_000
-
-
-def fresh_records(batch: DataFrame, marks: DataFrame) -> DataFrame:
-    """The batch's distinct records at or above their partition's high-water mark.
-
-    Re-delivered copies are byte-identical, so ``distinct`` over all columns
-    removes them with a hash aggregate.
-    """
-    recs = batch.distinct()
-    joined = recs.join(marks, PART, "left")
-    return joined.where(F.col("__mark").isNull() | (F.col("offset") >= F.col("__mark"))).drop("__mark")
-
-
-def record_progress(progress: LedgerStore, records: DataFrame, group_id: str | None, query_id: str,
-                    batch_id: int, known_new: bool = False) -> list:
-    """Append the batch's offset ranges (from the records present) to the progress ledger, once.
-
-    ``known_new`` skips the check for rows an earlier attempt of the batch
-    stored.  Returns the ranges, one per partition, for the driver-side marks.
-    """
-    ranges = batch_offset_ranges(records.withColumn("batch_id", F.lit(batch_id).cast("long"))).collect()
-    if not ranges:
-        return ranges
-    spark = records.sparkSession
-    rows = spark.createDataFrame(ranges, "batch_id bigint, topic string, partition int, from_offset bigint, "
-                                         "end_offset bigint")
-    rows = rows.withColumn("group_id", F.lit(group_id).cast("string")).withColumn("query_id", F.lit(query_id))
-    if known_new:
-        progress.write_new(rows.select(*STORED_COLUMNS))
-    else:
-        progress.append(rows, among=(F.col("query_id") == F.lit(query_id)) & (F.col("batch_id") == F.lit(batch_id)))
-    return ranges
-
-
-def write_batch_output(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one batch's rows to ``folder/batch_id=<id>``, replacing an earlier attempt whole."""
-    df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+def write_batch_output(df: DataFrame, folder: str, run: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:
+    """Write one batch's rows to ``folder/run=<run>/batch_id=<id>``, replacing an earlier attempt whole."""
+    path = f"{folder}/run={run}/batch_id={batch_id}"
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    return path
 
 
 def preview_rows(counts: DataFrame, n: int = 10) -> list:

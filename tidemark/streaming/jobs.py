@@ -23,6 +23,7 @@ a live run, or ``None`` to process what is available now and stop.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,15 +32,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.text import decode_utf8
 from tidemark.operators import counts
-from tidemark.operators.ledger import normalize
+from tidemark.operators.ledger import LEDGER_COLUMNS, normalize
 from tidemark.operators.positions import configured_topics
 from tidemark.schemas import RECORD_ID
 from tidemark.sources.ledger import LedgerStore
 from tidemark.sources.store import CompactingTable, path_exists
 from tidemark.sources.tables import checked_broadcast
 from tidemark.sources.topics import kafka_options, kafka_stream, select_topics, subscribe
-from tidemark.streaming.batches import (
-    HighWaterMarks, fresh_records, print_preview, preview_rows, record_progress, write_batch_output)
+from tidemark.streaming.batches import SeenRecords, print_preview, preview_rows, run_name, write_batch_output
 
 PART = ["topic", "partition"]
 
@@ -57,6 +57,7 @@ def job_start_positions(ledger: DataFrame, partitions: DataFrame, group_id: str,
     If the group has ledger rows for these topics, a partition it recorded
     starts at the largest ``from_offset`` (replay) or ``end_offset`` (next), and
     a partition it never recorded starts at the log start so nothing is lost.
+    Recorded partitions count even where ``partitions`` does not list them.
     With no rows at all the job starts at the log end (``start_from='latest'``,
     skipping the backlog) or at the log start (``'earliest'``).
     """
@@ -67,7 +68,7 @@ def job_start_positions(ledger: DataFrame, partitions: DataFrame, group_id: str,
              .select(*PART, "log_start_offset", "log_end_offset").dropDuplicates(PART))
     resumed = recorded.limit(1).count() > 0
     fallback = F.col("log_start_offset") if resumed or start_from == "earliest" else F.col("log_end_offset")
-    return parts.join(recorded, PART, "left").select(
+    return parts.join(recorded, PART, "full").select(
         *PART, F.coalesce(F.col("recorded"), fallback).alias("start_offset"))
 
 
@@ -87,8 +88,8 @@ def saved_positions(spark: SparkSession, checkpoint: str, compute: Callable[[],
     return spark.read.parquet(path)
 
 
-def record_start(ledger: LedgerStore, positions: DataFrame, group_id: str, query_id: str) -> None:
-    """Record each start position as an empty range ``[start, start)`` (batch id -1).
+def record_start(ledger: LedgerStore, positions: DataFrame, group_id: str) -> None:
+    """Record each start position as an empty range ``[start, start)``.
 
     A partition that receives nothing after a start at the log end would
     otherwise have no row, and a later restart would read it from the log
@@ -96,58 +97,59 @@ def record_start(ledger: LedgerStore, positions: DataFrame, group_id: str, query
     """
     ledger.append(positions.select(
         F.lit(group_id).alias("group_id"), "topic", "partition", F.col("start_offset").alias("from_offset"),
-        F.col("start_offset").alias("end_offset"), F.lit(-1).cast("long").alias("batch_id"),
-        F.lit(query_id).alias("query_id")),
+        F.col("start_offset").alias("end_offset")),
         among=F.col("group_id") == F.lit(group_id))
 
 
 def _seek(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """Keep records at or after their partition's start; unlisted partitions are not read."""
+    """Keep records at or after their partition's start; partitions that appeared later are read whole."""
     pos = checked_broadcast(positions.select(*PART, F.col("start_offset").alias("__start")))
-    return records.join(pos, PART).where(F.col("offset") >= F.col("__start")).drop("__start")
+    return records.join(pos, PART, "left").where(
+        F.col("__start").isNull() | (F.col("offset") >= F.col("__start"))).drop("__start")
 
 
-def _counting_batch(spark: SparkSession, progress: LedgerStore, group_id: str | None, out: str,
-                    query_id: str, preview: int, printer: Callable | None):
-    """``foreachBatch`` body shared by the counting jobs: counts first, progress second."""
-    marks_state = HighWaterMarks(progress, query_id, group_id)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            marks = marks_state.before(spark, batch_id)
-            fresh = fresh_records(batch, marks).persist()
-            value_counts = counts.batch_value_counts(
-                fresh.select(F.lit(batch_id).cast("long").alias("batch_id"), decode_utf8("value").alias("value")))
-            write_batch_output(value_counts.drop("batch_id"), out, batch_id)
-            ranges = record_progress(progress, fresh, group_id, query_id, batch_id, marks_state.consecutive)
-            marks_state.advance(batch_id, ranges)
-            if printer is not None:
-                stored = spark.read.parquet(f"{out}/batch_id={batch_id}")
-                print_preview(batch_id, preview_rows(stored, preview), printer)
-            fresh.unpersist()
-        finally:
-            batch.unpersist()
-
-    return process
-
-
-def _run_counting(spark: SparkSession, records: DataFrame, progress: LedgerStore, group_id: str | None,
+def _run_counting(spark: SparkSession, records: DataFrame, ledger: LedgerStore | None, group_id: str | None,
                   out: str, checkpoint: str, trigger: str | None, preview: int, printer: Callable | None,
                   name: str) -> StreamingQuery:
-    process = _counting_batch(spark, progress, group_id, out, checkpoint, preview, printer)
+    """Count each batch's values, then record its ranges in ``ledger`` (if any), then print the first counts."""
+    seen, run = SeenRecords(spark, f"{checkpoint}/seen"), run_name(checkpoint)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        fresh = seen.fresh(batch, batch_id)
+        value_counts = counts.batch_value_counts(
+            fresh.select(F.lit(batch_id).cast("long").alias("batch_id"), decode_utf8("value").alias("value")))
+        path = write_batch_output(value_counts.drop("batch_id"), out, run, batch_id)
+        if ledger is not None:
+            record_ranges(ledger, fresh, group_id, known_new=seen.consecutive)
+        seen.record(fresh, batch_id)
+        if printer is not None:
+            print_preview(batch_id, preview_rows(spark.read.parquet(path), preview), printer)
+
     return _start(records, process, checkpoint, trigger, name)
 
 
+def record_ranges(ledger: LedgerStore, records: DataFrame, group_id: str | None, known_new: bool = False) -> None:
+    """Append the batch's offset ranges, one per partition, to the group's ledger, once.
+
+    ``known_new`` skips the check for rows that an earlier attempt of the batch stored.
+    """
+    ranges = counts.batch_offset_ranges(records.withColumn("batch_id", F.lit(0).cast("long"))).drop("batch_id")
+    rows = ranges.withColumn("group_id", F.lit(group_id).cast("string"))
+    if known_new:
+        ledger.write_new(rows.select(*LEDGER_COLUMNS))
+    else:
+        ledger.append(rows, among=F.col("group_id") == F.lit(group_id))
+
+
 def resumable_value_counts(spark: SparkSession, stream: DataFrame, ledger: LedgerStore, partitions: DataFrame,
                            group_id: str, topics: Sequence[str], out: str, checkpoint: str, *,
                            mode: str = "replay", start_from: str = "latest", trigger: str | None = "5 seconds",
                            preview: int = 10, printer: Callable | None = print) -> StreamingQuery:
     """The main job.  Start positions come from the ledger before the log is read.
 
-    Each micro-batch writes its value counts to ``out/batch_id=<id>`` first,
-    then appends its offset ranges (group, topic, partition, from, end, batch
-    id, query id) to the ledger, then prints its first ``preview`` counts.
+    Each micro-batch writes its value counts to ``out/run=<run>/batch_id=<id>``
+    first, then appends its offset ranges (group, topic, partition, from, end)
+    to the ledger, then prints its first ``preview`` counts.
     Ledger write errors propagate and stop the query.  A restart with the same
     checkpoint continues after the last finished batch; the positions used at
     the first start are kept beside the checkpoint and recorded in the ledger as
@@ -156,7 +158,7 @@ def resumable_value_counts(spark: SparkSession, stream: DataFrame, ledger: Ledge
     """
     positions = saved_positions(
         spark, checkpoint, lambda: job_start_positions(ledger.read(), partitions, group_id, topics, mode, start_from),
-        lambda pos: record_start(ledger, pos, group_id, checkpoint))
+        lambda pos: record_start(ledger, pos, group_id))
     records = _seek(select_topics(stream, topics), positions)
     return _run_counting(spark, records, ledger, group_id, out, checkpoint, trigger, preview, printer,
                          f"resumable_value_counts_{group_id}")
@@ -173,7 +175,9 @@ def positions_document(positions: DataFrame) -> dict[str, dict[int, int]]:
 def kafka_resume_stream(spark: SparkSession, bootstrap_servers: str, ledger: LedgerStore, partitions: DataFrame,
                         group_id: str, topics: Sequence[str], checkpoint: str, mode: str = "replay",
                         start_from: str = "latest", max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """A Kafka stream assigned to the group's partitions, each starting at its resume position.
+    """A Kafka stream of the group's topics, each partition starting at its resume position.
+
+    Partitions that appear later are read from their beginning.
 
     The positions are the ones saved beside ``checkpoint`` (computed from the
     ledger on the first start), so the same ``checkpoint`` must be passed to
@@ -181,8 +185,8 @@ def kafka_resume_stream(spark: SparkSession, bootstrap_servers: str, ledger: Led
     """
     positions = saved_positions(
         spark, checkpoint, lambda: job_start_positions(ledger.read(), partitions, group_id, topics, mode, start_from),
-        lambda pos: record_start(ledger, pos, group_id, checkpoint))
-    return kafka_stream(spark, kafka_options(bootstrap_servers, starting_offsets=positions_document(positions),
+        lambda pos: record_start(ledger, pos, group_id))
+    return kafka_stream(spark, kafka_options(bootstrap_servers, topics=topics, starting_offsets=positions_document(positions),
                                              max_offsets_per_trigger=max_offsets_per_trigger))
 
 
@@ -191,13 +195,13 @@ def simple_value_counts(spark: SparkSession, stream: DataFrame, partitions: Data
                         preview: int = 10, printer: Callable | None = print) -> StreamingQuery:
     """Count records per whole value in each micro-batch with no ledger.
 
-    No position is saved anywhere but in ``checkpoint``; give a new checkpoint
-    folder on every start, and the job begins again at ``start`` (``latest``:
-    the log end of the partition snapshot, ``earliest``: everything).
+    No position outlives a start: each one gets its own folder under
+    ``checkpoint`` and begins again at ``start`` (``latest``: the log end of the
+    partition snapshot, ``earliest``: everything).
     """
     records = subscribe(stream, topics, start, partitions)
-    progress = LedgerStore(spark, f"{checkpoint}/progress")
-    return _run_counting(spark, records, progress, None, out, checkpoint, trigger, preview, printer,
+    checkpoint = f"{checkpoint}/start-{uuid.uuid4().hex[:12]}"
+    return _run_counting(spark, records, None, None, out, checkpoint, trigger, preview, printer,
                          "simple_value_counts")
 
 
@@ -211,22 +215,18 @@ def deliver_once(spark: SparkSession, stream: DataFrame, target: str, checkpoint
                  name: str = "deliver_once", partition_by: Sequence[str] = ("topic",)) -> StreamingQuery:
     """Write each record of the stream to ``target`` once, optionally transformed.
 
-    Re-deliveries are dropped by the per-partition high-water marks of the
-    query's progress ledger (under the checkpoint), and each batch writes its
-    own folder ``target/batch_id=<n>``, rewritten whole if the batch runs
-    again; so no batch reads the target, and a batch costs its own size.
-    Reading ``target`` gives the whole table, with ``batch_id`` as a column.
+    Re-deliveries are dropped (see :mod:`tidemark.streaming.batches`), and each
+    batch writes its own folder ``target/run=<run>/batch_id=<n>``, rewritten whole
+    if the batch runs again; so no batch reads the target, and a batch costs its
+    own size.  Reading ``target`` gives the whole table; name the columns' types,
+    or Spark takes numeric topic names for numbers.
     """
-    progress = LedgerStore(spark, f"{checkpoint}/progress")
-    marks_state = HighWaterMarks(progress, checkpoint)
+    seen, run = SeenRecords(spark, f"{checkpoint}/seen"), run_name(checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = fresh_records(batch, marks_state.before(spark, batch_id)).persist()
-        rows = transform(fresh) if transform else fresh
-        rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{target}/batch_id={batch_id}")
-        ranges = record_progress(progress, fresh, None, checkpoint, batch_id, marks_state.consecutive)
-        marks_state.advance(batch_id, ranges)
-        fresh.unpersist()
+        fresh = seen.fresh(batch, batch_id)
+        write_batch_output(transform(fresh) if transform else fresh, target, run, batch_id, tuple(partition_by))
+        seen.record(fresh, batch_id)
 
     return _start(stream, process, checkpoint, trigger, name)
 
@@ -259,34 +259,30 @@ def running_value_counts(spark: SparkSession, stream: DataFrame, totals: str, ch
     batches on top, so a batch costs what it counted.  Re-running a batch
     rewrites its own counts only; totals survive restarts with the table.
     """
-    progress = LedgerStore(spark, f"{checkpoint}/progress")
+    seen = SeenRecords(spark, f"{checkpoint}/seen")
     table = running_totals(spark, totals, compact_every)
-    marks_state = HighWaterMarks(progress, checkpoint)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        marks = marks_state.before(spark, batch_id)
-        fresh = fresh_records(batch, marks).persist()
+        fresh = seen.fresh(batch, batch_id)
         table.write_batch(fresh.groupBy("topic", decode_utf8("value").alias("value"))
                           .agg(F.count(F.lit(1)).alias("n")), batch_id)
-        ranges = record_progress(progress, fresh, None, checkpoint, batch_id, marks_state.consecutive)
-        marks_state.advance(batch_id, ranges)
-        fresh.unpersist()
+        seen.record(fresh, batch_id)
 
     return _start(stream, process, checkpoint, trigger, "running_value_counts")
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
-    """Merge for a compacted view: the record with the largest offset per (partition, key),
-    with keys whose latest record is a tombstone removed."""
-    latest = (rows.groupBy("partition", "key").agg(F.max(F.struct("offset", "value", "timestamp")).alias("r"))
+    """Merge for a compacted view: the record with the largest offset per (partition, key).
+
+    Tombstones stay, or an older record that arrives later would bring a deleted key back."""
+    return (rows.groupBy("partition", "key").agg(F.max(F.struct("offset", "value", "timestamp")).alias("r"))
               .select("partition", "key", F.col("r.value").alias("value"), F.col("r.offset").alias("offset"),
                       F.col("r.timestamp").alias("timestamp")))
-    return latest.where(F.col("value").isNotNull())
 
 
 def compacted_view_table(spark: SparkSession, view: str, compact_every: int = 20) -> CompactingTable:
     """The view table of :func:`compacted_view` under ``view``."""
-    return CompactingTable(spark, view, latest_per_key, compact_every)
+    return CompactingTable(spark, view, latest_per_key, compact_every, visible=F.col("value").isNotNull())
 
 
 def compacted_view(spark: SparkSession, stream: DataFrame, topic: str, view: str, checkpoint: str, *,
@@ -298,21 +294,17 @@ def compacted_view(spark: SparkSession, stream: DataFrame, topic: str, view: str
     periodic compaction keep, per key, the record with the largest offset and
     drop keys whose latest record is a tombstone.
     """
-    progress = LedgerStore(spark, f"{checkpoint}/progress")
+    seen = SeenRecords(spark, f"{checkpoint}/seen")
     table = compacted_view_table(spark, view, compact_every)
-    marks_state = HighWaterMarks(progress, checkpoint)
     keyed = stream.where((F.col("topic") == F.lit(topic)) & F.col("key").isNotNull())
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        marks = marks_state.before(spark, batch_id)
-        fresh = fresh_records(batch, marks).persist()
+        fresh = seen.fresh(batch, batch_id)
         latest = (fresh.groupBy("partition", "key").agg(F.max(F.struct("offset", "value", "timestamp")).alias("r"))
                   .select("partition", "key", F.col("r.value").alias("value"), F.col("r.offset").alias("offset"),
                           F.col("r.timestamp").alias("timestamp")))
         table.write_batch(latest, batch_id)
-        ranges = record_progress(progress, fresh, None, checkpoint, batch_id, marks_state.consecutive)
-        marks_state.advance(batch_id, ranges)
-        fresh.unpersist()
+        seen.record(fresh, batch_id)
 
     return _start(keyed, process, checkpoint, trigger, "compacted_view")
 
