@@ -25,11 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.session import materialize
+from tidemark.sources.tables import checked_broadcast
 
 END = "\r\n\r\n"
 LEVEL = 1
 #: Payloads shorter than this are always stored.
 LEAST_REVISIT = 1000
+#: Most records whose places are sent to every executor when archives are read.
+MOST_BROADCAST = 1_000_000
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
 
 
@@ -46,6 +49,7 @@ def page_records(pages: DataFrame, fetched: str) -> DataFrame:
     revisits = sized.where(F.col("bytes") >= LEAST_REVISIT).groupBy("digest", "bytes").agg(
         F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
     revisits = sized.join(revisits, ["digest", "bytes"]).where("page_id <> refers_to").select("page_id", "refers_to")
+    revisits = checked_broadcast(materialize(revisits))
     rows = pages.select("page_id", "url", html.alias("html"), F.octet_length(html).alias("bytes"), F.sha1(html).alias(
         "digest")).join(revisits, "page_id", "left")
     again = F.col("refers_to").isNotNull()
@@ -195,8 +199,10 @@ def read_records(target: str, spark) -> DataFrame:
     Returns page_id, url, record_type, payload_bytes, payload_digest, refers_to
     and payload (null for revisits).  An archive is held in memory while it is read.
     """
-    places = spark.read.parquet(f"{target}/index").groupBy("archive").agg(
-        F.collect_list(F.struct("offset", "length")).alias("places"))
+    index = spark.read.parquet(f"{target}/index")
+    places = index.groupBy("archive").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
+    if index.count() <= MOST_BROADCAST:  # 16 bytes each; beyond that, the archives meet their index in a shuffle
+        places = F.broadcast(places)
     files = spark.read.format("binaryFile").load(f"{target}/records").select(F.col("archive").cast("string"), "content")
     return files.join(places, "archive").select("content", "places").mapInArrow(
         _read_rows, "page_id long, url string, record_type string, payload_bytes long, payload_digest string, "
