@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tests.conftest import spark_rows
 from tidemark.functions.scan import count_lookup, next_value, prefix_aggregate
 from tidemark.operators import counts, ledger, log_health, records
+from tidemark.plans import log_reports
 from tidemark.schemas import WIRE
 from tidemark.sources.topics import kafka_options, read_from_offsets
 
@@ -275,3 +276,12 @@ def test_late_records_match_direct(spark, shifts, width):
         if prior and max(prior) - s > 3600:
             want[(p, o)] = (max(prior) - s) * 1_000_000
     assert got == want
+
+
+def test_numeric_topic_names_stay_text(spark, tmp_path):
+    at = dt.datetime(2026, 2, 1)
+    spark.createDataFrame([(b"k", b"v", "007", 0, 1, at, 0)], WIRE).write.parquet(str(tmp_path / "topic_log.parquet"))
+    spark.createDataFrame([("008", 0, 0, 9, at)], "topic string, partition int, log_start_offset long, log_end_offset long, "
+                          "snapshot_at timestamp").write.parquet(str(tmp_path / "partition_offsets.parquet"))
+    assert [r["topic"] for r in log_reports.dedupe_log(spark, str(tmp_path)).collect()] == ["007"]
+    assert {r["topic"] for r in log_reports.validate_records(spark, str(tmp_path)).collect()} <= {"007"}

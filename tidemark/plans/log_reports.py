@@ -209,7 +209,7 @@ def dedupe_log(spark: SparkSession, folder: str, out: str | None = None) -> Data
     out = out or new_run_dir(spark, "dedupe_log") + "/topic_log_clean"
     clean = records.distinct_records(_log(spark, folder))
     clean.write.mode("errorifexists").partitionBy("topic").parquet(out)
-    return spark.read.parquet(out).select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+    return spark.read.schema(clean.schema).parquet(out).select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
 def validate_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -223,8 +223,7 @@ def validate_records(spark: SparkSession, folder: str, out: str | None = None) -
     quarantine = f"{out}/records/valid=false"
     if not path_exists(spark, quarantine):
         return spark.createDataFrame([], "topic string, partition int, offset bigint, reason string")
-    return log_health.invalid_records(spark.read.option("basePath", f"{out}/records/valid=false")
-                                      .parquet(quarantine))
+    return log_health.invalid_records(spark.read.schema(checked.schema).option("basePath", quarantine).parquet(quarantine))
 
 
 TOPIC_READ_FROM_OFFSETS_SQL = """
