@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from datetime import datetime, timezone
+from datetime import date, datetime, time, timezone
 
 import pandas as pd
 import pytest
@@ -60,6 +60,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, date):  # pandas has no date type: DuckDB's dates arrive as midnights
+        return datetime.combine(v, time())
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, float):

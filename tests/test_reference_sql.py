@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import duckdb_rows, spark_rows
-from tidemark.plans import events_view, ledger_reports, log_reports
+from tidemark.plans import events_view, ledger_reports, log_reports, timed_ledger_reports
 
-MODULES = [log_reports, ledger_reports, events_view]
+MODULES = [log_reports, ledger_reports, timed_ledger_reports, events_view]
 
 
 def _pairs():

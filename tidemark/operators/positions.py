@@ -103,3 +103,19 @@ def subscription_drift(groups: DataFrame, ledger: DataFrame, partitions: DataFra
               .when(F.col("progress") & F.col("has_settings").isNull(), "no_settings")
               .when(F.col("progress") & F.col("configured").isNull(), "unsubscribed"))
     return both.select("group_id", "topic", status.alias("status")).where(F.col("status").isNotNull())
+
+
+def ranges_between(log: DataFrame, start: str, end: str) -> DataFrame:
+    """Each partition's offsets from the moment ``start`` until the moment ``end``, both UTC.
+
+    A moment's offset is the smallest one whose record time is at or after it,
+    or the partition's end where no record is that late.  Returns topic,
+    partition, from_offset (inclusive) and end_offset (exclusive); a partition
+    without offsets between the two moments has no row.
+    """
+    def offset_at(moment: str):
+        at = F.lit(moment + "+00:00").cast("timestamp")
+        return F.coalesce(F.min(F.when(F.col("timestamp") >= at, F.col("offset"))), F.max("offset") + 1)
+
+    return log.groupBy("topic", "partition").agg(
+        offset_at(start).alias("from_offset"), offset_at(end).alias("end_offset")).where("from_offset < end_offset")

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import MICROS_PER_DAY
 from tidemark.operators import coverage, ledger, positions
-from tidemark.operators.counts import batch_offset_ranges
+from tidemark.operators.counts import batch_offset_ranges, topic_value_counts
 from tidemark.operators.records import distinct_records, with_batch_id
-from tidemark.session import new_run_dir
+from tidemark.session import materialize, new_run_dir
 from tidemark.sources.ledger import LedgerStore
-from tidemark.sources.store import VersionedTable
-from tidemark.sources.tables import load
+from tidemark.sources.store import VersionedTable, path_exists
+from tidemark.sources.tables import checked_broadcast, load
+from tidemark.sources.topics import read_from_offsets
 
 
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,3 +362,26 @@ def ledger_append(spark: SparkSession, folder: str, group_id: str = "status-coun
     appended = spark.read.parquet(staged + "/rows")
     target.write_new(appended)
     return appended
+
+
+def backfill_value_counts(spark: SparkSession, folder: str, start: str = "2026-02-10 00:00:00",
+                          end: str = "2026-02-17 00:00:00", group_id: str = "backfill",
+                          run: str | None = None) -> DataFrame:
+    """Recount the values logged between two UTC moments and record the reprocessed ranges in a ledger.
+
+    Returns topic, value and n.  The counts are written before the ledger rows.
+    Repeating the backfill with the same ``run`` folder counts and records nothing again.
+    """
+    run = run or new_run_dir(spark, "backfill_value_counts")
+    log = load(spark, folder, "topic_log")
+    done = f"{run}/counts/{group_id} {start} {end}".replace(":", "")
+    if not path_exists(spark, f"{done}/_SUCCESS"):
+        ranges = materialize(positions.ranges_between(log, start, end))
+        backlog = read_from_offsets(log, ranges.withColumnRenamed("from_offset", "start_offset"))
+        ends = checked_broadcast(ranges.select("topic", "partition", "end_offset"))
+        records = backlog.join(ends, ["topic", "partition"]).where(F.col("offset") < F.col("end_offset"))
+        ranges.write.mode("overwrite").parquet(f"{done} ranges")
+        topic_value_counts(records).write.mode("overwrite").parquet(done)
+    LedgerStore(spark, f"{run}/ledger").append(
+        spark.read.parquet(f"{done} ranges").withColumn("group_id", F.lit(group_id)))
+    return spark.read.parquet(done)

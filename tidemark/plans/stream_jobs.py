@@ -19,9 +19,10 @@ from tidemark.session import new_run_dir
 from tidemark.sources import publish as publishing
 from tidemark.sources.ledger import LedgerStore
 from tidemark.sources.store import path_exists
-from tidemark.sources.tables import load, table_path
+from tidemark.sources.tables import checked_broadcast, load, table_path
 from tidemark.sources.topics import FileTopic, select_topics, subscribe
 from tidemark.streaming import jobs
+from tidemark.streaming.batches import run_name
 
 WIRE_COLUMNS = [c.split()[0] for c in WIRE.split(", ")]
 
@@ -64,6 +65,33 @@ def resumable_value_counts_next(spark: SparkSession, folder: str, group_id: str
     return resumable_value_counts(spark, folder, group_id, topics, "next", run)
 
 
+def restart_value_counts(spark: SparkSession, folder: str, group_id: str = "restart-check",
+                         run: str | None = None) -> DataFrame:
+    """Rehearse a restart of the main job that has only its five-column ledger to go by.
+
+    Run 1 reads the log as it stood at the partition snapshot; run 2 has lost
+    the checkpoint, and meanwhile records and partitions have been added.  Both
+    write to one output.  Returns run, value and n: every record counts once.
+    """
+    run = run or new_run_dir(spark, "restart_value_counts")
+    log, parts = _stream(spark, folder), load(spark, folder, "partition_offsets")
+    topics = [r["topic"] for r in load(spark, folder, "topic_log").select("topic").distinct().collect()]
+    ends = checked_broadcast(parts.where("log_end_offset > log_start_offset").select(
+        "topic", "partition", "log_end_offset").distinct())
+    snapshot = log.join(ends, ["topic", "partition"]).where("offset < log_end_offset").select(*WIRE_COLUMNS)
+    ledger, runs = LedgerStore(spark, f"{run}/ledger"), []
+    for number, stream in enumerate((snapshot, log), 1):
+        checkpoint = f"{run}/checkpoint-{number}"
+        jobs.resumable_value_counts(  # without a partition list, only the ledger gives start positions
+            spark, stream, ledger, parts.limit(0), group_id, topics, f"{run}/counts", checkpoint, mode="next",
+            start_from="earliest", trigger=None).awaitTermination()
+        runs.append((run_name(checkpoint), number))
+    names = F.broadcast(spark.createDataFrame(runs, "name string, number int"))
+    counts = _read_or_empty(spark, f"{run}/counts", f"run string, {VALUE_COUNT}")
+    return counts.join(names, F.col("run") == F.col("name")).groupBy(F.col("number").alias("run"), "value").agg(
+        F.sum("n").alias("n"))
+
+
 def simple_value_counts(spark: SparkSession, folder: str,
                         topics: tuple[str, ...] = ("sensor.status", "web.actions"), start: str = "earliest",
                         run: str | None = None) -> DataFrame:
