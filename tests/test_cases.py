@@ -14,6 +14,7 @@ from tidemark.functions.scan import count_lookup, next_value, prefix_aggregate
 from tidemark.operators import counts, ledger, log_health, records
 from tidemark.plans import log_reports
 from tidemark.schemas import WIRE
+from tidemark.sources.publish import publish
 from tidemark.sources.topics import kafka_options, read_from_offsets
 
 T0 = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
@@ -285,3 +286,19 @@ def test_numeric_topic_names_stay_text(spark, tmp_path):
                           "snapshot_at timestamp").write.parquet(str(tmp_path / "partition_offsets.parquet"))
     assert [r["topic"] for r in log_reports.dedupe_log(spark, str(tmp_path)).collect()] == ["007"]
     assert {r["topic"] for r in log_reports.validate_records(spark, str(tmp_path)).collect()} <= {"007"}
+
+
+def test_publish_again_repeats_no_quarantine_row(spark, tmp_path):
+    at = dt.datetime(2026, 2, 1)
+    requests = spark.createDataFrame(  # made-up requests with sparse ids; the last names no topic
+        [(i * 10**9, "t", None, "v", at) for i in range(40)] + [(7, None, None, "v", at)],
+        "request_id long, topic string, key string, value string, requested_at timestamp")
+    parts = spark.createDataFrame([("t", 0, 0, 5), ("t", 1, 0, 0)],
+                                  "topic string, partition int, log_start_offset long, log_end_offset long")
+    log = spark.createDataFrame([], WIRE)
+    for _ in range(2):
+        out = publish(spark, requests, log, parts, f"{tmp_path}/topic", f"{tmp_path}/quarantine", width=4).collect()
+        for partition, end in ((0, 5), (1, 0)):
+            offsets = sorted(r["offset"] for r in out if r["partition"] == partition)
+            assert offsets == list(range(end, end + len(offsets)))
+        assert len(out) == 40 and spark.read.parquet(f"{tmp_path}/quarantine").count() == 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import ledger_reports, log_reports
+from tidemark.plans import ledger_reports, log_reports, sketch_reports
 
 
 def _plan(df) -> str:
@@ -30,3 +30,21 @@ def test_scans_use_growing_frames_only(spark, sf001):
     for df in (log_reports.log_offset_gaps(spark, sf001), log_reports.late_records(spark, sf001),
                ledger_reports.pending_records(spark, sf001)):
         assert "unboundedfollowing" not in _plan(df).lower()
+
+
+def test_reports_on_sizes_shuffle_no_payload(spark, sf001):
+    for df in (log_reports.hourly_topic_throughput(spark, sf001), log_reports.partition_stats(spark, sf001),
+               sketch_reports.value_size_quantiles(spark, sf001)):
+        keys = [line for line in _plan(df).splitlines() if "hashpartitioning" in line or "HashAggregate" in line]
+        assert keys and not any("value#" in line.replace("isnotnull(value#", "") for line in keys)
+
+
+def test_scan_joins_its_carry_without_another_record_shuffle(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = _plan(log_reports.log_offset_gaps(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    join = plan[plan.index("SortMergeJoin"):]
+    assert "Exchange" not in join[:join.index("Window")]  # the join's left side is the window's own output

@@ -108,3 +108,15 @@ def test_forecast_shape(spark, sf001):
     topics = {r["topic"] for r in rows}
     assert all(sum(1 for r in rows if r["topic"] == t) == 24 for t in topics)
     assert all(r["forecast_records"] >= 0 for r in rows)
+
+
+@pytest.mark.parametrize("ahead_days", [42, 365_000])
+def test_forecast_survives_a_wrong_clock(spark, sf001, ahead_days):
+    log = load(spark, sf001, "topic_log").where("topic = 'sensor.status'")
+    stray = log.where("partition = 0").limit(1).selectExpr(  # made up: one record from a producer with a wrong clock
+        "key", "value", "topic", "partition", "9000000000L AS offset",
+        f"timestamp_micros(unix_micros(timestamp) + {ahead_days * brute.DAY_US}L) AS timestamp", "timestampType")
+    usual, shifted = (sorted((r["h"], r["forecast_records"]) for r in forecast.throughput_forecast(d).selectExpr(
+        "unix_micros(hour) AS h", "forecast_records").collect()) for d in (log, log.unionByName(stray)))
+    assert [h for h, _ in usual] == [h for h, _ in shifted]
+    assert [n for _, n in shifted] == pytest.approx([n for _, n in usual], abs=0.01)

@@ -30,9 +30,8 @@ from tidemark.functions.time import floor_div
 from tidemark.session import materialize
 
 #: Order values per bucket.  Offsets are dense-ish, so one bucket holds up to
-#: about a quarter of a million records: a partition holding a third of a
-#: 12-million-record log spreads over 15 even window tasks (measured), while a
-#: partition of 10^10 offsets still needs only ~40,000 bucket summaries.
+#: about a quarter of a million records, while a partition of 10^10 offsets
+#: needs only ~40,000 bucket summaries.
 DEFAULT_WIDTH = 1 << 18
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
@@ -56,14 +55,15 @@ def _combine(how: str, inner: Column, carry: Column) -> Column:
 
 def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: str,
                      specs: Sequence[tuple], *, inclusive: bool = False, reverse: bool = False,
-                     width: int = DEFAULT_WIDTH) -> DataFrame:
+                     width: int = DEFAULT_WIDTH, null_keys: Sequence[str] = ()) -> DataFrame:
     """Add one column per spec ``(out, how, value[, frame])``.
 
     ``out`` is ``how`` (``sum``, ``max`` or ``min``) of ``value`` over the rows of
     the same ``keys`` selected by ``frame`` relative to this row's ``order``
     (see :data:`FRAMES`).  Specs without a frame take it from ``inclusive``
     and ``reverse``.  Null when no row qualifies, except that sums start at 0.
-    All specs share one shuffle of the input.
+    All specs share one shuffle of the input.  Name the keys that may be null in
+    ``null_keys``: comparing them costs the join its share of that shuffle.
     """
     keys = list(keys)
     default = ("from" if inclusive else "after") if reverse else ("upto" if inclusive else "before")
@@ -92,7 +92,8 @@ def prefix_aggregate(df: DataFrame, keys: Sequence[str], order: str,
         *[_AGG[how](f"{out}__bucket").over(up if frame in ("before", "upto") else down).alias(f"{out}__carry")
           for out, how, _, frame in specs])
 
-    cond = [F.col(k).eqNullSafe(F.col(a)) for k, a in key_alias.items()] + [F.col(bucket) == F.col("__b")]
+    cond = [F.col(k).eqNullSafe(F.col(a)) if k in null_keys else F.col(k) == F.col(a) for k, a in key_alias.items()]
+    cond.append(F.col(bucket) == F.col("__b"))
     joined = base.join(summary, on=cond, how="left")
     out_cols = [_combine(how, F.col(f"{out}__inner"), F.col(f"{out}__carry")).alias(out) for out, how, _, _ in specs]
     return joined.select(*[F.col(c) for c in df.columns], *out_cols)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import byte_length, decode_utf8, fold_value
 from tidemark.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, truncate_micros
 from tidemark.operators.records import distinct_records, with_batch_id
+from tidemark.schemas import RECORD_ID
 
 
 def batch_value_counts(records: DataFrame) -> DataFrame:
@@ -93,10 +94,11 @@ def hourly_value_counts(log: DataFrame) -> DataFrame:
 
 def hourly_topic_throughput(log: DataFrame) -> DataFrame:
     """Records, key plus value bytes and distinct non-null keys per topic and hour."""
-    recs = distinct_records(log, "key", "value", "timestamp")
+    recs = distinct_records(log.select(
+        *RECORD_ID, "key", "timestamp", (byte_length("key") + byte_length("value")).alias("bytes")))
     return (recs.groupBy("topic", truncate_micros(epoch_micros("timestamp"), MICROS_PER_HOUR).alias("hour"))
             .agg(F.count(F.lit(1)).alias("records"),
-                 F.sum(byte_length("key") + byte_length("value")).alias("bytes"),
+                 F.sum("bytes").alias("bytes"),
                  F.count_distinct("key").alias("keys")))
 
 

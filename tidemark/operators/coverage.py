@@ -133,9 +133,11 @@ def value_counts_in_ranges(ranges: DataFrame, log: DataFrame, width: int = DEFAU
     stretches between its two boundaries.  Ranges may overlap; no record is
     compared with a range that does not contain it.
     """
-    bounds = (ranges.select(*PART, F.col("from_offset").alias("x"))
-              .unionByName(ranges.select(*PART, F.col("end_offset").alias("x"))).distinct())
-    numbered = prefix_aggregate(bounds, PART, "x", [("k", "sum", F.lit(1))], inclusive=True, width=width)
+    ranges = materialize(ranges)
+    ends = (ranges.select(*PART, F.col("from_offset").alias("x"))
+            .unionByName(ranges.select(*PART, F.col("end_offset").alias("x"))).distinct())
+    numbered = materialize(prefix_aggregate(ends, PART, "x", [("k", "sum", F.lit(1))], inclusive=True, width=width))
+    bounds = numbered.select(*PART, "x")
     parts = ranges.select(*PART).distinct()
     recs = distinct_records(log, "value").join(parts, PART, "left_semi")
     tagged = prefix_aggregate(
@@ -173,8 +175,8 @@ def catch_up_plan(ledger: DataFrame, log: DataFrame, group_id: str, max_offsets:
     batches = batches.select("topic", "partition", F.col("batch_index").cast("int").alias("batch_index"),
                              (F.col("start") + F.col("batch_index") * m).alias("from_offset"),
                              F.least(F.col("start") + (F.col("batch_index") + 1) * m, F.col("end")).alias("end_offset"))
-    recs = record_offsets(log).join(bounds.select("topic", "partition", "start", "end"), ["topic", "partition"])
-    recs = recs.where((F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("end")))
+    recs = log.select(*PART, "offset").join(bounds.select(*PART, "start", "end"), PART)
+    recs = recs.where((F.col("offset") >= F.col("start")) & (F.col("offset") < F.col("end"))).distinct()
     counts = (recs.groupBy("topic", "partition",
                            F.call_function("div", F.col("offset") - F.col("start"), m).cast("int").alias("batch_index"))
               .agg(F.count(F.lit(1)).alias("records")))

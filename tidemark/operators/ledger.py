@@ -98,7 +98,8 @@ def number_ranges(ranges: DataFrame, keys: Sequence[str] = LEDGER_KEYS, out: str
     prefix count) plus the position among ranges sharing the same start.
     """
     keys = list(keys)
-    before = prefix_aggregate(ranges, keys, "from_offset", [("__before", "sum", F.lit(1))], width=width)
+    before = prefix_aggregate(ranges, keys, "from_offset", [("__before", "sum", F.lit(1))], width=width,
+                              null_keys=["group_id"])
     same_start = Window.partitionBy(*keys, "from_offset").orderBy("end_offset")
     return materialize(before.withColumn(out, (F.col("__before") + F.row_number().over(same_start)).cast("int"))
                        .drop("__before"))

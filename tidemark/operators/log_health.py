@@ -77,11 +77,13 @@ def invalid_records(checked: DataFrame) -> DataFrame:
 def partition_stats(log: DataFrame, partitions: DataFrame) -> DataFrame:
     """Per partition of the snapshot: records, offset bounds, keyless and tombstone counts,
     value bytes and share of the topic's records."""
-    recs = distinct_records(log, "key", "value")
+    recs = distinct_records(log.select(
+        *RECORD_ID, F.col("key").isNull().alias("no_key"), F.col("value").isNull().alias("tombstone"),
+        byte_length("value").alias("value_bytes")))
     per = recs.groupBy(*PART).agg(
         F.count(F.lit(1)).alias("records"), F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
-        F.count_if(F.col("key").isNull()).alias("null_keys"), F.count_if(F.col("value").isNull()).alias("tombstones"),
-        F.sum(byte_length("value")).alias("value_bytes"))
+        F.count_if("no_key").alias("null_keys"), F.count_if("tombstone").alias("tombstones"),
+        F.sum("value_bytes").alias("value_bytes"))
     listed = partitions.select(*PART).distinct()
     stats = listed.join(per, PART, "left").select(
         *PART, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("records",)], "min_offset", "max_offset",

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import byte_length, decode_utf8
 from tidemark.functions.time import MICROS_PER_DAY, batch_id, epoch_micros, utc_day
 from tidemark.operators.records import distinct_records
+from tidemark.schemas import RECORD_ID
 
 #: HLL buckets as a power of two.
 HLL_LG_K = 14
@@ -51,17 +52,17 @@ def batch_distinct_values_approx(log: DataFrame, interval_us: int = MICROS_PER_D
                                         approx_distinct("value", lg_k).alias("approx_values"))
 
 
-def approx_top_values(log: DataFrame, support: float = 0.01, max_items: int = 10_000) -> DataFrame:
+def approx_top_values(log: DataFrame, support: float = 0.01) -> DataFrame:
     """Values making up at least ``support`` of their topic's records, with estimated counts.
 
-    The sketch tracks ``max_items`` candidates per topic, so a count is off by
-    at most ``3.5 / max_items`` of the topic's records (0.035% by default).
+    The sketch tracks ``100 / support`` candidates per topic, so a count is off
+    by at most 3.5% of the support, whatever the support is.
     A value is reported when its estimate reaches three quarters of the
     support, which keeps every value at or above the support and drops every
     value below half of it.
     """
     recs = distinct_records(log, "value").select("topic", decode_utf8("value").alias("value"))
-    k = int(1 / (0.5 * support))
+    k, max_items = int(1 / (0.5 * support)), round(100 / support)
     per_topic = recs.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"),
         F.call_function("approx_top_k", F.col("value"), F.lit(k), F.lit(max_items)).alias("top"))
@@ -73,8 +74,7 @@ def approx_top_values(log: DataFrame, support: float = 0.01, max_items: int = 10
 
 def value_size_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per topic: non-null values and the approximate 50th, 90th and 99th percentile of value bytes."""
-    recs = distinct_records(log, "value").where(F.col("value").isNotNull())
-    sizes = recs.select("topic", byte_length("value").alias("size"))
+    sizes = distinct_records(log.where(F.col("value").isNotNull()).select(*RECORD_ID, byte_length("value").alias("size")))
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     return (sizes.groupBy("topic").agg(F.count(F.lit(1)).alias("values"), q.alias("q"))
             .select("topic", "values", F.col("q")[0].cast("long").alias("p50"),

@@ -4,9 +4,10 @@ Each request names a topic, an optional key and a value (null publishes a
 tombstone).  Keyed requests go to the partition chosen by a hash of the key,
 so one key always lands in one partition; keyless requests spread by a hash of
 the request id.  Offsets continue densely after each partition's current end.
-Numbering is a bucketed prefix count over request ids within each partition,
-so a partition receiving a large share of the requests is still spread over
-many tasks.
+Requests are numbered within slots chosen by a hash of their id, about
+``width`` per slot, after the requests of lower slots; so a partition receiving
+a large share of the requests is still spread over many tasks, however sparse
+the ids are.
 
 Published files carry the ``request_id`` beside the ``WIRE`` columns.  A
 re-run, or a restart after a failed run, skips request ids already present in
@@ -16,7 +17,7 @@ whose files appear together at commit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.scan import DEFAULT_WIDTH, prefix_aggregate
@@ -64,20 +65,24 @@ def assign_offsets(valid: DataFrame, log: DataFrame, partitions: DataFrame, alre
     for e in ends[1:]:
         base = base.unionByName(e)
     base = base.groupBy(*PART).agg(F.max("__end").alias("__base"))
-    numbered = prefix_aggregate(placed, PART, "request_id", [("__rank", "sum", F.lit(1))],
-                                inclusive=True, width=width)
-    return numbered.join(base, PART).withColumn("offset", F.col("__base") + F.col("__rank") - 1) \
-        .drop("__base", "__rank")
+    slots = F.lit(valid.count() // width + 1)
+    numbered = prefix_aggregate(placed.withColumn("__slot", F.pmod(F.xxhash64("request_id"), slots)), PART, "__slot",
+                                [("__before", "sum", F.lit(1))], width=1)
+    rank = F.row_number().over(Window.partitionBy(*PART, "__slot").orderBy("request_id"))
+    return numbered.withColumn("__rank", rank).join(base, PART).withColumn(
+        "offset", F.col("__base") + F.col("__before") + F.col("__rank") - 1).drop("__base", "__before", "__rank", "__slot")
 
 
 def publish(spark: SparkSession, requests: DataFrame, log: DataFrame, partitions: DataFrame,
             topic_dir: str, quarantine: str | None = None, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Append each valid, not yet published request to ``topic_dir``; return every published record.
 
-    Requests with a null or unknown topic go to ``quarantine`` with their reason.
+    Requests with a null or unknown topic go to ``quarantine`` with their reason, once.
     """
     valid, bad = split_requests(requests, partitions)
     if quarantine:
+        if path_exists(spark, f"{quarantine}/_SUCCESS"):
+            bad = bad.join(spark.read.parquet(quarantine).select("request_id"), "request_id", "left_anti")
         bad.write.mode("append").parquet(quarantine)
     already = published(spark, topic_dir)
     if already is not None:
