@@ -79,6 +79,11 @@ def test_chains_keep_order():
     assert [c.tolist() for c in chains] == [[4], [0, 1, 2, 3]]
 
 
+def test_chains_behind_a_long_one():
+    x = np.concatenate([np.arange(0, 200, 8), np.arange(300, 380, 8)])
+    assert sorted(len(c) for c in passages.chain(x, x + 5)) == [10, 25]
+
+
 def test_benchmark_items_exact_and_edited(spark):
     item, other = prose(5, 40), prose(6, 30)
     texts = [" ".join(prose(i, 50)) for i in range(50, 54)]
