@@ -73,6 +73,13 @@ def test_repeated_passages(spark):
     assert all(r.first_word <= 41 and r.last_word >= 109 for r in found.values())
 
 
+def test_passages_a_few_words_apart(spark):
+    one, two = prose(11, 83), prose(12, 123)
+    texts = [" ".join(one + prose(i, 22) + two) for i in (13, 14)]
+    rows = passages.repeated_passages(table(spark, texts)).collect()
+    assert sorted((r.doc_id, r.first_word, r.last_word, r.similarity) for r in rows) == [(1, 0, 83, 1), (1, 105, 228, 1)]
+
+
 def test_chains_keep_order():
     x, y = np.array([0, 10, 20, 30, 15]), np.array([5, 15, 25, 35, 1])
     chains = sorted(passages.chain(x, y), key=len)
