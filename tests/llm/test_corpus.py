@@ -73,6 +73,16 @@ def test_repeated_passages(spark):
     assert all(r.first_word <= 41 and r.last_word >= 109 for r in found.values())
 
 
+def test_passages_with_many_edits(spark):
+    rng, texts = random.Random(15), []
+    for i in range(40):
+        shared = prose(100 + i, 60)
+        texts += [" ".join(prose(200 + i, 60) + shared + prose(300 + i, 60)),
+                  " ".join(prose(400 + i, 60) + edited(shared, rng.sample(range(60), 9)) + prose(500 + i, 60))]
+    found = {r.doc_id for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert found == set(range(1, 80, 2))
+
+
 def test_passages_a_few_words_apart(spark):
     one, two = prose(11, 83), prose(12, 123)
     texts = [" ".join(one + prose(i, 22) + two) for i in (13, 14)]
