@@ -83,6 +83,15 @@ def test_passages_with_many_edits(spark):
     assert found == set(range(1, 80, 2))
 
 
+def test_passage_of_frequent_lines(spark):
+    lines = [prose(600 + i, 20) for i in range(3)]
+    texts = [" ".join(prose(610 + i, 40) + line + prose(620 + i, 40)) for i, line in enumerate(lines)]
+    texts += [" ".join(prose(i, 40) + sum(lines, []) + prose(i + 9, 40)) for i in (630, 631)] + ["the " * 200] * 2
+    found = {(r.doc_id, r.source_id): r for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert (found[4, 3].first_word, found[4, 3].last_word, found[4, 3].similarity) == (40, 100, 1)
+    assert {i for i, _ in found} == {4, 5, 6}
+
+
 def test_passages_a_few_words_apart(spark):
     one, two = prose(11, 83), prose(12, 123)
     texts = [" ".join(one + prose(i, 22) + two) for i in (13, 14)]

@@ -71,6 +71,13 @@ def _hash_spans(sums: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.nda
     return mix((sums[last] - sums[first]) * _power(_INVERSE, len(sums))[first])
 
 
+def hash_runs(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash of each run ``values[first:last]``, the same wherever the run stands."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power(_BASE, len(values)), out=sums[1:])
+    return _hash_spans(sums, first, last)
+
+
 def split_words(texts: pa.Array, stem_bytes: int = 0, bare: bool = False) -> tuple[Words, np.ndarray | None]:
     """Words of each text, and with ``stem_bytes`` also a hash of each word's first bytes.
 
