@@ -208,6 +208,15 @@ def test_lists_apply_as_of_the_fetch(spark):
     assert got == {i: rules for i, (_, _, rules) in enumerate(cases)}
 
 
+def test_rules_keep_the_case_of_paths(spark):
+    day = datetime(2024, 1, 1)
+    entries = spark.createDataFrame([("Site.Example/Private/", "add", day)], "rule string, action string, dated timestamp")
+    captures = spark.createDataFrame([(f"http://SITE.example/{p}/x", day) for p in ("Private", "private")],
+                                     "url string, fetched_at timestamp")
+    assert {r.url: r.rules for r in match_lists(captures, entries).collect()} == {
+        "http://SITE.example/Private/x": ["site.example/Private"], "http://SITE.example/private/x": []}
+
+
 def test_article_without_page_furniture(spark):
     def page(i):
         text = [" ".join(prose(9 * i + j, 12)) for j in range(4)]

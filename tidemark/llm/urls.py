@@ -26,6 +26,13 @@ def rule_keys(url: Column) -> Column:
     return F.when(F.coalesce(host, F.lit("")) == "", F.array().cast("array<string>")).otherwise(F.array_distinct(F.concat(domains, paths)))
 
 
+def _plain_rule(rule: Column) -> Column:
+    """``rule`` as :func:`rule_keys` writes it: the host in lower case, the path's case kept."""
+    parts = F.split(rule, "/")
+    steps = F.filter(F.slice(parts, F.lit(2), F.size(parts)), lambda s: s != "")
+    return F.array_join(F.concat(F.array(F.rtrim(F.lower(parts[0]), F.lit("."))), steps), "/")
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Rows ``(rule, valid_from, valid_until)`` from dated entries ``(rule, action, dated)``.
 
@@ -34,7 +41,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     Entries without a rule, a date or a known action count for nothing.
     """
     clean = entries.where("rule is not null and dated is not null and action in ('add', 'remove')").groupBy(
-        F.rtrim(F.lower("rule"), F.lit("./")).alias("rule"), "dated").agg(F.max("action").alias("action"))
+        _plain_rule(F.col("rule")).alias("rule"), "dated").agg(F.max("action").alias("action"))
     order = Window.partitionBy("rule").orderBy("dated")
     turns = clean.withColumn("before", F.lag("action").over(order)).where(
         "action <> coalesce(before, 'remove')").withColumn("valid_until", F.lead("dated").over(order))
