@@ -19,7 +19,7 @@ misses every bucket with a chance of 6 in 100,000, and less above.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -172,34 +172,24 @@ def _blocks(members: DataFrame) -> DataFrame:
     return inner.unionByName(outer)
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
-                          bands: int = 32, rows: int = 6) -> DataFrame:
-    """Group documents whose shingle sets have a similarity of ``percent`` / 100 or more.
+def linked_components(marked: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Rows ``(id, component)`` of documents linked to one with a smaller id, over one link or several.
 
-    ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
-    Returns one row per input row: doc_id, n_shingles, component_id (smallest
-    doc_id reachable over links, itself included) and kept (doc_id is
-    component_id).  A null or empty text has no shingles and no links.  Rows
-    that repeat a doc_id form one node with the links of all of them.  Rows with
-    a null doc_id link to nothing and are kept, with a null component_id.
+    ``marked`` holds documents with ``doc_id``, sums ``set_a`` and ``set_b`` that are equal for
+    equal sets only, and ``keys``: sets that are alike share at least one.  ``sets_of`` returns the
+    sets, ``(id, items)`` with sorted 64-bit integers, of a table of ``doc_id``.
     """
-    text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketched = materialize(text.mapInArrow(
-        _sketch_rows(shingle_words, bands, rows),
-        "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"))
-    filled = sketched.where("n_shingles > 0 and doc_id is not null")
-    same = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
-    copies = filled.select("doc_id", "set_a", "set_b").join(same, ["set_a", "set_b"]).where(
+    marked = marked.where("doc_id is not null")
+    same = marked.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
+    copies = marked.select("doc_id", "set_a", "set_b").join(same, ["set_a", "set_b"]).where(
         "doc_id <> first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    members = filled.join(same.select(F.col("first").alias("doc_id"), "set_a", "set_b"),
+    members = marked.join(same.select(F.col("first").alias("doc_id"), "set_a", "set_b"),
                           ["doc_id", "set_a", "set_b"]).select(
         F.col("doc_id").alias("id"), F.explode("keys").alias("key"))
     leaders = members.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
     members = materialize(members.join(leaders.drop("last"), "key"))
 
-    wanted = members.select("id").distinct()
-    sets = materialize(text.join(wanted, F.col("doc_id") == F.col("id"), "left_semi").mapInArrow(
-        _set_rows(shingle_words), "id long, items binary"))
+    sets = materialize(sets_of(members.select(F.col("id").alias("doc_id")).distinct()))
     best = members.where("id <> leader").groupBy("id", "leader").count().groupBy("id").agg(
         F.max_by("leader", F.struct("count", -F.col("leader"))).alias("b")).withColumnRenamed("id", "a")
     pairs = (best.join(sets.withColumnRenamed("id", "a"), "a")
@@ -212,8 +202,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     more = (blocks.repartition("key", "outer_block", "inner_block")
             .sortWithinPartitions("key", "outer_block", "inner_block")
             .mapInArrow(_verify_blocks(percent), "a long, b long"))
-    merged = connected_components(
-        so_far.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
+    return connected_components(so_far.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
+                          bands: int = 32, rows: int = 6) -> DataFrame:
+    """Group documents whose shingle sets have a similarity of ``percent`` / 100 or more.
+
+    ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored.
+    Returns one row per input row: doc_id, n_shingles, component_id (smallest
+    doc_id reachable over links, itself included) and kept (doc_id is
+    component_id).  A null or empty text has no shingles and no links.  Rows
+    that repeat a doc_id form one node with the links of all of them.  Rows with
+    a null doc_id link to nothing and are kept, with a null component_id.
+    """
+    text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    sketched = materialize(text.mapInArrow(
+        _sketch_rows(shingle_words, bands, rows),
+        "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>"))
+    merged = linked_components(sketched.where("n_shingles > 0"), lambda wanted: text.join(
+        wanted, "doc_id", "left_semi").mapInArrow(_set_rows(shingle_words), "id long, items binary"), percent)
     return sketched.select("doc_id", "n_shingles").join(
         merged.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
