@@ -33,7 +33,7 @@ def test_prefix_aggregate_matches_direct(spark, rows, width):
     frames = {"before": lambda o, x: x < o, "upto": lambda o, x: x <= o,
               "after": lambda o, x: x > o, "from": lambda o, x: x >= o}
     specs = [(f"{how}_{fr}", how, "v", fr) for how in ("sum", "max", "min") for fr in frames]
-    got = prefix_aggregate(df, ["g"], "o", specs, width=width).collect()
+    got = prefix_aggregate(df, ["g"], "o", specs, width=width, null_keys=["g"]).collect()
     for r in got:
         for out, how, _, fr in specs:
             vals = [v for g, o, v in rows if g == r["g"] and frames[fr](r["o"], o)]

@@ -312,17 +312,16 @@ def test_upsert_jobs_survive_restart(spark, tmp_path):
             stream = FileTopic(topic).stream(spark, max_files_per_trigger=1)
             args = (spark, stream, "t", out, out + "_ckpt") if job is jobs.compacted_view else \
                 (spark, stream, out, out + "_ckpt")
-            extra = {} if job is jobs.clean_topic_stream else {"compact_every": 2}
-            job(*args, **extra).awaitTermination()
+            job(*args).awaitTermination()
 
     run()
     _kv_file(spark, topic, "f2", [(0, 4, "k2", "e"), (1, 1, "k3", "f"), (1, 0, "k1", "c")])
     run()
     run()
     got_view = {(r["partition"], bytes(r["key"])): bytes(r["value"])
-                for r in jobs.compacted_view_table(spark, view).read().collect()}
+                for r in jobs.read_compacted_view(spark, view).collect()}
     assert got_view == {(0, b"k1"): b"d", (0, b"k2"): b"e", (1, b"k1"): b"c", (1, b"k3"): b"f"}
-    got_totals = {r["value"]: r["n"] for r in jobs.running_totals(spark, totals).read().collect()}
+    got_totals = {r["value"]: r["n"] for r in jobs.read_running_totals(spark, totals).collect()}
     assert got_totals == {"a": 1, "b": 1, "c": 1, "d": 1, None: 1, "e": 1, "f": 1}
     assert spark.read.parquet(clean).count() == 7
 
@@ -439,14 +438,37 @@ def test_start_groups_runs_each_group_with_its_settings(spark, tmp_path):
     assert _counts(spark, f"{root}/late/counts") in ({}, {0: {}})
 
 
-def test_compacting_table_merges_reruns_and_compactions(spark, tmp_path):
-    from tidemark.sources.store import CompactingTable
-    table = CompactingTable(spark, str(tmp_path / "totals"), jobs.sum_counts, compact_every=2)
-    rows = "topic string, value string, n long"
-    table.write_batch(spark.createDataFrame([("t", "a", 2), ("t", None, 1)], rows), 0)
-    table.write_batch(spark.createDataFrame([("t", "a", 1)], rows), 1)          # compacts batches 0 and 1
-    table.write_batch(spark.createDataFrame([("t", "b", 5)], rows), 2)
-    table.write_batch(spark.createDataFrame([("t", "b", 5)], rows), 2)          # the same batch run again
-    got = {r["value"]: r["n"] for r in table.read().collect()}
-    assert got == {"a": 3, None: 1, "b": 5}
-    assert table.base.exists()
+def test_no_rows_stay_cached(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    os.makedirs(topic)
+    for i in range(10):
+        _add(spark, topic, f"f{i}", [(0, i, "a"), (0, max(i - 1, 0), "a")])
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    ledger = LedgerStore(spark, str(tmp_path / "ledger"))
+    _run_main(spark, topic, ledger, str(tmp_path / "counts"), str(tmp_path / "ckpt"))
+    assert sum(n for per in _counts(spark, str(tmp_path / "counts")).values() for n in per.values()) == 10
+    for name, job in (("clean", jobs.clean_topic_stream), ("totals", jobs.running_value_counts)):
+        job(spark, FileTopic(topic).stream(spark, max_files_per_trigger=1), str(tmp_path / name),
+            str(tmp_path / f"{name}_ckpt")).awaitTermination()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+    assert jobs.read_running_totals(spark, str(tmp_path / "totals")).collect() == [("t", "a", 10)]
+
+
+def test_start_filter_reaches_the_scan(spark, tmp_path):
+    rows = [("t", 0, 5), ("t", 0, 9), ("t", 1, 7), ("t", 2, 1), ("u", 0, 0)]
+    spark.createDataFrame(rows, "topic string, partition int, offset bigint").write.parquet(str(tmp_path / "log"))
+    starts = spark.createDataFrame([("t", 0, 8), ("t", 1, 7)], "topic string, partition int, start_offset bigint")
+    read = spark.read.parquet(str(tmp_path / "log")).where(jobs.start_filter(starts))
+    assert sorted(map(tuple, read.collect())) == [("t", 0, 9), ("t", 1, 7), ("t", 2, 1), ("u", 0, 0)]
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(offset,7)" in plan[plan.index("PushedFilters"):]
+
+
+def test_console_lines(spark, folder):
+    def text(raw):
+        return "null" if raw is None else brute.decode(raw)
+
+    want = {(r["partition"], r["offset"]): f"offset = {r['offset']}, key = {text(r['key'])}, value = {text(r['value'])}"
+            for r in brute.distinct_records(folder) if r["topic"] == "web.actions"}
+    got = spark_rows(stream_jobs.console_consumer(spark, folder).select("partition", "offset", "line"))
+    assert {(p, o): line for p, o, line in got} == want and len(got) == len(want)

@@ -116,9 +116,7 @@ def running_value_counts(spark: SparkSession, folder: str, run: str | None = Non
     """Stream the topic into running totals per topic and value; return the totals."""
     run = run or new_run_dir(spark, "running_value_counts")
     jobs.running_value_counts(spark, _stream(spark, folder), f"{run}/totals", f"{run}/checkpoint").awaitTermination()
-    totals = jobs.running_totals(spark, f"{run}/totals").read()
-    return (totals if totals is not None else spark.createDataFrame([], "topic string, value string, n bigint")) \
-        .select("topic", "value", "n")
+    return jobs.read_running_totals(spark, f"{run}/totals")
 
 
 def compacted_view_upsert(spark: SparkSession, folder: str, topic: str = "payments.tx",
@@ -126,10 +124,7 @@ def compacted_view_upsert(spark: SparkSession, folder: str, topic: str = "paymen
     """Stream a keyed topic into its compacted view (latest value per partition and key)."""
     run = run or new_run_dir(spark, "compacted_view")
     jobs.compacted_view(spark, _stream(spark, folder), topic, f"{run}/view", f"{run}/checkpoint").awaitTermination()
-    view = jobs.compacted_view_table(spark, f"{run}/view").read()
-    empty = "partition int, key binary, value binary, offset bigint, timestamp timestamp"
-    return (view if view is not None else spark.createDataFrame([], empty)) \
-        .select("partition", "key", "value", "offset", "timestamp")
+    return jobs.read_compacted_view(spark, f"{run}/view")
 
 
 def event_time_window_counts_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:

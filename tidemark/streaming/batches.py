@@ -1,88 +1,44 @@
 """Building blocks for exactly-once micro-batch jobs on Structured Streaming.
 
-A job reads a topic as a stream and handles each micro-batch in
-``foreachBatch``.  Spark's checkpoint records which input a batch covered, and
-may run a batch again after a failure; these helpers keep the job's own
-writes correct under such re-runs and under re-delivered records:
-
-* **identities** (topic, partition, offset) of handled records are stored per
-  batch beside the checkpoint.  A record at or above its partition's highest
-  handled offset is new; only records below it are looked up, among earlier
-  batches and within their offset span.  So a batch in offset order reads no
-  stored identities, and one out of order loses nothing;
-* **outputs** are written per run and batch id (a folder per batch, rewritten
-  whole on a re-run), so neither a re-run nor a later start overwrites others.
-
-The highest offsets hold one row per partition: they stay on the driver between
-consecutive batches and are broadcast after a size check.
+A job drops re-deliveries with the stream's own state (``dropDuplicates`` on
+topic, partition and offset) and handles each micro-batch in ``foreachBatch``.
+Spark's checkpoint records which input a batch covered and what the state held,
+and may run a batch again after a failure; so outputs are written per run and
+batch id, a folder per batch that a re-run rewrites whole.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.schemas import RECORD_ID
-from tidemark.sources.store import path_exists
-
-PART = ["topic", "partition"]
-#: Partitions up to which the highest offsets are broadcast; they are counted on the driver.
-MAX_BROADCAST_MARKS = 1_000_000
-_STORED_ID = "topic string, partition int, offset bigint, batch_id bigint"
-
 
 def run_name(checkpoint: str) -> str:
     """A short name for the query that owns ``checkpoint``, the same across its restarts."""
     return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
 
 
-class SeenRecords:
-    """The records that one query has handled, under ``folder``."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
-        self.batch: int | None = None
-        #: True when the current batch directly follows one this process finished, so
-        #: no earlier attempt of it can have written anything.
-        self.consecutive = False
-        self.marks: dict[tuple[str, int], int] = {}
-
-    def _before(self, batch_id: int) -> DataFrame:
-        if not path_exists(self.spark, self.folder):
-            return self.spark.createDataFrame([], _STORED_ID)
-        return self.spark.read.schema(_STORED_ID).parquet(self.folder).where(F.col("batch_id") < F.lit(batch_id))
-
-    def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's distinct records that no earlier batch has handled, persisted until :meth:`record`."""
-        self.consecutive = self.batch is not None and batch_id == self.batch + 1
-        if not self.consecutive:
-            self.marks = {(r["topic"], r["partition"]): r["m"] for r in
-                          self._before(batch_id).groupBy(*PART).agg(F.max("offset").alias("m")).collect()}
-        records = batch.distinct()
-        if self.marks:
-            marks = self.spark.createDataFrame([(t, p, m) for (t, p), m in self.marks.items()],
-                                               "topic string, partition int, __mark bigint")
-            marks = F.broadcast(marks) if len(self.marks) <= MAX_BROADCAST_MARKS else marks
-            records = records.join(marks, PART, "left").withColumn(
-                "__late", F.coalesce(F.col("offset") <= F.col("__mark"), F.lit(False))).drop("__mark").persist()
-            low, high = records.where("__late").agg(F.min("offset"), F.max("offset")).first()
-            if low is not None:
-                seen = self._before(batch_id).where(F.col("offset").between(low, high)).select(*RECORD_ID)
-                records = records.where("not __late").unionByName(
-                    records.where("__late").join(seen, RECORD_ID, "left_anti").select(*records.columns))
-            records = records.drop("__late")
-        return records.select(*batch.columns).persist()
-
-    def record(self, fresh: DataFrame, batch_id: int) -> None:
-        """Store the handled records' identities; call it after the batch's output is written."""
-        fresh.select(*RECORD_ID).write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
-        for r in fresh.groupBy(*PART).agg(F.max("offset").alias("m")).collect():
-            key = (r["topic"], r["partition"])
-            self.marks[key] = max(self.marks.get(key, r["m"]), r["m"])
-        self.batch = batch_id
-        fresh.unpersist()
+def each_batch(handle: Callable[[DataFrame, int, bool], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps a batch's rows cached while ``handle`` works on them, and no longer.
+
+    ``handle`` also learns whether the batch directly follows one that this
+    process finished, so that no earlier attempt of it can have written anything.
+    """
+    finished: int | None = None
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        nonlocal finished
+        rows = batch.persist()
+        try:
+            handle(rows, batch_id, finished is not None and batch_id == finished + 1)
+        finally:
+            rows.unpersist()
+        finished = batch_id
+
+    return process
 
 
 def write_batch_output(df: DataFrame, folder: str, run: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> str:

@@ -8,7 +8,7 @@
 * :func:`clean_topic_stream` — a decoded record table kept by insert-if-absent,
   so re-deliveries and restarts never duplicate a record.
 * :func:`running_value_counts` — totals per topic and value since the start of
-  the log: per-batch counts folded periodically into a compacted base.
+  the log, held in the stream's state; each batch stores the totals it changed.
 * :func:`compacted_view` — a keyed topic materialised as each key's latest
   value, with tombstones deleting keys.
 * :func:`event_time_window_counts` — counts per one-hour event-time window with
@@ -26,7 +26,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,16 +36,20 @@ from tidemark.operators.ledger import LEDGER_COLUMNS, normalize
 from tidemark.operators.positions import configured_topics
 from tidemark.schemas import RECORD_ID
 from tidemark.sources.ledger import LedgerStore
-from tidemark.sources.store import CompactingTable, path_exists
+from tidemark.sources.store import path_exists
 from tidemark.sources.tables import checked_broadcast
 from tidemark.sources.topics import kafka_options, kafka_stream, select_topics, subscribe
-from tidemark.streaming.batches import SeenRecords, print_preview, preview_rows, run_name, write_batch_output
+from tidemark.streaming.batches import each_batch, preview_rows, print_preview, run_name, write_batch_output
 
 PART = ["topic", "partition"]
+#: Most partitions that a start filter lists one by one.
+MAX_LISTED_PARTITIONS = 1000
 
 
-def _start(frame: DataFrame, process: Callable, checkpoint: str, trigger: str | None, name: str) -> StreamingQuery:
-    writer = frame.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).queryName(name)
+def _start(frame: DataFrame, handle: Callable, checkpoint: str, trigger: str | None, name: str,
+           mode: str = "append") -> StreamingQuery:
+    writer = (frame.writeStream.foreachBatch(each_batch(handle)).outputMode(mode)
+              .option("checkpointLocation", checkpoint).queryName(name))
     writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
     return writer.start()
 
@@ -101,10 +105,24 @@ def record_start(ledger: LedgerStore, positions: DataFrame, group_id: str) -> No
         among=F.col("group_id") == F.lit(group_id))
 
 
+def start_filter(positions: DataFrame) -> Column:
+    """A condition on literals that every record at or after its start meets, so that it can reach a file scan.
+
+    Per topic it asks for the smallest start, or for a partition without one.
+    """
+    if positions.count() > MAX_LISTED_PARTITIONS:
+        return F.lit(True)
+    wanted, known = F.lit(False), []
+    for r in positions.groupBy("topic").agg(F.min("start_offset").alias("first"), F.collect_set("partition").alias("parts")).collect():
+        wanted |= (F.col("topic") == r["topic"]) & ((F.col("offset") >= r["first"]) | ~F.col("partition").isin(r["parts"]))
+        known.append(r["topic"])
+    return wanted | ~F.col("topic").isin(known) if known else F.lit(True)
+
+
 def _seek(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Keep records at or after their partition's start; partitions that appeared later are read whole."""
     pos = checked_broadcast(positions.select(*PART, F.col("start_offset").alias("__start")))
-    return records.join(pos, PART, "left").where(
+    return records.where(start_filter(positions)).join(pos, PART, "left").where(
         F.col("__start").isNull() | (F.col("offset") >= F.col("__start"))).drop("__start")
 
 
@@ -112,20 +130,18 @@ def _run_counting(spark: SparkSession, records: DataFrame, ledger: LedgerStore |
                   out: str, checkpoint: str, trigger: str | None, preview: int, printer: Callable | None,
                   name: str) -> StreamingQuery:
     """Count each batch's values, then record its ranges in ``ledger`` (if any), then print the first counts."""
-    seen, run = SeenRecords(spark, f"{checkpoint}/seen"), run_name(checkpoint)
+    run = run_name(checkpoint)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = seen.fresh(batch, batch_id)
+    def handle(batch: DataFrame, batch_id: int, follows: bool) -> None:
         value_counts = counts.batch_value_counts(
-            fresh.select(F.lit(batch_id).cast("long").alias("batch_id"), decode_utf8("value").alias("value")))
+            batch.select(F.lit(batch_id).cast("long").alias("batch_id"), decode_utf8("value").alias("value")))
         path = write_batch_output(value_counts.drop("batch_id"), out, run, batch_id)
         if ledger is not None:
-            record_ranges(ledger, fresh, group_id, known_new=seen.consecutive)
-        seen.record(fresh, batch_id)
+            record_ranges(ledger, batch, group_id, known_new=follows)
         if printer is not None:
             print_preview(batch_id, preview_rows(spark.read.parquet(path), preview), printer)
 
-    return _start(records, process, checkpoint, trigger, name)
+    return _start(records.dropDuplicates(RECORD_ID), handle, checkpoint, trigger, name)
 
 
 def record_ranges(ledger: LedgerStore, records: DataFrame, group_id: str | None, known_new: bool = False) -> None:
@@ -215,20 +231,18 @@ def deliver_once(spark: SparkSession, stream: DataFrame, target: str, checkpoint
                  name: str = "deliver_once", partition_by: Sequence[str] = ("topic",)) -> StreamingQuery:
     """Write each record of the stream to ``target`` once, optionally transformed.
 
-    Re-deliveries are dropped (see :mod:`tidemark.streaming.batches`), and each
-    batch writes its own folder ``target/run=<run>/batch_id=<n>``, rewritten whole
+    Re-deliveries are dropped by the stream's state, in whatever order records
+    arrive, and each batch writes its own folder ``target/run=<run>/batch_id=<n>``, rewritten whole
     if the batch runs again; so no batch reads the target, and a batch costs its
     own size.  Reading ``target`` gives the whole table; name the columns' types,
     or Spark takes numeric topic names for numbers.
     """
-    seen, run = SeenRecords(spark, f"{checkpoint}/seen"), run_name(checkpoint)
+    run = run_name(checkpoint)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = seen.fresh(batch, batch_id)
-        write_batch_output(transform(fresh) if transform else fresh, target, run, batch_id, tuple(partition_by))
-        seen.record(fresh, batch_id)
+    def handle(batch: DataFrame, batch_id: int, follows: bool) -> None:
+        write_batch_output(transform(batch) if transform else batch, target, run, batch_id, tuple(partition_by))
 
-    return _start(stream, process, checkpoint, trigger, name)
+    return _start(stream.dropDuplicates(RECORD_ID), handle, checkpoint, trigger, name)
 
 
 def clean_topic_stream(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, *,
@@ -239,74 +253,60 @@ def clean_topic_stream(spark: SparkSession, stream: DataFrame, target: str, chec
                         name="clean_topic_stream")
 
 
-def sum_counts(rows: DataFrame) -> DataFrame:
-    """Merge for running totals: add up ``n`` per (topic, value)."""
-    return rows.groupBy("topic", "value").agg(F.sum("n").alias("n"))
-
+def running_value_counts(spark: SparkSession, stream: DataFrame, totals: str, checkpoint: str, *,
+                         trigger: str | None = None) -> StreamingQuery:
+    """Records per topic and whole value since the start of the log.
 
-def running_totals(spark: SparkSession, totals: str, compact_every: int = 20) -> CompactingTable:
-    """The totals table of :func:`running_value_counts` under ``totals``."""
-    return CompactingTable(spark, totals, sum_counts, compact_every)
+    The stream's state holds the totals.  Each batch appends those it changed to
+    ``totals``, so it costs what it counted; :func:`read_running_totals` reads the
+    latest ones.  One ``totals`` folder belongs to one checkpoint.
+    """
+    totals_of = (stream.dropDuplicates(RECORD_ID).groupBy("topic", decode_utf8("value").alias("value"))
+                 .agg(F.count(F.lit(1)).alias("n")))
 
+    def handle(changed: DataFrame, batch_id: int, follows: bool) -> None:
+        write_batch_output(changed, totals, run_name(checkpoint), batch_id)
 
-def running_value_counts(spark: SparkSession, stream: DataFrame, totals: str, checkpoint: str, *,
-                         trigger: str | None = None, compact_every: int = 20) -> StreamingQuery:
-    """Records per topic and whole value since the start of the log, kept under ``totals``.
-
-    Each batch stores only its own counts; every ``compact_every`` batches they
-    are folded into the totals base (see
-    :class:`~tidemark.sources.store.CompactingTable`), and readers add the newer
-    batches on top, so a batch costs what it counted.  Re-running a batch
-    rewrites its own counts only; totals survive restarts with the table.
-    """
-    seen = SeenRecords(spark, f"{checkpoint}/seen")
-    table = running_totals(spark, totals, compact_every)
+    return _start(totals_of, handle, checkpoint, trigger, "running_value_counts", mode="update")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = seen.fresh(batch, batch_id)
-        table.write_batch(fresh.groupBy("topic", decode_utf8("value").alias("value"))
-                          .agg(F.count(F.lit(1)).alias("n")), batch_id)
-        seen.record(fresh, batch_id)
 
-    return _start(stream, process, checkpoint, trigger, "running_value_counts")
+def read_running_totals(spark: SparkSession, totals: str) -> DataFrame:
+    """The latest total (topic, value, n) of every value in the table that :func:`running_value_counts` writes."""
+    if not path_exists(spark, totals):
+        return spark.createDataFrame([], "topic string, value string, n bigint")
+    rows = spark.read.schema("topic string, value string, n bigint, batch_id bigint").parquet(totals)
+    return rows.groupBy("topic", "value").agg(F.max_by("n", "batch_id").alias("n"))
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
-    """Merge for a compacted view: the record with the largest offset per (partition, key).
-
-    Tombstones stay, or an older record that arrives later would bring a deleted key back."""
+    """The record with the largest offset per (partition, key); tombstones count."""
     return (rows.groupBy("partition", "key").agg(F.max(F.struct("offset", "value", "timestamp")).alias("r"))
               .select("partition", "key", F.col("r.value").alias("value"), F.col("r.offset").alias("offset"),
                       F.col("r.timestamp").alias("timestamp")))
 
 
-def compacted_view_table(spark: SparkSession, view: str, compact_every: int = 20) -> CompactingTable:
-    """The view table of :func:`compacted_view` under ``view``."""
-    return CompactingTable(spark, view, latest_per_key, compact_every, visible=F.col("value").isNotNull())
-
-
 def compacted_view(spark: SparkSession, stream: DataFrame, topic: str, view: str, checkpoint: str, *,
-                   trigger: str | None = None, compact_every: int = 20) -> StreamingQuery:
+                   trigger: str | None = None) -> StreamingQuery:
     """Materialise ``topic`` as each (partition, key)'s latest record, deleting keys on tombstones.
 
-    Each batch stores the latest record of every key it saw, tombstones
-    included, so that they delete older values when merged; readers and the
-    periodic compaction keep, per key, the record with the largest offset and
-    drop keys whose latest record is a tombstone.
+    Each batch appends the latest record of every key it saw to ``view``,
+    tombstones included, so that they hide older values that arrive later.
+    Repeated records change nothing; :func:`read_compacted_view` reads the view.
     """
-    seen = SeenRecords(spark, f"{checkpoint}/seen")
-    table = compacted_view_table(spark, view, compact_every)
     keyed = stream.where((F.col("topic") == F.lit(topic)) & F.col("key").isNotNull())
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = seen.fresh(batch, batch_id)
-        latest = (fresh.groupBy("partition", "key").agg(F.max(F.struct("offset", "value", "timestamp")).alias("r"))
-                  .select("partition", "key", F.col("r.value").alias("value"), F.col("r.offset").alias("offset"),
-                          F.col("r.timestamp").alias("timestamp")))
-        table.write_batch(latest, batch_id)
-        seen.record(fresh, batch_id)
+    def handle(batch: DataFrame, batch_id: int, follows: bool) -> None:
+        write_batch_output(latest_per_key(batch), view, run_name(checkpoint), batch_id)
+
+    return _start(keyed, handle, checkpoint, trigger, "compacted_view")
+
 
-    return _start(keyed, process, checkpoint, trigger, "compacted_view")
+def read_compacted_view(spark: SparkSession, view: str) -> DataFrame:
+    """Every live key's latest record (partition, key, value, offset, timestamp) in the table of :func:`compacted_view`."""
+    schema = "partition int, key binary, value binary, offset bigint, timestamp timestamp"
+    if not path_exists(spark, view):
+        return spark.createDataFrame([], schema)
+    return latest_per_key(spark.read.schema(schema).parquet(view)).where("value is not null")
 
 
 def event_time_window_counts(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, *,
