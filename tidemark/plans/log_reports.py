@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import MICROS_PER_DAY, interval_micros
-from tidemark.operators import counts, log_health, records
-from tidemark.session import new_run_dir
+from tidemark.functions.json import parse_object
+from tidemark.functions.text import decode_utf8
+from tidemark.operators import activity, counts, log_health, records, shifts
+from tidemark.session import materialize, new_run_dir
 from tidemark.sources.store import path_exists
 from tidemark.sources.tables import load
 from tidemark.sources.topics import read_from_offsets
@@ -246,3 +248,17 @@ def console_line_records(spark: SparkSession, folder: str, topic: str = "web.act
     """Every distinct record of one topic rendered as ``offset = O, key = K, value = V`` (batch form)."""
     recs = records.distinct_records(_log(spark, folder).where(F.col("topic") == F.lit(topic)))
     return records.format_records(records.decode_records(recs))
+
+
+def volume_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of steady hourly volume per topic; each new stretch is a lasting change."""
+    recs = records.distinct_records(_log(spark, folder), "timestamp").where(activity.has_timestamp())
+    return shifts.volume_shifts(recs.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(F.count("*").alias("n")))
+
+
+def frequent_key_paths(spark: SparkSession, folder: str, topic: str = "web.actions") -> DataFrame:
+    """Sequences of two to four actions that at least 1% of the visitors share."""
+    recs = records.distinct_records(_log(spark, folder).where((F.col("topic") == topic) & F.col("key").isNotNull()),
+                                    "key", "value", "timestamp")
+    acts = recs.select("key", "timestamp", "partition", "offset", parse_object(decode_utf8("value"), ["act"])["act"].alias("act"))
+    return activity.frequent_paths(materialize(acts.where("act is not null")))

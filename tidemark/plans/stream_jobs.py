@@ -127,6 +127,37 @@ def compacted_view_upsert(spark: SparkSession, folder: str, topic: str = "paymen
     return jobs.read_compacted_view(spark, f"{run}/view")
 
 
+def key_sessions(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Stream all topics into sessions of activity per key, 30 minutes apart; return the sessions."""
+    run = run or new_run_dir(spark, "key_sessions")
+    jobs.key_sessions(spark, _stream(spark, folder), f"{run}/pieces", f"{run}/checkpoint").awaitTermination()
+    return jobs.read_key_sessions(spark, f"{run}/pieces")
+
+
+def action_effects(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Stream web actions and statuses; return each action with its key's first status within ten minutes."""
+    run = run or new_run_dir(spark, "action_effects")
+    jobs.action_effects(spark, _stream(spark, folder), f"{run}/tables", f"{run}/checkpoint").awaitTermination()
+    return jobs.read_action_effects(spark, f"{run}/tables")
+
+
+def web_actions_table(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Stream the JSON payloads of web actions into a typed table, faulty ones into a quarantine; return the table."""
+    run = run or new_run_dir(spark, "web_actions_table")
+    jobs.web_actions_table(spark, _stream(spark, folder), f"{run}/actions", f"{run}/checkpoint").awaitTermination()
+    fields = ["partition int", "offset bigint", "timestamp timestamp", "key string", "act string", "page string", "ref string",
+              "ms bigint", "ip string", "trace string", "ua string"]
+    rows = _read_or_empty(spark, f"{run}/actions", ", ".join([*fields, "good boolean"]))
+    return rows.where("good").select(*(f.split()[0] for f in fields))
+
+
+def payment_totals(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Stream payments into totals per account, currency and state; return the totals."""
+    run = run or new_run_dir(spark, "payment_totals")
+    jobs.payment_totals(spark, _stream(spark, folder), f"{run}/tables", f"{run}/checkpoint").awaitTermination()
+    return jobs.read_payment_totals(spark, f"{run}/tables")
+
+
 def event_time_window_counts_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Stream per-hour event-time counts with a one-hour watermark; return the closed windows."""
     run = run or new_run_dir(spark, "event_time_window_counts")

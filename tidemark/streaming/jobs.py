@@ -11,6 +11,10 @@
   the log, held in the stream's state; each batch stores the totals it changed.
 * :func:`compacted_view` — a keyed topic materialised as each key's latest
   value, with tombstones deleting keys.
+* :func:`key_sessions` — sessions of activity per message key.
+* :func:`action_effects` — each action with the status that follows it.
+* :func:`payment_totals` — payments per account, currency and latest state.
+* :func:`web_actions_table` — JSON payloads as typed columns, faulty ones apart.
 * :func:`event_time_window_counts` — counts per one-hour event-time window with
   a watermark; records later than the watermark are dropped.
 * :func:`start_groups` — the main job for every configured consumer group.
@@ -30,8 +34,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.functions.json import parse_object
 from tidemark.functions.text import decode_utf8
-from tidemark.operators import counts
+from tidemark.functions.time import floor_div
+from tidemark.operators import activity, counts, payments
 from tidemark.operators.ledger import LEDGER_COLUMNS, normalize
 from tidemark.operators.positions import configured_topics
 from tidemark.schemas import RECORD_ID
@@ -309,6 +315,128 @@ def read_compacted_view(spark: SparkSession, view: str) -> DataFrame:
     return latest_per_key(spark.read.schema(schema).parquet(view)).where("value is not null")
 
 
+def key_sessions(spark: SparkSession, stream: DataFrame, pieces: str, checkpoint: str, *,
+                 gap_us: int = 30 * activity.MINUTE_US, trigger: str | None = None) -> StreamingQuery:
+    """Sessions of activity per topic and key.
+
+    Each batch appends its own pieces of sessions to ``pieces``;
+    :func:`read_key_sessions` joins them up.  So a session stays open for as long as
+    records arrive for it, and a late record can extend one or join two.
+    """
+    return deliver_once(spark, stream, pieces, checkpoint, transform=lambda batch: activity.session_pieces(batch, gap_us),
+                        trigger=trigger, name="key_sessions", partition_by=())
+
+
+def read_key_sessions(spark: SparkSession, pieces: str, gap_us: int = 30 * activity.MINUTE_US) -> DataFrame:
+    """The sessions so far (topic, key, session_start, session_end, records)."""
+    schema = "topic string, key binary, stretch long, first timestamp, last timestamp, records long"
+    found = spark.read.schema(schema).parquet(pieces) if path_exists(spark, pieces) else spark.createDataFrame([], schema)
+    return activity.sessions(found, gap_us)
+
+
+_EVENT = "key binary, at timestamp, partition int, offset bigint, is_action boolean, status string, cell bigint"
+_EFFECT = "key binary, partition int, offset bigint, acted_at timestamp, status string, status_at timestamp"
+
+
+def action_effects(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, *, actions: str = "web.actions",
+                   statuses: str = "sensor.status", within_us: int = 10 * activity.MINUTE_US,
+                   trigger: str | None = None) -> StreamingQuery:
+    """Match each action with the first status that its key reports within ``within_us``.
+
+    Each batch stores what it received, and works out the effects of its own
+    actions and of earlier ones that its statuses can reach, however late they
+    are.  It reads stored events of those keys and times only.
+    :func:`read_action_effects` returns every action's latest effect.
+    """
+    run, cell = run_name(checkpoint), floor_div(F.unix_micros("at"), within_us)
+    events = stream.where(F.col("topic").isin(actions, statuses)).dropDuplicates(RECORD_ID).select(
+        "key", F.col("timestamp").alias("at"), "partition", "offset", (F.col("topic") == actions).alias("is_action"),
+        F.when(F.col("topic") == statuses, decode_utf8("value")).alias("status")).where(
+        "is_action or (status is not null and key is not null)").withColumn("cell", cell)
+
+    def handle(batch: DataFrame, batch_id: int, follows: bool) -> None:
+        write_batch_output(batch, f"{out}/events", run, batch_id)
+        own = batch.where("key is not null")
+        touched = own.select("key", "cell").unionByName(own.where("not is_action").select("key", (F.col("cell") - 1).alias("cell"))).distinct()
+        low, high = touched.agg(F.min("cell"), F.max("cell")).first()
+        near = touched.unionByName(touched.select("key", (F.col("cell") + 1).alias("cell"))).distinct()
+        stored = spark.read.schema(f"{_EVENT}, run string, batch_id bigint").parquet(f"{out}/events").where(
+            (F.col("run") == run) & (F.col("batch_id") <= batch_id))
+        if low is not None:
+            stored = stored.where(F.col("cell").between(low, high + 1))
+        related = stored.join(near, ["key", "cell"], "left_semi").select(*batch.columns)
+        found = activity.first_status_after(related.unionByName(batch.where("key is null")), within_us)
+        reached = found.withColumn("cell", floor_div(F.unix_micros("acted_at"), within_us)).join(touched, ["key", "cell"], "left_semi")
+        write_batch_output(reached.drop("cell").unionByName(found.where("key is null")), f"{out}/effects", run, batch_id)
+
+    return _start(events, handle, checkpoint, trigger, "action_effects")
+
+
+def read_action_effects(spark: SparkSession, out: str) -> DataFrame:
+    """One row per action (partition, offset, key, acted_at, status, status_at) in the tables of :func:`action_effects`."""
+    if not path_exists(spark, f"{out}/effects"):
+        return spark.createDataFrame([], _EFFECT)
+    rows = spark.read.schema(f"{_EFFECT}, batch_id bigint").parquet(f"{out}/effects")
+    latest = rows.groupBy("partition", "offset").agg(
+        F.max_by(F.struct("key", "acted_at", "status", "status_at"), "batch_id").alias("r"))
+    return latest.select("partition", "offset", "r.*")
+
+
+ACTION_FIELDS = ["act", "page", "ref", "ip", "trace", "ua"]
+
+
+def web_actions_table(spark: SparkSession, stream: DataFrame, target: str, checkpoint: str, *, topic: str = "web.actions",
+                      trigger: str | None = None) -> StreamingQuery:
+    """Load a topic's JSON payloads into typed columns, below ``good=true``, and faulty ones with their raw value below ``good=false``.
+
+    Tombstones go nowhere.  Each record is written once.
+    """
+    def typed(batch: DataFrame) -> DataFrame:
+        parsed = batch.withColumn("f", parse_object(decode_utf8("value"), ACTION_FIELDS, ["ms"]))
+        return parsed.select("partition", "offset", "timestamp", decode_utf8("key").alias("key"), "f.*",
+                             F.when(~F.col("f.good"), F.col("value")).alias("raw"))
+
+    return deliver_once(spark, stream.where((F.col("topic") == topic) & F.col("value").isNotNull()), target, checkpoint,
+                        transform=typed, trigger=trigger, name="web_actions_table", partition_by=("good",))
+
+
+def payment_totals(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, *, topic: str = "payments.tx",
+                   trigger: str | None = None) -> StreamingQuery:
+    """Transactions and amounts per account, currency and state, each transaction in its latest state only.
+
+    Each batch compares its transactions with what is stored of the same ones
+    and appends the difference to the totals; :func:`read_payment_totals` adds it
+    up.  Malformed records go to ``out/quarantine``.
+    """
+    run = run_name(checkpoint)
+    records = stream.where((F.col("topic") == topic) & F.col("value").isNotNull()).dropDuplicates(RECORD_ID)
+
+    def handle(batch: DataFrame, batch_id: int, follows: bool) -> None:
+        good = payments.is_payment()
+        write_batch_output(batch.where(~good), f"{out}/quarantine", run, batch_id)
+        new = payments.latest_states(batch.where(good))
+        stored = spark.createDataFrame([], f"id string, latest {payments.STATE}")
+        if path_exists(spark, f"{out}/transactions"):
+            stored = spark.read.schema(f"id string, latest {payments.STATE}, run string, batch_id bigint").parquet(
+                f"{out}/transactions").where((F.col("run") == run) & (F.col("batch_id") < batch_id))
+        before = stored.join(new.select("id"), "id", "left_semi").groupBy("id").agg(F.max("latest").alias("before"))
+        changed = new.join(before, "id", "left").where("before is null or latest > before").persist()
+        try:
+            write_batch_output(changed.select("id", "latest"), f"{out}/transactions", run, batch_id)
+            write_batch_output(payments.total_changes(changed), f"{out}/totals", run, batch_id)
+        finally:
+            changed.unpersist()
+
+    return _start(records, handle, checkpoint, trigger, "payment_totals")
+
+
+def read_payment_totals(spark: SparkSession, out: str) -> DataFrame:
+    """The totals so far (account, currency, state, transactions, amount)."""
+    schema = "account string, currency string, state string, transactions bigint, amount decimal(38,2)"
+    rows = spark.read.schema(schema).parquet(f"{out}/totals") if path_exists(spark, f"{out}/totals") else spark.createDataFrame([], schema)
+    return payments.add_totals(rows).where("transactions > 0")
+
+
 def event_time_window_counts(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str, *,
                              window: str = "1 hour", lateness: str = "1 hour",
                              trigger: str | None = None) -> StreamingQuery:
