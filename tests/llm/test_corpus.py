@@ -124,6 +124,25 @@ def test_benchmark_items_exact_and_edited(spark):
     assert find_benchmark_items(table(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_benchmark_items_of_any_length(spark):
+    rng, items, texts, want = random.Random(9), [], [], set()
+    for words in range(1, 13):
+        item = [f"w{words}x{i}" for i in range(words)]
+        items.append((words, " ".join(item)))
+        for edits in range(4):
+            for _ in range(6):
+                copy = list(item)
+                for at in rng.sample(range(words), min(edits, words)):
+                    copy[at] = rng.choice(["", f"other{len(texts)}"])
+                if 5 * min(edits, words) <= words:
+                    want.add((len(texts), words))
+                texts.append(" ".join([*prose(len(texts), 5), *copy, *prose(len(texts) + 999, 5)]))
+    texts.append(" ".join([*prose(1, 30_000), *[f"long{i}" for i in range(3000)], *prose(2, 30_000)]))
+    items.append((13, " ".join(f"long{i}" for i in range(3000))))
+    found = find_benchmark_items(table(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want | {(len(texts) - 1, 13)}
+
+
 def test_secrets_and_their_counterparts(spark):
     # all credentials here are made up for the test
     access, key = "AKIA" + "B2C3" * 4, "aB3d" * 10
@@ -232,6 +251,26 @@ def test_article_without_page_furniture(spark):
     assert got == {**{i: t for i, (_, t) in enumerate(made)}, 90: "", 91: ""}
 
 
+def test_pages_of_plain_containers(spark):
+    def page(i):
+        lines = [" ".join(prose(50 * i + j, 15 + 3 * j)) for j in range(5)]
+        short = "".join(f"<div>{' '.join(prose(i + j, 2))}</div>" for j in range(6))
+        return f"<body>{short}<div>{''.join(f'<div>{line}</div>' for line in lines)}</div>{short}</body>", "\n".join(lines)
+
+    made = [page(i) for i in range(40)]
+    got = main_text.extract_main_text(spark.createDataFrame([(i, h) for i, (h, _) in enumerate(made)], "page_id long, html string"))
+    assert sum(r.text == made[r.page_id][1] for r in got.collect()) >= 36
+    empty = main_text.extract_main_text(spark.createDataFrame([], "page_id long, html string"))
+    assert empty.count() == 0
+
+
+def test_broken_markup():
+    for page in ("<a " * 100_000, "<a x=\"'" * 50_000, "<!--" * 100_000):
+        assert main_text.blocks_of("<p>first" + page) == [(["p"], "first")]
+    assert len(main_text.blocks_of("<div>x</p>" * 30_000)) == 30_000
+    assert [t for _, t in main_text.blocks_of("a < b<p title='>'>c<3 &lt; <b x>d</b>")] == ["a < b", "c<3 < d"]
+
+
 def test_archives_round_trip(spark, tmp_path):
     html = ["<p>a</p>", None, "", "x\r\n\r\n", "\r\n\r\n\r\n", "é" * 600, "é" * 600, "é" * 600, "ends\r\n", "s" * 17_000_000]
     pages = spark.createDataFrame([(i, f"http://h/{i} b", h) for i, h in enumerate(html)], "page_id long, url string, html string")

@@ -23,8 +23,10 @@ from tidemark.llm.words import chunks, ngrams, split_words
 
 #: Characters of benchmark text searched for in one pass over the corpus.
 BLOCK_CHARS = 8_000_000
-#: Alignments computed together.
-BATCH = 1024
+#: Words of the passages that are aligned together, unless one alone is longer.
+BATCH_WORDS = 1 << 17
+#: Shorter items are everyday phrases; a document is not dropped for one.
+TELLING_WORDS = 5
 FOUND = "doc_id long, item_id long, similarity double, first_word long, last_word long"
 _SHIFT = 20  # scores are counted above this bit, matched words below it
 
@@ -113,9 +115,10 @@ def _search(seeds: Seeds, n: int, words: np.ndarray, begin: np.ndarray, item_ids
                 own = split_words(part.column("text"), bare=True)[0]
                 found = candidates(own, _grams_by_text(own, n))
                 found = found[:, np.argsort(length[found[0]], kind="stable")]
-                rows = []
-                for at in range(0, found.shape[1], BATCH):
-                    item, text, cell = found[:, at:at + BATCH]
+                rows, ends, at = [], np.cumsum(2 * length[found[0]]), 0
+                while at < found.shape[1]:
+                    start, at = at, max(at + 1, int(np.searchsorted(ends, ends[at] + BATCH_WORDS)))
+                    item, text, cell = found[:, start:at]
                     m = length[item]
                     width, slack = np.maximum(m // 2, 1), np.ceil(m * (1 - least)).astype(np.int64) + 1
                     low = own.bounds[text]
@@ -158,14 +161,21 @@ def _search_block(text: DataFrame, items: list, n: int, least: float) -> DataFra
     return text.mapInArrow(_search(chosen, n, words.key, words.bounds, ids, least), FOUND)
 
 
+def seed_length(words: int, least: float, most: int) -> int:
+    """Longest seed, up to ``most`` words, that each copy of an item keeps within the allowed edits."""
+    edits = int(words * (1 - least) + 1e-9)
+    return max(1, min(most, -(-(words - edits) // (edits + 1)))) if words else 0
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, seed_words: int = 3) -> DataFrame:
     """Pairs of documents and the benchmark items that they contain.
 
     Returns doc_id, item_id, similarity (share of the item's words matched by
     the best alignment, ``least`` or more) and the passage's first word and the
     word after its last, counted from 0 with punctuation as a separator.  A pair
-    has one row.  Items with fewer than ``seed_words`` words, null texts and rows
-    with a null id match nothing.  A repeated doc_id counts as one document.
+    has one row.  Seeds have ``seed_words`` words, or fewer for items so short that an
+    edit could spoil all of these; items of one or two words match whole.  Items
+    without words, null texts and rows with a null id match nothing.  A repeated doc_id counts as one document.
     """
     text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text")).where(
         "doc_id is not null and text is not null")
@@ -175,8 +185,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0
     found = text.sparkSession.createDataFrame([], FOUND)
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        if own:
-            found = found.unionByName(_search_block(text, own, seed_words, least))
+        sizes = np.diff(split_words(pa.array([r.text for r in own], pa.string()), bare=True)[0].bounds)
+        lengths = [seed_length(int(n), least, seed_words) for n in sizes]
+        for n in sorted(set(lengths) - {0}):
+            found = found.unionByName(_search_block(text, [r for r, m in zip(own, lengths) if m == n], n, least))
     return found.groupBy("doc_id", "item_id").agg(
         F.max_by(F.struct("similarity", "first_word", "last_word"), F.struct("similarity", -F.col("first_word"))).alias("best")
     ).select("doc_id", "item_id", "best.*")
@@ -189,6 +201,8 @@ def benchmark_items_in_documents(spark, folder: str) -> DataFrame:
 
 
 def drop_contaminated(spark, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that contain no benchmark item."""
-    found = find_benchmark_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """The documents that contain no benchmark item of ``TELLING_WORDS`` words or more."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").where(
+        F.size(F.split(F.trim("text"), r"\s+")) >= TELLING_WORDS)
+    found = find_benchmark_items(docs, items)
     return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
