@@ -190,9 +190,10 @@ def test_toxicity_learns_words(spark):
     assert toxicity.train(frame.where("toxic = 0"))[0] is None
 
 
-def test_nearest_vectors_recall(spark):
+@pytest.mark.parametrize("offset", [0, 3000])
+def test_nearest_vectors_recall(spark, offset):
     rng = np.random.default_rng(1)
-    points = rng.normal(size=(1500, 16)).astype(np.float32)
+    points = (offset + rng.normal(size=(1500, 16))).astype(np.float32)
     points[100:140] = points[0]
     rows = [(i, p.tolist()) for i, p in enumerate(points)]
     rows += [(5000, None), (5001, [0.0] * 16), (5002, [float("nan")] * 16), (5003, [None] * 16)]
@@ -209,6 +210,7 @@ def test_nearest_vectors_recall(spark):
         assert all(s == pytest.approx(far[v]) for _, v, s in got[q])
     assert len(got) == 30 and hits >= 0.9 * 300
     assert [v for _, v, _ in sorted(got[0])] == list(range(100, 110))
+    assert nearest_vectors(frame.limit(0), frame).count() == nearest_vectors(frame, frame.limit(0)).count() == 0
 
 
 def test_lists_apply_as_of_the_fetch(spark):
@@ -285,3 +287,14 @@ def test_archives_round_trip(spark, tmp_path):
         assert i in (5, 6) or bytes(got[i].payload) == data
     for file in (tmp_path / "split" / "records").glob("*/part-*"):
         assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1")
+
+
+def test_archives_of_odd_pages(spark, tmp_path):
+    schema = "page_id long, url string, html string"
+    rows = [(None, None, "n" * 1200), (None, "u", None), *((i, "u", str(random.Random(i).random()) * 60) for i in range(20))]
+    for name, pages in (("odd", spark.createDataFrame(rows, schema).coalesce(1)), ("none", spark.createDataFrame([], schema))):
+        warc.write_whole_files(warc.page_records(pages, "2024-01-01T00:00:00Z"), str(tmp_path / name))
+        warc.split_members(str(tmp_path / name), str(tmp_path / f"{name}-split"), spark, archive_bytes=2000)
+        got = [(r.page_id, bytes(r.payload).decode()) for r in warc.read_records(str(tmp_path / f"{name}-split"), spark).collect()]
+        assert sorted(got, key=repr) == (sorted(((i, h or "") for i, _, h in rows), key=repr) if name == "odd" else [])
+    assert len(list((tmp_path / "odd-split" / "records").glob("archive=*"))) > 1

@@ -106,10 +106,16 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.stack(column.to_numpy(zero_copy_only=False)).astype(np.float32)
 
 
+def _centred(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors relative to their mean, and the mean.  Far from the origin, 32-bit squares would lose all differences."""
+    centre = vectors.mean(0, dtype=np.float64)
+    return (vectors - centre).astype(np.float32), centre
+
+
 def _build_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in groups(batches, ["shard"]):
         vectors = _matrix(group.column("vector"))
-        graph, entry = build_graph(vectors)
+        graph, entry = build_graph(_centred(vectors)[0])
         yield pa.RecordBatch.from_arrays(
             [group.column("shard").slice(0, 1), pa.array([len(vectors)], pa.int64()), pa.array([entry], pa.int64()),
              pa.array([vectors.tobytes()], pa.binary()), pa.array([graph.astype(np.int32).tobytes()], pa.binary()),
@@ -124,12 +130,13 @@ def _query_rows(k: int):
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
                 size = row["size"].as_py()
                 vectors = np.frombuffer(row["vectors"].as_buffer(), np.float32).reshape(size, -1)
+                near_centre, centre = _centred(vectors)
                 graph = np.frombuffer(row["graph"].as_buffer(), np.int32).reshape(size, -1)
                 wanted = row["queries"].as_py()
-                queries = np.array([q["vector"] for q in wanted], np.float32)
+                queries = (np.array([q["vector"] for q in wanted], np.float64) - centre).astype(np.float32)
                 ids, out = row["ids"].as_py(), []
                 for a in range(0, len(queries), 256):
-                    near = beam_search(vectors, graph, row["entry"].as_py(), queries[a:a + 256], QUERY_BEAM)[0]
+                    near = beam_search(near_centre, graph, row["entry"].as_py(), queries[a:a + 256], QUERY_BEAM)[0]
                     for q, found in zip(wanted[a:a + 256], near):
                         found = found[found >= 0][:4 * k]
                         exact = np.sqrt(((vectors[found].astype(np.float64) - np.array(q["vector"], np.float64))**2).sum(1))
@@ -162,8 +169,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10) -> Data
         "vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
     single = materialize(single)
     shards = -(-single.count() // SHARD) or 1
-    index = single.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards))).repartition(
-        shards, "shard").sortWithinPartitions("shard").mapInArrow(
+    index = single.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards))).repartitionById(
+        shards, F.col("shard").cast("int")).sortWithinPartitions("shard").mapInArrow(
         _build_rows, "shard long, size long, entry long, vectors binary, graph binary, ids array<array<long>>")
     asked = usable(queries)
     blocks = -(-asked.count() // QUERIES) or 1

@@ -31,6 +31,8 @@ END = "\r\n\r\n"
 LEVEL = 1
 #: Payloads shorter than this are always stored.
 LEAST_REVISIT = 1000
+#: Bytes after which a new archive begins; reading holds one archive in memory.
+ARCHIVE_BYTES = 128 << 20
 #: Most records whose places are sent to every executor when archives are read.
 MOST_BROADCAST = 1_000_000
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
@@ -39,7 +41,8 @@ _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
 def page_records(pages: DataFrame, fetched: str) -> DataFrame:
     """One WARC record per page as text in column ``value``, without the closing blank lines.
 
-    ``pages`` needs a unique page_id, url and html (null counts as empty).  Of
+    ``pages`` needs a unique page_id, url and html (null counts as empty).  Pages
+    without an id are responses of their own.  Of
     pages with equal payloads of ``LEAST_REVISIT`` bytes or more, the one with the
     largest page_id is a response, and the others are revisits of it without a
     payload.  ``fetched`` is the capture time to record, as ``YYYY-MM-DDThh:mm:ssZ``.
@@ -60,7 +63,7 @@ def page_records(pages: DataFrame, fetched: str) -> DataFrame:
 
     head = F.concat(
         F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(again, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">")),
+        line("WARC-Record-ID", F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
         line("WARC-Date", F.lit(fetched)), line("WARC-Target-URI", address),
         line("WARC-Payload-Digest", F.lit("sha1:"), F.col("digest")),
         line("X-Payload-Length", F.col("bytes").cast("string")),
@@ -101,60 +104,64 @@ def records_of(pieces: Iterator[bytes]) -> Iterator[bytes]:
             needed = 0
 
 
-def _member_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, size = [], 0
-
-    def members(pieces: Iterator[bytes], name: str) -> Iterator[dict]:
-        number = offset = 0
-        for record in records_of(pieces):
-            data = gzip.compress(record, LEVEL, mtime=0)
-            if data[-1]:
-                data += gzip.compress(b"", LEVEL, mtime=0)
-            yield {"archive": name, "number": number, "offset": offset, "length": len(data), "member": data[:-1]}
-            number, offset = number + 1, offset + len(data)
-
-    def lines() -> Iterator[tuple[str, bytes]]:
-        for batch in batches:
-            for name, value in zip(batch.column("archive"), batch.column("value")):
-                yield name.as_py(), value.as_py()
-
-    source = lines()
-    following = next(source, None)
-
-    def one_file(name: str) -> Iterator[bytes]:
-        nonlocal following
-        while following and following[0] == name:
-            yield following[1]
-            following = next(source, None)
-
-    while following:
-        name = following[0]
-        for row in members(one_file(name), name):
-            rows.append(row)
-            size += row["length"]
-            if size > 4 << 20:
-                yield pa.RecordBatch.from_pylist(rows, _MEMBERS)
-                rows, size = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows, _MEMBERS)
+def _member_rows(archive_bytes: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+
+        def members(pieces: Iterator[bytes], name: str) -> Iterator[dict]:
+            archive = number = offset = 0
+            for record in records_of(pieces):
+                data = gzip.compress(record, LEVEL, mtime=0)
+                if data[-1]:
+                    data += gzip.compress(b"", LEVEL, mtime=0)
+                if offset and offset + len(data) > archive_bytes:
+                    archive, number, offset = archive + 1, 0, 0
+                yield {"archive": f"{name}-{archive:05d}", "number": number, "offset": offset, "length": len(data), "member": data[:-1]}
+                number, offset = number + 1, offset + len(data)
+
+        def lines() -> Iterator[tuple[str, bytes]]:
+            for batch in batches:
+                for name, value in zip(batch.column("archive"), batch.column("value")):
+                    yield name.as_py(), value.as_py()
+
+        source = lines()
+        following = next(source, None)
+
+        def one_file(name: str) -> Iterator[bytes]:
+            nonlocal following
+            while following and following[0] == name:
+                yield following[1]
+                following = next(source, None)
+
+        while following:
+            name = following[0]
+            for row in members(one_file(name), name):
+                rows.append(row)
+                size += row["length"]
+                if size > 4 << 20:
+                    yield pa.RecordBatch.from_pylist(rows, _MEMBERS)
+                    rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, _MEMBERS)
+    return run
 
 
 _MEMBERS = pa.schema([("archive", pa.string()), ("number", pa.int64()), ("offset", pa.int64()), ("length", pa.int64()),
                       ("member", pa.binary())])
 
 
-def split_members(source: str, target: str, spark) -> None:
+def split_members(source: str, target: str, spark, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Rewrite the gzip WARC files in ``source`` with one gzip member per record.
 
-    ``target`` gets ``records/archive=<name>/``, one file for each source file,
-    and the table ``index`` with archive, number, offset and length of every
+    ``target`` gets ``records/archive=<name>-<number>/`` with one file each, as many
+    for a source file as ``archive_bytes`` asks for, and the table ``index`` with archive, number, offset and length of every
     record.  Each file is handled by one task, since its stream has one start.
     """
     lines = spark.read.option("lineSep", END).text(source).select(
         F.regexp_extract("_metadata.file_name", r"^(.*?)(?:\.(?:txt|warc))*(?:\.gz)?$", 1).alias("archive"),
         F.col("value").cast("binary").alias("value"))
     members = materialize(lines.mapInArrow(
-        _member_rows, "archive string, number long, offset long, length long, member binary"))
+        _member_rows(archive_bytes), "archive string, number long, offset long, length long, member binary"))
     members.sortWithinPartitions("archive", "number").select(
         "archive", F.col("member").cast("string").alias("value")).write.partitionBy("archive").option(
         "lineSep", "\0").option("compression", "none").text(f"{target}/records")
@@ -174,12 +181,13 @@ def _read_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 record = zlib.decompress(data[place["offset"]:place["offset"] + place["length"]], 31)
                 head, _, block = record[:-4].partition(b"\r\n\r\n")
                 payload = block.partition(b"\r\n\r\n")[2]
+                page = _header(head, b"WARC-Record-ID")[10:-1]
                 kind, refers = _header(head, b"WARC-Type"), _header(head, b"WARC-Refers-To")
                 digest = _header(head, b"WARC-Payload-Digest").removeprefix("sha1:")
                 if kind == "response" and hashlib.sha1(payload).hexdigest() != digest:
                     raise ValueError(f"damaged record {_header(head, b'WARC-Record-ID')}")
                 rows.append({
-                    "page_id": int(_header(head, b"WARC-Record-ID")[10:-1]), "url": _header(head, b"WARC-Target-URI"),
+                    "page_id": int(page) if page else None, "url": _header(head, b"WARC-Target-URI"),
                     "record_type": kind, "payload_bytes": int(_header(head, b"X-Payload-Length")), "payload_digest": digest,
                     "refers_to": refers and int(refers[10:-1]), "payload": payload if kind == "response" else None})
                 if len(rows) == 500:
@@ -199,11 +207,14 @@ def read_records(target: str, spark) -> DataFrame:
     Returns page_id, url, record_type, payload_bytes, payload_digest, refers_to
     and payload (null for revisits).  An archive is held in memory while it is read.
     """
-    index = spark.read.parquet(f"{target}/index")
+    columns = ("page_id long, url string, record_type string, payload_bytes long, payload_digest string, "
+               "refers_to long, payload binary")
+    index = spark.read.schema("archive string, number long, offset long, length long").parquet(f"{target}/index")
+    if index.isEmpty():
+        return spark.createDataFrame([], columns)
     places = index.groupBy("archive").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
     if index.count() <= MOST_BROADCAST:  # 16 bytes each; beyond that, the archives meet their index in a shuffle
         places = F.broadcast(places)
     files = spark.read.format("binaryFile").load(f"{target}/records").select(F.col("archive").cast("string"), "content")
     return files.join(places, "archive").select("content", "places").mapInArrow(
-        _read_rows, "page_id long, url string, record_type string, payload_bytes long, payload_digest string, "
-        "refers_to long, payload binary")
+        _read_rows, columns)
