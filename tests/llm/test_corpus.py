@@ -101,13 +101,20 @@ def test_passages_a_few_words_apart(spark):
 
 def test_chains_keep_order():
     x, y = np.array([0, 10, 20, 30, 15]), np.array([5, 15, 25, 35, 1])
-    chains = sorted(passages.chain(x, y), key=len)
-    assert [c.tolist() for c in chains] == [[4], [0, 1, 2, 3]]
-
-
-def test_chains_behind_a_long_one():
-    x = np.concatenate([np.arange(0, 200, 8), np.arange(300, 380, 8)])
-    assert sorted(len(c) for c in passages.chain(x, x + 5)) == [10, 25]
+    assert sorted(passages.chain(x, x + 2, y, y + 2, np.ones(5)), key=len) == [[4], [0, 1, 2, 3]]
+
+
+def test_chains_have_the_best_score():
+    rng = np.random.default_rng(8)
+    for _ in range(40):
+        x, y, weight = rng.integers(0, 60, 12), rng.integers(0, 60, 12), rng.integers(1, 4, 12)
+        score = weight.astype(float)
+        for i in np.argsort(x, kind="stable"):
+            ahead = [score[j] - 0.008 * (x[i] - x[j] + y[i] - y[j]) for j in range(12) if x[j] < x[i] and y[j] < y[i]]
+            score[i] += max([0, *ahead])
+        best = passages.chain(x, x, y, y, weight)[0]
+        steps = np.diff(x[best]).sum() + np.diff(y[best]).sum()
+        assert weight[best].sum() - 0.008 * steps == pytest.approx(score.max())
 
 
 def test_benchmark_items_exact_and_edited(spark):
