@@ -73,14 +73,28 @@ def test_repeated_passages(spark):
     assert all(r.first_word <= 41 and r.last_word >= 109 for r in found.values())
 
 
-def test_passages_with_many_edits(spark):
+@pytest.mark.parametrize("vocabulary", [80, 100_000])
+def test_passages_with_many_edits(spark, vocabulary):
     rng, texts = random.Random(15), []
-    for i in range(40):
-        shared = prose(100 + i, 60)
-        texts += [" ".join(prose(200 + i, 60) + shared + prose(300 + i, 60)),
-                  " ".join(prose(400 + i, 60) + edited(shared, rng.sample(range(60), 9)) + prose(500 + i, 60))]
-    found = {r.doc_id for r in passages.repeated_passages(table(spark, texts)).collect()}
-    assert found == set(range(1, 80, 2))
+
+    def text(words):
+        return [f"w{rng.randrange(vocabulary)}" for _ in range(words)]
+
+    for _ in range(40):
+        shared, copy = text(60), []
+        changed = rng.sample(range(60), 9)
+        for i, word in enumerate(shared):
+            copy += [word] if i not in changed else [[], text(1), [word, *text(1)]][i % 3]  # left out, replaced, added to
+        texts += [" ".join(text(60) + shared + text(60)), " ".join(text(60) + copy + text(60))]
+    found = {(r.doc_id, r.source_id) for r in passages.repeated_passages(table(spark, texts)).collect()}
+    assert found <= {(i, i - 1) for i in range(1, 80, 2)} and len(found) >= 36
+
+
+def test_passages_of_odd_rows(spark):
+    rows = spark.createDataFrame([(1, None), (None, "a b c"), (2, " ".join(prose(1, 60))), (3, " ".join(prose(1, 60) + prose(2, 150_000)))],
+                                 "doc_id long, text string")
+    assert [tuple(r)[:4] for r in passages.repeated_passages(rows).collect()] == [(3, 0, 60, 2)]
+    assert passages.repeated_passages(rows.limit(0)).count() == 0
 
 
 def test_passage_of_frequent_lines(spark):
