@@ -11,6 +11,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import main_text, passages, toxicity, warc
 from tidemark.llm.credentials import find_secrets, mask_secrets
@@ -179,6 +180,37 @@ def test_secrets_and_their_counterparts(spark):
     assert masked[3][0] == texts[3] and masked[6][0] is None
 
 
+def test_secrets_match_plain_patterns(spark):
+    # random strings shaped like credentials, made up for the test
+    rng = random.Random(8)
+    bits = ["password = 'abcdef1'", "TOKEN:xy", "api_key=Zz9/+=.", "AKIA" + "Q7" * 9, "AKIAQ7", "0f" * 13, "0f" * 5, "é𝒳", "\n", "secret: secret=abc123",
+            "https://a.example/x", "login=bob", "word"]
+    texts = [" ".join(rng.choices(bits, k=k)) for k in (1, 2, 5, 63, 64, 65, 300, 5000)] + ["".join(rng.choices(bits, k=200)), None, ""]
+    docs = table(spark, texts).withColumns({c: F.lit(c) for c in ("more", "row_hash", "merged", "secret_spans")})
+    patterns = [("assign", r"(?i:(?:password|passwd|secret|token|api_?key))[\"']? *[:=] *[\"']?([A-Za-z0-9+/_.=-]+)", 1, 6),
+                ("access", r"AKIA[A-Z0-9]+", 0, 20), ("hex", r"[0-9a-f]+", 0, 24)]
+    want = {i: sorted((m.start(), rank, m.end(), kind) for rank, (kind, p, group, least) in enumerate(patterns)
+                      for m in re.finditer(p, text or "") if len(m[group]) >= least) for i, text in enumerate(texts)}
+    found = {r.doc_id: r for r in find_secrets(docs).collect()}
+    assert {i: [tuple(s) for s in r.strong_spans] for i, r in found.items()} == want
+    masked = {r.doc_id: r for r in mask_secrets(spark, docs, "", "#").collect()}
+    for i, text in enumerate(texts):
+        out, at = [], 0
+        for s in found[i].secret_spans:
+            if s.start >= at:
+                out += [text[at:s.start], "#"]
+            at = max(at, s.end)
+        assert masked[i].text == (text and "".join(out) + text[at:])
+        assert (masked[i].more, masked[i].row_hash, masked[i].secret_spans) == ("more", "row_hash", "secret_spans")
+    assert find_secrets(docs.limit(0)).count() == 0 == mask_secrets(spark, docs.limit(0), "").count()
+
+
+def test_many_secrets_in_one_text(spark):
+    text = "token=abcdef1 " * 100_000  # made up for the test
+    masked = mask_secrets(spark, table(spark, [text]), "", "#").first()
+    assert masked.text == "# " * 100_000 and masked.n_chars == 200_000
+
+
 def test_mix_meets_targets(spark):
     texts = [" ".join(prose(i, i % 37)) for i in range(300)] + [None, ""]
     docs = table(spark, texts).unionByName(table(spark, texts[:3]))

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import materialize
+
 #: Strong kinds in their order: pattern, and the fewest characters of a match (``assign``: of its value).
 STRONG = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
@@ -34,23 +36,52 @@ ORDER = {kind: i for i, kind in enumerate([*STRONG, *WEAK])}
 _SPAN = "struct<start:int,rank:int,end:int,kind:string>"
 
 
+#: Code points in the pieces that a text is cut into before parts of it are read.
+_PIECE = 512
+
+
+def _with(value: Column, body) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running(values: Column, combine, levels: int = 2, width: int = 64) -> Column:
+    """Each entry of an array of integers combined with all before it, such as running sums; it starts from 0.
+
+    Arrays cannot grow in place, so appending entries one by one would take time
+    with the square of their number.  Blocks of ``width`` entries are combined on
+    their own instead, then the blocks' results, and both are put together.
+    """
+    if not levels:
+        return F.aggregate(values, F.array().cast("array<int>"), lambda done, x: F.concat(done, F.array(
+            combine(F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)), x))))
+
+    def joined(blocks: Column) -> Column:
+        lasts = F.transform(blocks, lambda block: F.coalesce(F.try_element_at(block, F.lit(-1)), F.lit(0)))
+        return _with(running(lasts, combine, levels - 1, width), lambda totals: F.flatten(F.transform(
+            blocks, lambda block, i: _with(F.coalesce(F.try_element_at(totals, F.nullif(i, F.lit(0))), F.lit(0)),
+                                           lambda before: F.transform(block, lambda x: combine(before, x))))))
+
+    return _with(values, lambda all_: _with(F.transform(
+        F.sequence(F.lit(0), F.floor(F.greatest(F.size(all_) - 1, F.lit(0)) / width).cast("int")),
+        lambda i: running(F.slice(all_, i * width + 1, F.lit(width)), combine, 0)), joined))
+
+
 def _spans(text: Column, kind: str, pattern: str, least: int) -> Column:
     """Spans of one kind in code points: the matches, placed by the lengths of the pieces between them."""
     gaps = F.transform(F.split(text, pattern, -1), F.char_length)
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(1 if kind == "assign" else 0))
+    hits = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda hit: F.struct(
+        F.char_length(hit).alias("size"),
+        F.char_length(F.regexp_extract(hit, pattern, 1) if kind == "assign" else hit).alias("counted")))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + F.coalesce(F.char_length(part["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(ORDER[kind]).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"))
-        return F.struct(end.alias("at"), F.when(F.char_length(part["value"]) >= least, F.concat(
-            state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+    def placed(parts: Column) -> Column:
+        ends = running(F.transform(parts, lambda p: p["gap"] + F.coalesce(p["hit"]["size"], F.lit(0))), lambda a, b: a + b)
+        return F.filter(F.zip_with(parts, ends, lambda p, end: F.when(p["hit"]["counted"] >= least, F.struct(
+            (end - p["hit"]["size"]).alias("start"), F.lit(ORDER[kind]).alias("rank"), end.alias("end"),
+            F.lit(kind).alias("kind")))), lambda span: span.isNotNull())
 
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-    found = F.aggregate(F.arrays_zip(gaps.alias("gap"), hits.alias("hit"), values.alias("value")), zero, step,
-                        lambda state: state["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    return F.when(text.rlike(pattern), _with(F.arrays_zip(gaps.alias("gap"), hits.alias("hit")), placed)).otherwise(
+        F.array().cast(f"array<{_SPAN}>"))
 
 
 def _linked(parts: DataFrame, scope: int) -> DataFrame:
@@ -78,10 +109,9 @@ def find_secrets(docs: DataFrame, scope: int = 400) -> DataFrame:
     empty text has none.  Input columns with these two names are replaced.
     Repeated rows each get the result of their own text.
     """
-    base = docs.drop("strong_spans", "secret_spans", "row_hash")
+    base = docs.drop("strong_spans", "secret_spans")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     strong = F.array_sort(F.concat(*[_spans(text, k, p, n) for k, (p, n) in STRONG.items()]))
-    scanned = base.withColumn("strong_spans", strong).withColumn("row_hash", F.xxhash64("doc_id", "text"))
 
     weak = F.concat(*[_spans(F.col("text"), k, p, 1) for k, (p, _) in WEAK.items()])
     any_weak = F.concat_ws("|", *[F.lit(f"(?:{p})") for p, _ in WEAK.values()])
@@ -90,13 +120,14 @@ def find_secrets(docs: DataFrame, scope: int = 400) -> DataFrame:
     parts = parts.select("doc_id", "row_hash", F.explode(F.concat(
         weak, *[_spans(F.col("text"), k, p, n) for k, (p, n) in STRONG.items()])).alias("span"))
     role = F.element_at(F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair]), F.col("span.kind"))
-    linked = _linked(parts.distinct().withColumn("role", role).withColumn("weak", F.col("span.rank") >= len(STRONG)), scope)
-    more = linked.groupBy("doc_id", "row_hash").agg(F.collect_list("span").alias("more")).select(
-        F.col("doc_id").alias("more_id"), F.col("row_hash").alias("more_hash"), "more")
-    joined = scanned.join(more, (F.coalesce("doc_id", F.lit(-1)) == F.col("more_id"))
-                          & (F.col("row_hash") == F.col("more_hash")), "left")
-    return joined.withColumn("secret_spans", F.when(F.col("more").isNull(), F.col("strong_spans")).otherwise(
-        F.array_sort(F.concat("strong_spans", "more")))).drop("more_id", "more_hash", "more", "row_hash")
+    parts = materialize(parts.distinct())  # few rows, read twice
+    linked = _linked(parts.withColumn("role", role).withColumn("weak", F.col("span.rank") >= len(STRONG)), scope)
+    more = linked.groupBy("doc_id", "row_hash").agg(F.collect_list("span").alias("spans")).alias("linked_parts")
+    joined = base.withColumn("strong_spans", strong).alias("scanned").join(
+        more, (F.coalesce("scanned.doc_id", F.lit(-1)) == F.col("linked_parts.doc_id"))
+        & (F.xxhash64("scanned.doc_id", "scanned.text") == F.col("linked_parts.row_hash")), "left")
+    return joined.select("scanned.*", F.when(F.col("linked_parts.spans").isNull(), F.col("scanned.strong_spans")).otherwise(
+        F.array_sort(F.concat("scanned.strong_spans", "linked_parts.spans"))).alias("secret_spans"))
 
 
 def _count(kind: str) -> Column:
@@ -117,20 +148,30 @@ def secret_report(spark, folder: str) -> DataFrame:
 
 def mask_secrets(spark, docs: DataFrame, folder: str, mask: str = "[secret]") -> DataFrame:
     """The documents with every secret replaced by ``mask`` (overlapping ones by a single one)."""
-    found = find_secrets(docs)
-    spans = F.col("secret_spans")
-    merged = F.aggregate(spans, F.array().cast("array<struct<start:int,end:int>>"), lambda done, s: F.when(
-        (F.size(done) > 0) & (s["start"] < F.element_at(done, -1)["end"]),
-        F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-            F.element_at(done, -1)["start"].alias("start"),
-            F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"))))).otherwise(
-        F.concat(done, F.array(F.struct(s["start"].alias("start"), s["end"].alias("end"))))))
-    pieces = F.aggregate("merged", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept")),
-                         lambda state, s: F.struct(s["end"].alias("at"), F.concat(state["kept"], F.array(F.substring(
-                             F.col("text"), state["at"] + 1, s["start"] - state["at"]))).alias("kept")),
-                         lambda state: F.concat(state["kept"], F.array(F.substring(
-                             F.col("text"), state["at"] + 1, F.lit(2**31 - 1)))))
-    masked = found.withColumn("merged", merged).withColumn(
-        "text", F.when(F.size("merged") > 0, F.array_join(pieces, mask)).otherwise(F.col("text")))
-    return masked.withColumn("n_chars", F.when(F.size("merged") > 0, F.char_length("text").cast("long")).otherwise(
-        F.col("n_chars"))).select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    found = find_secrets(docs.select("doc_id", "text", F.struct(F.lit(0), *others).alias("others")))
+    size = F.char_length("text")
+
+    def piece(pieces: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / _PIECE).cast("int")
+        near = F.slice(pieces, first + 1, F.floor(end / _PIECE).cast("int") - first + 1)
+        return F.substring(F.array_join(near, ""), start - first * _PIECE + 1, end - start)
+
+    def kept(spans: Column, covered: Column, pieces: Column) -> Column:
+        """The texts before, between and after the spans; ``covered`` holds the furthest end up to each span."""
+        parts = F.transform(spans, lambda s, i: F.struct(s["start"].alias("end"), F.coalesce(
+            F.try_element_at(covered, F.nullif(i, F.lit(0))), F.lit(0)).alias("start")))
+        tail = F.array(F.struct(size.alias("end"), F.element_at(covered, -1).alias("start")))
+        return F.transform(F.filter(F.concat(parts, tail), lambda p: p["end"] >= p["start"]),
+                           lambda p: piece(pieces, p["start"], p["end"]))
+
+    texts = _with(F.col("secret_spans"), lambda spans: _with(
+        running(F.transform(spans, lambda s: s["end"]), F.greatest), lambda covered: _with(
+            F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0)),
+            lambda pieces: kept(spans, covered, pieces))))
+    has_any = F.size("secret_spans") > 0
+    masked = found.withColumn("text", F.when(has_any, F.array_join(texts, mask)).otherwise(F.col("text")))
+    values = {c: F.col("others")[c] for c in others} | {"doc_id": F.col("doc_id"), "text": F.col("text")}
+    if "n_chars" in others:
+        values["n_chars"] = F.when(has_any, size.cast("long")).otherwise(values["n_chars"])
+    return masked.select(*[values[c].alias(c) for c in docs.columns])
