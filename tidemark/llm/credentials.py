@@ -14,20 +14,24 @@ Everything here is DataFrame expressions; no Python runs on the executors.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.session import materialize
 
 #: Strong kinds in their order: pattern, and the fewest characters of a match (``assign``: of its value).
+#: The first letters ahead of a list of names change no match; they spare trying every name at every place.
 STRONG = {
-    "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    "assign": (r"""(?=[PSTApsta])(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"AKIA[A-Z0-9]+", 20),
     "hex": (r"[0-9a-f]{24,}", 24),  # shorter runs never count, so they need not be matched
 }
 #: Weak kinds: pattern and role.
 WEAK = {
-    "login": (r"(?i:user(?:name)?|login|client_?id|account_?id)\x20*[:=]\x20*[\"']?[A-Za-z0-9._@-]{3,}", "identifier"),
+    "login": (r"(?=[ULCAulca])(?i:user(?:name)?|login|client_?id|account_?id)\x20*[:=]\x20*[\"']?[A-Za-z0-9._@-]{3,}", "identifier"),
     "key": (r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/]*[0-9])(?=[^A-Z]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", "secret"),
     "endpoint": (r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?(?:/[A-Za-z0-9._/-]*)?", "endpoint"),
 }
@@ -114,9 +118,9 @@ def find_secrets(docs: DataFrame, scope: int = 400) -> DataFrame:
     strong = F.array_sort(F.concat(*[_spans(text, k, p, n) for k, (p, n) in STRONG.items()]))
 
     weak = F.concat(*[_spans(F.col("text"), k, p, 1) for k, (p, _) in WEAK.items()])
-    any_weak = F.concat_ws("|", *[F.lit(f"(?:{p})") for p, _ in WEAK.values()])
+    has_weak = reduce(or_, [F.col("text").rlike(p) for p, _ in WEAK.values()])
     parts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), F.xxhash64("doc_id", "text").alias("row_hash"),
-                        text.alias("text")).where(F.regexp_like("text", any_weak))
+                        text.alias("text")).where(has_weak)
     parts = parts.select("doc_id", "row_hash", F.explode(F.concat(
         weak, *[_spans(F.col("text"), k, p, n) for k, (p, n) in STRONG.items()])).alias("span"))
     role = F.element_at(F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair]), F.col("span.kind"))
