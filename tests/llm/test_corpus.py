@@ -291,6 +291,23 @@ def test_rules_keep_the_case_of_paths(spark):
         "http://SITE.example/Private/x": ["site.example/Private"], "http://SITE.example/private/x": []}
 
 
+def test_rules_for_top_level_domains_cover_every_host(spark):
+    day = [datetime(2024, 1, d) for d in range(1, 11)]
+    entries = spark.createDataFrame([("example", "add", day[2]), ("example", "remove", day[7]), ("h3.example", "add", day[0])],
+                                    "rule string, action string, dated timestamp")
+    rows = [(f"http://h{i % 40}.{'example' if i % 3 else 'test'}/{i % 7}", day[i % 10], i % 2) for i in range(400)]
+    captures = spark.createDataFrame(rows, "url string, fetched_at timestamp, share int")  # share is no column of ours
+
+    def rules(url, at):
+        host = url.split("/")[2]
+        return [r for r, on in (("example", day[2] <= at < day[7]), ("h3.example", True)) if on and f".{host}".endswith(f".{r}")]
+
+    got = Counter((r.url, r.fetched_at, r.share, tuple(r.rules), r.listed) for r in match_lists(captures, entries).collect())
+    assert got == Counter((u, at, n, tuple(rules(u, at)), bool(rules(u, at))) for u, at, n in rows)
+    assert match_lists(captures.limit(0), entries).count() == 0
+    assert match_lists(captures, entries.limit(0)).where("listed").count() == 0
+
+
 def test_article_without_page_furniture(spark):
     def page(i):
         text = [" ".join(prose(9 * i + j, 12)) for j in range(4)]

@@ -5,7 +5,8 @@ validity intervals, and each capture is joined as of its fetch time with the
 rules that can cover its address: its host, every parent domain, and the host
 followed by each leading part of the path.  Intervals and captures are cut into
 cells of time, so the join stays an equality join and a popular host spreads
-over its days.
+over its days.  Top-level domains cover a large part of all captures each, so
+their captures are dealt into shares, and each share gets a copy of the rule.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ from pyspark.sql import functions as F
 _ADDRESS = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)(?::[0-9]*)?([^?#]*)"
 
 
+#: Shares that the captures of one top-level domain are dealt into.
+SHARES = 256
+
+
 def rule_keys(url: Column) -> Column:
     """Every rule that covers ``url``, as ``domain`` or ``host/leading/path``; none for an address without a host."""
     host = F.rtrim(F.lower(F.regexp_extract(url, _ADDRESS, 1)), F.lit("."))
@@ -65,8 +70,11 @@ def match_lists(captures: DataFrame, entries: DataFrame, cell_days: int = 30) ->
         F.col("valid_until").isNull() | (F.col("valid_until") > F.lit(first))))
     spans = spans.withColumn("cell", F.explode(F.sequence(
         cell(F.greatest("valid_from", F.lit(first))), cell(F.least(F.coalesce("valid_until", F.lit(last)), F.lit(last))))))
-    keys = wanted.withColumn("cell", cell(F.col("fetched_at"))).withColumn("rule", F.explode(rule_keys(F.col("url"))))
-    found = keys.join(spans, ["rule", "cell"]).where(
+    narrow = F.col("rule").rlike("[./]")
+    spans = spans.withColumn("share", F.explode(F.when(narrow, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(SHARES - 1)))))
+    keys = wanted.withColumn("cell", cell(F.col("fetched_at"))).withColumn("rule", F.explode(rule_keys(F.col("url")))).withColumn(
+        "share", F.when(narrow, 0).otherwise(F.pmod(F.xxhash64("url", "fetched_at"), F.lit(SHARES)).cast("int")))
+    found = keys.join(spans, ["rule", "cell", "share"]).where(
         "fetched_at >= valid_from and (valid_until is null or fetched_at < valid_until)")
     rules = found.groupBy("url", "fetched_at").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
     return captures.join(rules, ["url", "fetched_at"], "left").select(
