@@ -241,6 +241,16 @@ def test_toxicity_learns_words(spark):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "gronk " * 50_000)], "doc_id long, text string")
     assert all(0 <= r.toxicity <= 1 for r in toxicity.score_toxicity(odd, model).collect())
     assert toxicity.train(frame.where("toxic = 0"))[0] is None
+    model, limits = toxicity.train(frame.where("doc_id < 300"), shard=100)  # averaged over several shards
+    scored = toxicity.score_toxicity(frame.where("doc_id >= 300"), model).collect()
+    assert np.mean([(r.toxicity >= limits[None]) == r.toxic for r in scored]) > 0.95
+
+
+def test_toxicity_learns_from_every_label(spark):
+    docs = spark.range(16_000).selectExpr("id AS doc_id", "'some words' AS text", "'en' AS lang")
+    labels = spark.range(16_000).selectExpr("id AS doc_id", "cast(id % 2 AS int) AS toxic")
+    used = toxicity._labelled(docs, labels)
+    assert used.count() == docs.where(~toxicity.held_out()).count() > 10_000
 
 
 @pytest.mark.parametrize("offset", [0, 3000])
