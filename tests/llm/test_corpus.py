@@ -253,6 +253,15 @@ def test_toxicity_learns_from_every_label(spark):
     assert used.count() == docs.where(~toxicity.held_out()).count() > 10_000
 
 
+def test_toxic_filter_learns_from_every_label(spark, tmp_path, monkeypatch):
+    docs = spark.range(16_000).selectExpr("id AS doc_id", "'some words' AS text", "'en' AS lang")
+    spark.range(16_000).selectExpr("id AS doc_id", "cast(id % 2 AS int) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    used = []
+    monkeypatch.setattr(toxicity, "train", lambda rows: used.append(rows.count()) or (None, {None: 0.5}))
+    assert toxicity.drop_toxic(spark, docs, str(tmp_path)).count() == 16_000
+    assert used == [docs.where(~toxicity.held_out()).count()] and used[0] > 10_000
+
+
 @pytest.mark.parametrize("offset", [0, 3000])
 def test_nearest_vectors_recall(spark, offset):
     rng = np.random.default_rng(1)
