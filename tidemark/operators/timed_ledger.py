@@ -16,10 +16,13 @@ from tidemark.functions.scan import DEFAULT_WIDTH, prefix_aggregate
 from tidemark.functions.time import MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_micros, floor_div, utc_day
 from tidemark.operators.coverage import PART, record_offsets, records_below
 from tidemark.operators.ledger import LEDGER_KEYS, non_empty
+from tidemark.session import materialize
 
 #: Offsets per block when records look for the ranges that hold them.  A record is
 #: compared with the ranges that touch its block, so blocks stay near a small batch's width.
 BLOCK = 256
+#: Records and pairs of a group and a record that one task handles, about.
+PAIRS = 1_000_000
 #: Record time of a record that its producer gave no timestamp, in microseconds.
 NO_TIMESTAMP_US = -1000
 
@@ -101,41 +104,73 @@ def restart_impact(batches: DataFrame, log: DataFrame, width: int = DEFAULT_WIDT
         F.greatest(F.col("below_start_offset") - F.col("below_committed_offset"), F.lit(0)).alias("skipped"))
 
 
-def first_processed(batches: DataFrame, log: DataFrame) -> DataFrame:
-    """Per named group and record it processed: when it first recorded a range that holds the record.
+def first_processed(batches: DataFrame) -> DataFrame:
+    """Disjoint stretches ``[low, high)`` of offsets, each within one block, and when a named group first finished them.
 
-    Ranges are cut into blocks of offsets and meet the records of their block.
-    Returns the group, the record's identity, ``us`` (record time) and ``done_us``.
+    A block has at most ``BLOCK + 1`` cuts, however often its records were processed.
     """
-    block = floor_div(F.col("offset"), BLOCK).alias("block")
+    first, last = F.col("block") * BLOCK, (F.col("block") + 1) * BLOCK
     ranges = non_empty(batches.where(F.col("group_id").isNotNull())).groupBy(
         *LEDGER_KEYS, "from_offset", "end_offset").agg(epoch_micros(F.min("recorded_at")).alias("done_us"))
-    blocks = ranges.withColumn("block", F.explode(F.sequence(
-        floor_div(F.col("from_offset"), BLOCK), floor_div(F.col("end_offset") - 1, BLOCK))))
-    records = log.select(*PART, "offset", epoch_micros("timestamp").alias("us"), block).where(
-        F.col("us") != NO_TIMESTAMP_US)
-    held = records.join(blocks, [*PART, "block"]).where(
-        (F.col("offset") >= F.col("from_offset")) & (F.col("offset") < F.col("end_offset")))
-    return held.groupBy(*LEDGER_KEYS, "block", "offset", "us").agg(F.min("done_us").alias("done_us")).drop("block")
-
-
-def processing_delay(batches: DataFrame, log: DataFrame, width_us: int = 60 * MICROS_PER_SECOND) -> DataFrame:
-    """How old records were when a group first finished them, per group, topic and UTC day of record time.
-
-    The median and the 95th percentile are exact: equal delays are counted, and
-    a scan in buckets of ``width_us`` gives the records at or below and above each delay.
+    parts = ranges.withColumn("block", F.explode(F.sequence(
+        floor_div(F.col("from_offset"), BLOCK), floor_div(F.col("end_offset") - 1, BLOCK)))).groupBy(
+        *LEDGER_KEYS, "block", F.greatest("from_offset", first).alias("low"), F.least("end_offset", last).alias("high")).agg(
+        F.min("done_us").alias("done_us"))
+    held = parts.groupBy(*LEDGER_KEYS, "block").agg(F.collect_list(F.struct("low", "high", "done_us")).alias("held")).withColumn(
+        "cuts", F.array_sort(F.array_distinct(F.concat("held.low", "held.high"))))
+    pieces = held.select(*LEDGER_KEYS, "block", "held", F.explode(F.transform(F.slice("cuts", F.lit(2), F.size("cuts") - 1), lambda high, i: F.struct(
+        F.get("cuts", i).alias("low"), high.alias("high")))).alias("piece")).select("*", "piece.*")
+    over = F.filter("held", lambda r: (r["low"] <= F.col("low")) & (r["high"] >= F.col("high")))
+    return pieces.select(*LEDGER_KEYS, "block", "low", "high", F.array_min(F.transform(over, lambda r: r["done_us"])).alias(
+        "done_us")).where(F.col("done_us").isNotNull())
+
+
+def _step(delay: Column) -> Column:
+    """The delay rounded towards zero to its first five or six binary digits, so that steps keep the order of delays."""
+    size = F.abs(delay)
+    digits = F.when(size >= 32, F.floor(F.log2(F.shiftright(size, 5)))).otherwise(0).cast("int")
+    return F.signum(delay).cast("long") * (size - size % F.call_function("shiftleft", F.lit(1).cast("long"), digits))
+
+
+def processing_delay(batches: DataFrame, log: DataFrame, pairs: int = PAIRS) -> DataFrame:
+    """How old records are when a group first finishes them, per group, topic and UTC day of record time.
+
+    The median and the 95th percentile are exact, but delays are never stored or
+    sorted for every group and record: they are counted in steps first, and only
+    those in the step that holds a percentile are looked at again.  A task handles
+    about ``pairs`` pairs of group and record, whatever the number of groups.
     """
-    keys = ["group_id", "topic", "day"]
-    delays = first_processed(batches, log).groupBy(
-        "group_id", "topic", utc_day(F.col("us")).alias("day"), (F.col("done_us") - F.col("us")).alias("delay")).agg(
-        F.count(F.lit(1)).alias("n"))
-    ranked = prefix_aggregate(delays, keys, "delay", [("upto", "sum", "n", "upto"), ("above", "sum", "n", "after")],
-                              width=width_us)
+    place, keys = [*PART, "block", "day"], ["group_id", "topic", "day"]
+    us = epoch_micros("timestamp")
+    records = materialize(log.select(*PART, floor_div(F.col("offset"), BLOCK).alias("block"), utc_day(us).alias("day"), "offset",
+                                     us.alias("us")).where(F.col("us") != NO_TIMESTAMP_US).distinct())
+    blocks = records.groupBy(*place).agg(F.min("us").alias("first_us"), F.max("us").alias("last_us"), F.count("*").alias("n"))
+    stretches = materialize(first_processed(batches).join(blocks, [*PART, "block"]))
+    size = stretches.agg(F.coalesce(F.sum(F.least("n", F.col("high") - F.col("low"))), F.lit(0))).first()[0] + records.count()
+    tasks = size // pairs + 1
+
+    def held(wanted: DataFrame) -> DataFrame:
+        return records.repartition(tasks, *place).join(wanted.repartition(tasks, *place), place).where(
+            (F.col("offset") >= F.col("low")) & (F.col("offset") < F.col("high"))).withColumn("delay", F.col("done_us") - F.col("us"))
+
+    steps = materialize(held(stretches.drop("n", "first_us", "last_us")).groupBy(*keys, _step(F.col("delay")).alias("step")).agg(
+        F.count("*").alias("n"), F.max("delay").alias("longest")))
+    whole = Window.partitionBy(*keys)
+    reached = F.col("upto") * 100 >= F.col("records") * F.col("percent")
+    targets = steps.select(
+        *keys, "step", "n", F.sum("n").over(whole.orderBy("step")).alias("upto"), F.sum("n").over(whole).alias("records"),
+        F.max("longest").over(whole).alias("longest")).withColumn("percent", F.explode(F.array(F.lit(50), F.lit(95)))).where(
+        reached & ((F.col("upto") - F.col("n")) * 100 < F.col("records") * F.col("percent"))).withColumn(
+        "below", F.col("upto") - F.col("n")).drop("n", "upto")
+    near = stretches.drop("n").join(targets, keys).where(F.col("step").between(
+        _step(F.col("done_us") - F.col("last_us")), _step(F.col("done_us") - F.col("first_us")))).drop("first_us", "last_us")
+    totals = [*keys, "percent", "below", "records", "longest"]
+    delays = held(near).where(_step(F.col("delay")) == F.col("step")).groupBy(*totals, "delay").agg(F.count("*").alias("n"))
+    ranked = delays.withColumn("upto", F.col("below") + F.sum("n").over(Window.partitionBy(*totals).orderBy("delay"))).where(reached)
 
     def quantile(percent: int) -> Column:
-        reached = F.col("upto") * 100 >= (F.col("upto") + F.col("above")) * percent
-        return _seconds(F.min(F.when(reached, F.col("delay"))))
+        return _seconds(F.min(F.when(F.col("percent") == percent, F.col("delay"))))
 
     return ranked.groupBy(*keys).agg(
-        F.sum("n").alias("records"), quantile(50).alias("median_seconds"), quantile(95).alias("p95_seconds"),
-        _seconds(F.max("delay")).alias("max_seconds"))
+        F.max("records").alias("records"), quantile(50).alias("median_seconds"), quantile(95).alias("p95_seconds"),
+        _seconds(F.max("longest")).alias("max_seconds"))
