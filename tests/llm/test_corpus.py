@@ -259,7 +259,17 @@ def test_toxic_filter_learns_from_every_label(spark, tmp_path, monkeypatch):
     used = []
     monkeypatch.setattr(toxicity, "train", lambda rows: used.append(rows.count()) or (None, {None: 0.5}))
     assert toxicity.drop_toxic(spark, docs, str(tmp_path)).count() == 16_000
-    assert used == [docs.where(~toxicity.held_out()).count()] and used[0] > 10_000
+    assert used == [16_000]
+
+
+def test_toxicity_thresholds_come_from_every_label(spark, monkeypatch):
+    texts = [("made up for the test: a vile word" if i % 4 == 0 else "made up for the test: a kind word") + f" {i}" for i in range(200)]
+    frame = spark.createDataFrame([(i, t, "en", int(i % 4 == 0)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, toxic int")
+    counted = []
+    chosen = toxicity._best_threshold
+    monkeypatch.setattr(toxicity, "_best_threshold", lambda cells: counted.append(sum(c.number for c in cells)) or chosen(cells))
+    toxicity.train(frame)
+    assert counted == [200, 200]  # for all languages and for English
 
 
 @pytest.mark.parametrize("offset", [0, 3000])
