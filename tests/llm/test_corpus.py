@@ -107,6 +107,41 @@ def test_passage_of_frequent_lines(spark):
     assert {i for i, _ in found} == {4, 5, 6}
 
 
+def test_passage_whose_parts_all_occur_earlier_in_other_documents(spark):
+    lines = [prose(640 + i, 12) for i in range(5)]
+    texts = [" ".join(prose(650 + i, 40) + lines[i] + lines[i + 1] + prose(660 + i, 40)) for i in range(4)]
+    texts += [" ".join(prose(i, 40) + sum(lines, []) + prose(i + 9, 40)) for i in (670, 671)]
+    rows = passages.repeated_passages(table(spark, texts)).collect()
+    assert [(r.doc_id, r.source_id, r.first_word, r.last_word, r.similarity) for r in rows] == [(5, 4, 40, 100, 1)]
+
+
+@pytest.mark.parametrize("lines", [12, 40])
+def test_every_copied_stretch_is_in_a_passage(spark, lines):
+    rng = random.Random(16)
+    lines = [prose(700 + i, rng.randint(4, 16)) for i in range(lines)]
+
+    def some(count):
+        return sum((rng.choice(lines) for _ in range(count)), [])
+
+    texts = [some(12) for _ in range(60)]
+    for _ in range(240):
+        text, size = rng.choice(texts), rng.randint(50, 60)
+        at = rng.randrange(max(1, len(text) - size))
+        texts.append(some(rng.randint(0, 4)) + text[at:at + size] + some(rng.randint(0, 4)))
+    found = {}
+    for r in passages.repeated_passages(table(spark, [" ".join(t) for t in texts])).collect():
+        found.setdefault(r.doc_id, []).append((r.first_word, r.last_word))
+    earlier, copied = set(), 0
+    for i, words in enumerate(texts):
+        stretches = [tuple(words[a:a + 50]) for a in range(len(words) - 49)]
+        for a, stretch in enumerate(stretches):
+            if stretch in earlier:  # 10 words may differ in its source, and 10 be left to a passage from an earlier one
+                copied += 1
+                assert any(min(last, a + 50) - max(first, a) >= 30 for first, last in found.get(i, []))
+        earlier.update(stretches)
+    assert copied > 1000
+
+
 def test_passages_a_few_words_apart(spark):
     one, two = prose(11, 83), prose(12, 123)
     texts = [" ".join(one + prose(i, 22) + two) for i in (13, 14)]
